@@ -28,7 +28,7 @@ from edgetables.plans.rounds import RoundStore, new_work_folder
 # Rounds before a propagation gives up; a graph whose values still change
 # after this many rounds has a longer path than any the jobs expect, or a
 # negative cycle.
-DEFAULT_MAX_ROUNDS = 200
+DEFAULT_MAX_ROUNDS = 500
 
 
 class RoundLimitReached(RuntimeError):
@@ -112,20 +112,23 @@ def relax(seeds: DataFrame,
     runs out first, None is returned and a later call continues.
     """
     spark = seeds.sparkSession
+    resumable = store is not None
     if store is None:
         store = RoundStore(spark, new_work_folder(spark, "relax"))
     schema = StructType([StructField("id", seeds.schema["id"].dataType),
                          StructField("best", value_type),
                          StructField("changed", BooleanType())])
     reduce = F.min if better == "min" else F.max
+    count_changed = {"n_changed": F.count_if(F.col("changed"))}
 
-    last = store.last_round()
+    last = store.last_round() if resumable else None
     if last is None:
-        state = store.save_state(0, seeds.select(
+        state, seen = store.save_state(0, seeds.select(
             "id", F.col("best").cast(value_type).alias("best"), F.lit(True).alias("changed")),
-            partition_by="changed")
-        n_changed = state.where("changed").count()
-        store.mark_done(0, spark.createDataFrame([(n_changed,)], "n_changed long"))
+            partition_by="changed", observe=count_changed)
+        n_changed = seen["n_changed"]
+        if resumable:
+            store.mark_done(0, spark.createDataFrame([(n_changed,)], "n_changed long"))
         last = 0
     else:
         n_changed = _changed_in(store, last)
@@ -151,9 +154,10 @@ def relax(seeds: DataFrame,
                                       else F.col("_offer") > F.col("best")))
         nxt = merged.select("id", F.when(improves, F.col("_offer")).otherwise(F.col("best")).alias("best"),
                             improves.alias("changed"))
-        state = store.save_state(k, nxt, partition_by="changed")
-        n_changed = state.where("changed").count()
-        store.mark_done(k, spark.createDataFrame([(n_changed,)], "n_changed long"))
+        state, seen = store.save_state(k, nxt, partition_by="changed", observe=count_changed)
+        n_changed = seen["n_changed"]
+        if resumable:
+            store.mark_done(k, spark.createDataFrame([(n_changed,)], "n_changed long"))
         ran += 1
     return state.select("id", "best")
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
@@ -79,13 +79,26 @@ class RoundStore:
     def progress_path(self, k: int) -> str:
         return f"{self.folder}/progress/round={k:05d}"
 
-    def save_state(self, k: int, df: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Write round ``k``'s state and return it read back from storage."""
+    def save_state(self, k: int, df: DataFrame, partition_by: str | None = None,
+                   observe: dict[str, Column] | None = None) -> DataFrame | tuple[DataFrame, dict]:
+        """Write round ``k``'s state and return it read back from storage.
+
+        With ``observe`` (name -> aggregate expression), the aggregates are
+        computed while the state is written, in the same job, and returned
+        as a dict alongside the state.
+        """
+        observation = None
+        if observe:
+            observation = Observation(f"round-{k}")
+            df = df.observe(observation, *[expr.alias(name) for name, expr in observe.items()])
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(self.state_path(k))
-        return self.load_state(k, df.schema)
+        state = self.load_state(k, df.schema)
+        if observation is None:
+            return state
+        return state, dict(observation.get)
 
     def load_state(self, k: int, schema: StructType) -> DataFrame:
         """Round ``k``'s state with a known schema (also when it holds no rows)."""

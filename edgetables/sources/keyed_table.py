@@ -1,0 +1,83 @@
+"""A Parquet table kept current by merging batches of keyed rows.
+
+Rows are spread over a fixed number of hash buckets of their key, stored as
+``bucket=N`` partitions.  A merge reads only the buckets its batch touches,
+resolves old and new rows per key, and replaces just those buckets with a
+dynamic partition overwrite; the rest of the table is never rewritten.
+Merges are deterministic in their input, so repeating one (after a restart,
+say) leaves the same table.
+"""
+
+from __future__ import annotations
+
+import json
+from typing import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from edgetables.plans.rounds import read_or_none
+
+
+class KeyedTable:
+    """A bucketed Parquet table with one row per key.
+
+    ``buckets`` must stay the same for the life of a table; it is recorded
+    next to the table on creation and read back when the table is reopened.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 64):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.schema: StructType | None = None
+        meta = read_or_none(spark, f"{self.path}.meta")
+        if meta is not None:
+            row = meta.first()
+            buckets = int(row["buckets"])
+            self.schema = StructType.fromJson(json.loads(row["schema"]))
+        self.buckets = int(buckets)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+
+    def exists(self) -> bool:
+        return read_or_none(self.spark, f"{self.path}.meta") is not None
+
+    def create(self, rows: DataFrame) -> None:
+        """Write the initial table (replacing any table at the path); it may be empty."""
+        bucketed = rows.withColumn("bucket", self._bucket())
+        bucketed.write.mode("overwrite").partitionBy("bucket").parquet(self.path)
+        self.schema = bucketed.schema
+        self.spark.createDataFrame([(self.buckets, json.dumps(self.schema.jsonValue()))],
+                                   "buckets int, schema string").write.mode("overwrite").parquet(
+            f"{self.path}.meta")
+
+    def read(self) -> DataFrame:
+        """The whole table (with its ``bucket`` column)."""
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+    def merge(self, batch: DataFrame, resolve: Callable[[DataFrame], DataFrame], staging: str) -> None:
+        """Merge ``batch`` (rows with the table's columns, any number per key) into the table.
+
+        ``resolve`` receives the old rows of the touched buckets together
+        with the batch rows (old rows first tagged ``_old = true``) and must
+        return one row per key with the table's columns.  The merged buckets
+        are first written to ``staging`` and then swapped in, because a job
+        may not overwrite the files it is reading.
+        """
+        current = self.read()
+        incoming = batch.withColumn("bucket", self._bucket())
+        touched = incoming.select("bucket").distinct()
+        # Touched buckets number at most the bucket count: a small, bounded broadcast,
+        # which also lets the scan skip every untouched partition.
+        old = current.join(F.broadcast(touched), "bucket", "left_semi")
+        both = old.withColumn("_old", F.lit(True)).unionByName(
+            incoming.withColumn("_old", F.lit(False)), allowMissingColumns=True)
+        merged = resolve(both)
+        cols = [c for c in current.columns if c != "bucket"]
+        (merged.select(*cols).withColumn("bucket", self._bucket())
+         .write.mode("overwrite").partitionBy("bucket").parquet(staging))
+        (self.spark.read.schema(self.schema).parquet(staging).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path))
