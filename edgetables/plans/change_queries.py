@@ -99,3 +99,50 @@ def pagerank_after_changes(spark: SparkSession, folder: str) -> DataFrame:
     run = pagerank_rounds(articles, current, [0.85], 10)
     return run.scaled(0).where("declared").select("id", "pagerank")
 
+
+
+# --- reference SQL (DuckDB), over the tables registered as views by name --------
+
+def _links_sql() -> str:
+    from edgetables.plans.link_queries import PARSED_LINKS_SQL
+    return PARSED_LINKS_SQL
+
+
+# Distinct snapshot pairs, with each changed pair decided by its latest change.
+CURRENT_LINKS_SQL = f"""
+WITH snap AS (SELECT DISTINCT src, dst FROM ({_links_sql()})),
+last AS (SELECT src, dst, arg_max(action, (changed_at, change_id)) AS action,
+                max((changed_at, change_id)) AS k
+         FROM link_changes GROUP BY src, dst)
+SELECT coalesce(s.src, l.src) AS src, coalesce(s.dst, l.dst) AS dst, l.k[2] AS last_change_id
+FROM snap s FULL JOIN last l ON s.src = l.src AND s.dst = l.dst
+WHERE (l.action IS NULL AND s.src IS NOT NULL) OR l.action = 'add'
+"""
+
+LATE_CHANGES_SQL = """
+WITH u AS (SELECT DISTINCT change_id, changed_at FROM link_changes),
+p AS (SELECT change_id, changed_at,
+             max(changed_at) OVER (ORDER BY change_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+      FROM u)
+SELECT change_id, changed_at, epoch_us(prior) - epoch_us(changed_at) AS lag_us
+FROM p WHERE epoch_us(prior) - epoch_us(changed_at) > 3600000000
+"""
+
+MOST_CHANGED_LINKS_SQL = """
+WITH u AS (SELECT DISTINCT change_id, src, dst, action FROM link_changes),
+c AS (SELECT src, dst, count(*) AS n_changes, count(*) FILTER (WHERE action = 'add') AS n_adds,
+             count(*) FILTER (WHERE action = 'remove') AS n_removes FROM u GROUP BY src, dst)
+SELECT CAST(row_number() OVER (ORDER BY n_changes DESC, src, dst) AS INTEGER) AS rank_no,
+       src, dst, n_changes, n_adds, n_removes
+FROM c ORDER BY n_changes DESC, src, dst LIMIT 10
+"""
+
+HOURLY_CHANGE_COUNTS_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, changed_at) AS window_start,
+       count(*) FILTER (WHERE action = 'add') AS adds,
+       count(*) FILTER (WHERE action = 'remove') AS removes
+FROM (SELECT DISTINCT change_id, changed_at, action FROM link_changes) GROUP BY 1
+"""
+
+
+IN_DEGREE_SQL = f"SELECT dst, count(*) AS in_degree FROM ({_links_sql()}) GROUP BY dst"

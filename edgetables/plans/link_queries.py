@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from edgetables.operators import convergence as conv
 from edgetables.operators.graph import PropertyGraph, complete_vertices, degrees
@@ -157,7 +158,7 @@ def hops_to(g: PropertyGraph, target, max_rounds: int = 1000) -> DataFrame:
     try:
         seeds = g.vertices.sparkSession.range(1).select(
             F.lit(target).cast(g.vertices.schema["id"].dataType).alias("id"), F.lit(0).alias("best"))
-        reached = relax(seeds, index, lambda: F.col("best") + 1, "min", "int", max_rounds=max_rounds)
+        reached = relax(seeds, index, lambda: F.col("best") + 1, "min", IntegerType(), max_rounds=max_rounds)
         return (g.vertices.select("id").distinct().join(reached, "id", "left")
                 .select("id", F.col("best").alias("hops")))
     finally:
@@ -329,3 +330,107 @@ def link_rank_sweep_restart(spark: SparkSession, folder: str, out: str | None =
     if partial is not None:
         return partial
     return link_rank_sweep(a, lk, out)
+
+
+# --- reference SQL (DuckDB), over the tables registered as views by name --------
+
+# Article lines split at tabs with the parsed id, the title and the reason a line is unreadable.
+CLASSIFIED_ARTICLE_LINES_SQL = """
+SELECT line, id, title,
+       CASE WHEN line = '' THEN 'blank' WHEN id IS NULL THEN 'bad_id'
+            WHEN NOT has_title THEN 'no_title' END AS reason
+FROM (
+  SELECT line,
+         CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS id,
+         f[2] AS title,
+         len(list_filter(list_slice(f, 2, len(f)), lambda x: x <> '')) > 0 AS has_title
+  FROM (SELECT line, string_split(line, chr(9)) AS f FROM article_lines))
+"""
+
+# Link lines split at tabs with parsed endpoints and the reason a line is unreadable.
+CLASSIFIED_LINK_LINES_SQL = """
+SELECT line, src, dst,
+       CASE WHEN line = '' THEN 'blank' WHEN src IS NULL THEN 'bad_src'
+            WHEN dst_text IS NULL OR dst_text = '' THEN 'no_dst'
+            WHEN dst IS NULL THEN 'bad_dst' END AS reason
+FROM (
+  SELECT line,
+         CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS src,
+         f[2] AS dst_text,
+         CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END AS dst
+  FROM (SELECT line, string_split(line, chr(9)) AS f FROM link_lines))
+"""
+
+_WITH_PARSED = f"""
+WITH ca AS ({CLASSIFIED_ARTICLE_LINES_SQL}),
+     cl AS ({CLASSIFIED_LINK_LINES_SQL}),
+     arts AS (SELECT id, title FROM ca WHERE reason IS NULL),
+     links AS (SELECT src, dst FROM cl WHERE reason IS NULL)
+"""
+
+PARSED_ARTICLES_SQL = _WITH_PARSED + "SELECT id, title FROM arts"
+PARSED_LINKS_SQL = _WITH_PARSED + "SELECT src, dst FROM links"
+ARTICLE_LINE_ERRORS_SQL = _WITH_PARSED + "SELECT line, reason FROM ca WHERE reason IS NOT NULL"
+LINK_LINE_ERRORS_SQL = _WITH_PARSED + "SELECT line, reason FROM cl WHERE reason IS NOT NULL"
+
+CONFLICTING_TITLES_SQL = _WITH_PARSED + """
+SELECT id, count(DISTINCT title) AS n_titles, count(*) AS n_lines
+FROM arts GROUP BY id HAVING count(DISTINCT title) >= 2
+"""
+
+LINK_DUMP_PROFILE_SQL = _WITH_PARSED + """,
+declared AS (SELECT DISTINCT id FROM arts),
+ends AS (SELECT src AS id FROM links UNION SELECT dst FROM links)
+SELECT
+  (SELECT count(*) FROM ca WHERE reason IS NOT NULL) AS article_lines_bad,
+  (SELECT count(*) FROM cl WHERE reason IS NOT NULL) AS link_lines_bad,
+  (SELECT count(*) FROM links) AS links,
+  (SELECT count(*) FROM (SELECT DISTINCT src, dst FROM links)) AS distinct_links,
+  (SELECT count(*) FROM links WHERE src = dst) AS self_links,
+  (SELECT count(*) FROM ends WHERE id NOT IN (SELECT id FROM declared)) AS undeclared_endpoints,
+  (SELECT count(*) FROM declared WHERE id NOT IN (SELECT src FROM links)) AS sinks,
+  (SELECT count(*) FROM declared WHERE id NOT IN (SELECT dst FROM links)) AS no_in_links
+"""
+
+DANGLING_ENDPOINTS_SQL = _WITH_PARSED + """,
+uses AS (SELECT src AS id, 1 AS s, 0 AS d FROM links UNION ALL SELECT dst, 0, 1 FROM links)
+SELECT id, sum(s)::BIGINT AS as_src, sum(d)::BIGINT AS as_dst FROM uses
+WHERE id NOT IN (SELECT id FROM arts) GROUP BY id
+"""
+
+COMPLETED_LINK_VERTICES_SQL = _WITH_PARSED + """
+SELECT id, true AS declared, min(title) AS title FROM arts GROUP BY id
+UNION ALL
+SELECT id, false, NULL FROM (SELECT src AS id FROM links UNION SELECT dst FROM links)
+WHERE id NOT IN (SELECT id FROM arts)
+"""
+
+LINK_DEGREES_SQL = _WITH_PARSED + """,
+ids AS (SELECT id FROM arts UNION SELECT src FROM links UNION SELECT dst FROM links)
+SELECT ids.id,
+       coalesce((SELECT count(*) FROM links WHERE links.src = ids.id), 0) AS out_degree,
+       coalesce((SELECT count(*) FROM links WHERE links.dst = ids.id), 0) AS in_degree
+FROM ids
+"""
+
+TRANSITION_WEIGHTS_SQL = _WITH_PARSED + """
+SELECT src, dst, 1.0::DOUBLE / count(*) OVER (PARTITION BY src) AS weight FROM links
+"""
+
+# Breadth-first search backwards from article 1; each id keeps its first (least) hop count.
+HOPS_TO_START_PAGE_SQL = _WITH_PARSED + """,
+edges AS (SELECT DISTINCT src, dst FROM links),
+hops AS (
+  WITH RECURSIVE h(id, hops) USING KEY (id) AS (
+    SELECT CAST(1 AS BIGINT), 0
+    UNION
+    (SELECT e.src, min(h.hops) + 1
+     FROM h JOIN edges e ON e.dst = h.id
+     LEFT JOIN recurring.h AS seen ON seen.id = e.src
+     WHERE seen.id IS NULL
+     GROUP BY e.src))
+  SELECT * FROM h)
+SELECT a.id, hops.hops FROM (SELECT DISTINCT id FROM arts) a LEFT JOIN hops ON hops.id = a.id
+"""
+
+LINK_DUMP_LOAD_SQL = PARSED_LINKS_SQL

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from edgetables.operators.graph import PropertyGraph, aggregate_messages, complete_vertices, triplets
 from edgetables.operators.profiles import one_row
 from edgetables.operators.propagate import spread, spread_ids
-from edgetables.operators.routes import (cost_lines, label_paths, path_lines, paths_from_parents,
-                                         shortest_costs as costs_from, shortest_routes, vertex_label)
+from edgetables.operators.routes import (cost_lines, label_paths, path_lines, shortest_costs as costs_from,
+                                         shortest_routes, vertex_label)
 from edgetables.plans import tables
 from edgetables.plans.rounds import RoundStore, new_work_folder
 
@@ -113,17 +113,6 @@ def shortest_paths(spark: SparkSession, folder: str, source: int = SOURCE) -> Da
     return _routes(spark, folder, source)
 
 
-def paths_from_parent_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Root-to-junction paths of the forest 'parent = least declared in-neighbour with a smaller id'."""
-    j = tables.table(spark, folder, "junctions").select("id")
-    roads = tables.table(spark, folder, "roads")
-    cand = (roads.where(F.col("src") < F.col("dst"))
-            .join(j.withColumnRenamed("id", "src"), "src")
-            .groupBy(F.col("dst").alias("id")).agg(F.min("src").alias("parent")))
-    parents = j.join(cand, "id", "left")
-    return paths_from_parents(parents)
-
-
 def route_path_labels(spark: SparkSession, folder: str, source: int = SOURCE) -> DataFrame:
     """Chosen routes with each junction id replaced by its label."""
     labels = tables.table(spark, folder, "junctions").select("id", "label")
@@ -237,3 +226,105 @@ def shortest_route_restart(spark: SparkSession, folder: str, out: str | None = N
     if routes is None:
         routes = _route_report(spark, folder, out, source, None)
     return routes.select("id", "cost", "path")
+
+
+# --- reference SQL (DuckDB), over the tables registered as views by name --------
+
+ROAD_GRAPH_PROFILE_SQL = """
+SELECT
+  (SELECT count(*) FROM roads) AS roads,
+  (SELECT count(*) FROM (SELECT DISTINCT src, dst, weight FROM roads)) AS distinct_roads,
+  (SELECT count(*) FROM (SELECT src, dst FROM roads GROUP BY src, dst HAVING count(*) >= 2)) AS parallel_pairs,
+  (SELECT count(*) FROM roads WHERE src = dst) AS self_loops,
+  (SELECT count(*) FROM roads WHERE weight = 0) AS zero_weight,
+  (SELECT count(*) FROM (SELECT src AS id FROM roads UNION SELECT dst FROM roads)
+    WHERE id NOT IN (SELECT id FROM junctions)) AS undeclared_endpoints,
+  (SELECT count(*) FROM junctions WHERE value IS NULL) AS null_values,
+  (SELECT count(*) FROM junctions WHERE label IS NULL) AS null_labels
+"""
+
+ROAD_TRIPLETS_SQL = """
+SELECT r.src, r.dst, r.weight, s.label AS src_label, s.value AS src_value,
+       d.label AS dst_label, d.value AS dst_value
+FROM roads r JOIN junctions s ON s.id = r.src JOIN junctions d ON d.id = r.dst
+"""
+
+COMPLETED_ROAD_VERTICES_SQL = """
+SELECT id, label, value, true AS declared FROM junctions
+UNION ALL
+SELECT id, NULL, NULL, false FROM (SELECT src AS id FROM roads UNION SELECT dst FROM roads)
+WHERE id NOT IN (SELECT id FROM junctions)
+"""
+
+INBOUND_LARGER_VALUES_SQL = """
+SELECT r.dst AS id, max(s.value) AS msg, count(*) AS n_msgs
+FROM roads r JOIN junctions s ON s.id = r.src JOIN junctions d ON d.id = r.dst
+WHERE s.value > d.value
+GROUP BY r.dst
+"""
+
+GRAPH_MAX_VALUE_SQL = "SELECT max(value) AS max_value FROM junctions"
+
+# Largest value reaching each junction: improving values travel along roads until none improves.
+UPSTREAM_MAX_VALUE_SQL = """
+WITH RECURSIVE edges AS (SELECT DISTINCT src, dst FROM roads),
+best(id, v) USING KEY (id) AS (
+  SELECT id, value FROM junctions WHERE value IS NOT NULL
+  UNION
+  (SELECT e.dst, max(b.v)
+   FROM best b JOIN edges e ON e.src = b.id
+   LEFT JOIN recurring.best AS cur ON cur.id = e.dst
+   GROUP BY e.dst
+   HAVING max(b.v) > coalesce(max(cur.v), -2147483649)))
+SELECT j.id, best.v AS max_value FROM junctions j LEFT JOIN best ON best.id = j.id
+"""
+
+# Least id reaching each junction, over junctions and all road endpoints.
+LEAST_UPSTREAM_ID_SQL = """
+WITH RECURSIVE edges AS (SELECT DISTINCT src, dst FROM roads),
+ids AS (SELECT id FROM junctions UNION SELECT src FROM roads UNION SELECT dst FROM roads),
+best(id, v) USING KEY (id) AS (
+  SELECT id, id FROM ids
+  UNION
+  (SELECT e.dst, min(b.v)
+   FROM best b JOIN edges e ON e.src = b.id
+   LEFT JOIN recurring.best AS cur ON cur.id = e.dst
+   GROUP BY e.dst
+   HAVING min(b.v) < min(cur.v)))
+SELECT j.id, best.v AS min_upstream FROM junctions j LEFT JOIN best ON best.id = j.id
+"""
+
+# Least total weight from junction 1, relaxing only costs that improve.
+LEAST_COSTS_SQL = """
+WITH RECURSIVE edges AS (SELECT src, dst, min(weight)::BIGINT AS w FROM roads GROUP BY src, dst),
+best(id, cost) USING KEY (id) AS (
+  SELECT CAST(1 AS BIGINT), CAST(0 AS BIGINT)
+  UNION
+  (SELECT e.dst, min(b.cost + e.w)
+   FROM best b JOIN edges e ON e.src = b.id
+   LEFT JOIN recurring.best AS cur ON cur.id = e.dst
+   GROUP BY e.dst
+   HAVING min(cur.cost) IS NULL OR min(b.cost + e.w) < min(cur.cost)))
+SELECT j.id, best.cost FROM junctions j LEFT JOIN best ON best.id = j.id
+"""
+
+UNREACHABLE_JUNCTIONS_SQL = """
+WITH RECURSIVE reach(id) AS (
+  SELECT CAST(1 AS BIGINT) UNION SELECT r.dst FROM reach JOIN roads r ON r.src = reach.id)
+SELECT id, label FROM junctions WHERE id NOT IN (SELECT id FROM reach)
+"""
+
+COST_REPORT_LINES_SQL = f"""
+WITH c AS ({LEAST_COSTS_SQL}),
+s AS (SELECT coalesce(label, CAST(id AS VARCHAR)) AS name FROM junctions WHERE id = 1)
+SELECT c.id, 'Minimum cost to get from ' || (SELECT name FROM s) || ' to '
+       || coalesce(j.label, CAST(c.id AS VARCHAR)) || ' is '
+       || coalesce(CAST(c.cost AS VARCHAR), 'unreachable') AS line
+FROM c JOIN junctions j ON j.id = c.id
+"""
+
+FARTHEST_JUNCTIONS_SQL = f"""
+WITH c AS ({LEAST_COSTS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY cost DESC, id) AS INTEGER) AS rank_no, id, cost
+FROM c WHERE cost IS NOT NULL ORDER BY cost DESC, id LIMIT 10
+"""

@@ -142,3 +142,67 @@ def social_pagerank_sweep(spark: SparkSession, folder: str) -> DataFrame:
     run = pagerank_rounds(persons, _edges(_relations(spark, folder)), SWEEP_DAMPINGS, max(SWEEP_ITERATIONS))
     grid = conv.sweep_percent_change(sweep_grid(run))
     return conv.stop_flags(grid).select("damping", "iteration", "mass", "pct_change", "stop")
+
+
+# --- reference SQL (DuckDB), over the tables registered as views by name --------
+
+DISTINCT_PERSONS_SQL = "SELECT DISTINCT id, name, age FROM persons"
+
+RELATION_TRIPLETS_SQL = """
+WITH p AS (SELECT DISTINCT id, name, age FROM persons)
+SELECT r.src, r.dst, r.relationship, s.name AS src_name, s.age AS src_age,
+       d.name AS dst_name, d.age AS dst_age
+FROM relations r JOIN p s ON s.id = r.src JOIN p d ON d.id = r.dst
+"""
+
+SOCIAL_GRAPH_PROBLEMS_SQL = """
+WITH ids AS (SELECT DISTINCT id FROM persons)
+SELECT src, dst, relationship,
+       CASE WHEN src IS NULL THEN 'null_src' WHEN dst IS NULL THEN 'null_dst'
+            WHEN src NOT IN (SELECT id FROM ids) THEN 'unknown_src' ELSE 'unknown_dst' END AS problem
+FROM relations
+WHERE src IS NULL OR dst IS NULL OR src NOT IN (SELECT id FROM ids) OR dst NOT IN (SELECT id FROM ids)
+UNION ALL
+SELECT id, NULL, NULL, 'repeated_id'
+FROM (SELECT DISTINCT id, name, age FROM persons) GROUP BY id HAVING count(*) > 1
+"""
+
+RELATION_IN_COUNTS_SQL = """
+SELECT dst, lower(trim(relationship, ' ' || chr(9) || chr(10) || chr(13))) AS relationship,
+       count(DISTINCT src) AS n_sources, count(*) AS n_rows
+FROM relations WHERE src IS NOT NULL AND dst IS NOT NULL AND relationship IS NOT NULL
+GROUP BY 1, 2
+"""
+
+RELATIONSHIP_COUNTS_SQL = """
+WITH r AS (SELECT src, dst, lower(trim(relationship, ' ' || chr(9) || chr(10) || chr(13))) AS relationship
+           FROM relations)
+SELECT relationship, count(*) AS n_relations, sum(n)::BIGINT AS n_rows
+FROM (SELECT relationship, src, dst, count(*) AS n FROM r GROUP BY ALL) GROUP BY relationship
+"""
+
+FOLLOWER_COUNTS_SQL = """
+WITH f AS (SELECT src, dst FROM relations
+           WHERE src IS NOT NULL AND dst IS NOT NULL
+             AND lower(trim(relationship, ' ' || chr(9) || chr(10) || chr(13))) = 'follow')
+SELECT p.id, count(DISTINCT f.src) AS followers
+FROM (SELECT DISTINCT id FROM persons) p LEFT JOIN f ON f.dst = p.id GROUP BY p.id
+"""
+
+# Largest age reaching each person over follow and friend relations.
+UPSTREAM_MAX_AGE_SQL = """
+WITH RECURSIVE edges AS (
+  SELECT DISTINCT src, dst FROM relations
+  WHERE src IS NOT NULL AND dst IS NOT NULL
+    AND lower(trim(relationship, ' ' || chr(9) || chr(10) || chr(13))) IN ('follow', 'friend')),
+ages AS (SELECT id, max(age) AS age FROM persons GROUP BY id),
+best(id, v) USING KEY (id) AS (
+  SELECT id, age FROM ages WHERE age IS NOT NULL
+  UNION
+  (SELECT e.dst, max(b.v)
+   FROM best b JOIN edges e ON e.src = b.id
+   LEFT JOIN recurring.best AS cur ON cur.id = e.dst
+   GROUP BY e.dst
+   HAVING max(b.v) > coalesce(max(cur.v), -2147483649)))
+SELECT a.id, best.v AS max_age FROM ages a LEFT JOIN best ON best.id = a.id
+"""
