@@ -104,10 +104,10 @@ def run_keyed_aggregate(stream: DataFrame, keys: list[str], out: str, work: str,
     """
     spark = stream.sparkSession
     table = KeyedTable(spark, out, keys, buckets)
+    if not table.exists():
+        table.create(spark.createDataFrame([], stream.schema))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not table.exists():
-            table.create(batch.limit(0))
         table.merge(batch, _prefer_new(keys), f"{work}/staging/batch={batch_id}")
     run_to_end(stream, handle, f"{work}/checkpoint", output_mode="update")
     return table.read().drop("bucket")
