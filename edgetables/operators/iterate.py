@@ -63,13 +63,17 @@ class EdgeIndex:
                     .select(F.col("src").alias("_hid"),
                             F.ceil(F.col("_deg") / F.lit(self.split_rows)).cast("int").alias("_nsplit"))
                     .persist())
-        self.hot.count()
+        self.n_hot = self.hot.count()
         degree.unpersist()
-        salted = (edges.join(F.broadcast(self.hot), edges["src"] == F.col("_hid"), "left")
-                  .withColumn("_part", F.when(F.col("_nsplit").isNull(), F.lit(0))
-                              .otherwise(F.pmod(F.xxhash64("dst"), F.col("_nsplit")).cast("int")))
-                  .drop("_hid", "_nsplit"))
-        self.edges = salted.repartition(self.partitions, "src", "_part").persist()
+        if self.n_hot:
+            salted = (edges.join(F.broadcast(self.hot), edges["src"] == F.col("_hid"), "left")
+                      .withColumn("_part", F.when(F.col("_nsplit").isNull(), F.lit(0))
+                                  .otherwise(F.pmod(F.xxhash64("dst"), F.col("_nsplit")).cast("int")))
+                      .drop("_hid", "_nsplit"))
+            self.edges = salted.repartition(self.partitions, "src", "_part").persist()
+        else:
+            # No hot source: plain hash partitioning on the source id.
+            self.edges = edges.repartition(self.partitions, "src").persist()
 
     def expand(self, vertex_side: DataFrame, id_col: str = "id") -> DataFrame:
         """Add ``_part``: one row per split of a hot source, one row otherwise."""
@@ -79,6 +83,8 @@ class EdgeIndex:
 
     def out_edges(self, vertex_side: DataFrame, id_col: str = "id") -> DataFrame:
         """Join vertex rows to all their out-edges: vertex columns plus edge columns."""
+        if not self.n_hot:
+            return vertex_side.join(self.edges, vertex_side[id_col] == self.edges["src"])
         v = self.expand(vertex_side, id_col).withColumnRenamed("_part", "_vpart")
         joined = v.join(self.edges, (v[id_col] == self.edges["src"]) & (F.col("_vpart") == self.edges["_part"]))
         return joined.drop("_vpart", "_part")
