@@ -67,3 +67,12 @@ def test_edge_index_splits_hot_sources(spark):
         assert idx.edges.where("src = 1").select("_part").distinct().count() > 1
     finally:
         idx.release()
+
+
+def test_distinct_sources_exact_and_sketched(spark):
+    from edgetables.plans.link_queries import distinct_sources
+    rows = [(s, 1) for s in range(300)] * 2 + [(s, 2) for s in range(7)] + [(2, 2)]
+    edges = spark.createDataFrame(rows, "src bigint, dst bigint")
+    got = {r["dst"]: r["n_linkers"] for r in distinct_sources(edges, min_hot=100).collect()}
+    assert got[2] == 7.0
+    assert abs(got[1] - 300) <= 0.05 * 300
