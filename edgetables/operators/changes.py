@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 from edgetables.plans.rounds import new_work_folder
 from edgetables.sources.keyed_table import KeyedTable
 
-# Columns of the stored link table (besides its bucket).
-LINK_TABLE_COLUMNS = ("src", "dst", "present", "decided")
-
-
 def _decider() -> F.Column:
     return F.struct("changed_at", "change_id", "action")
 
@@ -36,8 +32,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 def _resolve_links(both: DataFrame) -> DataFrame:
     """One row per pair: the greater decider of the stored row and the new changes."""
     incoming = both.where(~F.col("_old")).select("src", "dst", _decider().alias("_d"))
-    stored = both.where(F.col("_old")).select("src", "dst", "present", F.col("decided").alias("_d"), F.lit(True)
-                                               .alias("_snap"))
+    stored = both.where(F.col("_old")).select("src", "dst", "present", F.col("decided").alias("_d"))
     rows = stored.unionByName(incoming, allowMissingColumns=True)
     per_pair = rows.groupBy("src", "dst").agg(
         F.max("_d").alias("decided"),
@@ -58,7 +53,6 @@ class LinkTable:
     def __init__(self, spark, path: str, buckets: int = 64):
         self.table = KeyedTable(spark, path, ["src", "dst"], buckets)
         self.spark = spark
-        self._merges = 0
 
     def create(self, snapshot: DataFrame) -> None:
         """Start from the distinct pairs of a link snapshot, all present."""

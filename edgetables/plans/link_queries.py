@@ -21,7 +21,7 @@ from edgetables.operators.pagerank import (SWEEP_DAMPINGS, SWEEP_ITERATIONS, Ran
 from edgetables.operators.pagerank import top_rank_mass as rank_mass
 from edgetables.operators.profiles import one_row
 from edgetables.plans import tables
-from edgetables.plans.rounds import RoundStore, new_work_folder
+from edgetables.plans.rounds import RoundStore, new_work_folder, read_or_none
 from edgetables.sources import dumps
 
 # The hub article that the hop counts lead to.
@@ -232,9 +232,15 @@ def top_rank_mass(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 
 def top_pages_job(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k most central articles by PageRank (0.85, 10 iterations), with titles."""
-    top = top_ranked(_rank_table(spark, folder), k)
-    titles = _one_title(tables.articles(spark, folder))
-    return (top.join(titles, "id", "left")
+    return top_pages(tables.article_lines(spark, folder), tables.link_lines(spark, folder), k)
+
+
+def top_pages(article_lines: DataFrame, link_lines: DataFrame, k: int = 10) -> DataFrame:
+    """``rank_no, id, title, pagerank`` of the k most central articles of two raw dumps."""
+    articles = dumps.parse_articles(article_lines)
+    run = pagerank_rounds(articles.select("id"), dumps.parse_links(link_lines), [0.85], 10)
+    top = top_ranked(run.scaled(0).where("declared").select("id", "pagerank"), k)
+    return (top.join(_one_title(articles), "id", "left")
             .select(F.col("rank_no").cast("int"), "id", "title", "pagerank"))
 
 
@@ -331,9 +337,9 @@ def link_rank_sweep(lines_articles: DataFrame, lines_links: DataFrame, out: str,
     budget runs out before the sweep is done).
     """
     spark = lines_articles.sparkSession
-    loaded = dumps.load_dumps(lines_articles, lines_links, f"{out}/tables") if not _exists(
-        spark, f"{out}/tables/links") else dumps.DumpLoad(f"{out}/tables/articles", f"{out}/tables/links",
-                                                          f"{out}/tables/quarantine")
+    loaded = dumps.DumpLoad(f"{out}/tables/articles", f"{out}/tables/links", f"{out}/tables/quarantine")
+    if read_or_none(spark, loaded.links) is None:
+        loaded = dumps.load_dumps(lines_articles, lines_links, f"{out}/tables")
     g = PropertyGraph(spark.read.parquet(loaded.articles), spark.read.parquet(loaded.links))
     run = run_sweep(g, RoundStore(spark, f"{out}/rounds"), round_budget=round_budget)
     if run is None:
@@ -345,11 +351,6 @@ def link_rank_sweep(lines_articles: DataFrame, lines_links: DataFrame, out: str,
     return spark.read.parquet(f"{out}/stops").select("damping", "iteration", "mass", "converged")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    from edgetables.plans.rounds import read_or_none
-    return read_or_none(spark, path) is not None
-
-
 def link_rank_sweep_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Whole link job: parse both dumps, sweep PageRank, and find where the top-10 mass settles."""
     out = out or new_work_folder(spark, "link-rank-sweep")

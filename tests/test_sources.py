@@ -77,3 +77,20 @@ def test_read_text_dump(spark, scratch):
     got = dumps.parse_articles(dumps.read_lines(spark, path)).orderBy("id").collect()
     assert [tuple(r) for r in got] == [(1, "Start_Page"), (2, "Other")]
     assert dumps.parse_articles(dumps.read_lines(spark, path)).where(F.col("id") > 5).count() == 0
+
+
+def test_jobs_read_raw_text_dumps(spark, scratch):
+    from edgetables.plans.jobs import run_job
+    with open(f"{scratch}/articles.txt", "w", encoding="utf-8") as f:
+        f.write("1\tStart_Page\n2\tSecond\n3\tThird\nbroken line\n")
+    with open(f"{scratch}/links.txt", "w", encoding="utf-8") as f:
+        f.write("2\t1\n3\t1\n1\t2\n\n")
+    top = run_job(spark, "top_pages", None, article_dump=f"{scratch}/articles.txt",
+                  link_dump=f"{scratch}/links.txt").orderBy("rank_no").collect()
+    r = {1: 1.0, 2: 1.0, 3: 1.0}
+    for _ in range(10):
+        r = {1: 0.15 + 0.85 * (r[2] + r[3]), 2: 0.15 + 0.85 * r[1], 3: 0.15}
+    scaled = {k: v * 3 / sum(r.values()) for k, v in r.items()}
+    assert [x["id"] for x in top] == sorted(scaled, key=lambda k: -scaled[k])
+    assert all(abs(x["pagerank"] - scaled[x["id"]]) < 1e-12 for x in top)
+    assert {x["id"]: x["title"] for x in top} == {1: "Start_Page", 2: "Second", 3: "Third"}
