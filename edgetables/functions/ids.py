@@ -9,41 +9,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A well-formed id: an optional sign, then ASCII decimal digits, nothing else.
-ID_PATTERN = r"^[+-]?[0-9]+$"
-
-
-def tab_fields(line: Column | str) -> Column:
-    """Split a line at every tab, keeping empty fields (also trailing ones)."""
-    return F.split(F.col(line) if isinstance(line, str) else line, "\t", -1)
+# The characters an id may contain: ASCII digits and a sign.
+ID_CHARS = "0123456789+-"
 
 
 def parse_id(text: Column) -> Column:
     """The signed 64-bit id spelled by ``text``, or NULL when it is not one.
 
-    The pattern rules out padding, hex, exponents and the like that a plain
-    cast would accept; ``try_cast`` then rejects values outside 64 bits.
-    Large ids stay exact because the value never passes through a double.
+    An id is an optional sign followed by decimal digits and nothing else.
+    Text holding any other character (spaces, letters, a decimal point) is
+    rejected first, since a plain cast would trim padding; ``try_cast`` then
+    rejects a misplaced or doubled sign, a sign without digits, and values
+    outside 64 bits.  Large ids stay exact because the value never passes
+    through a double.  A character whitelist costs a fraction of a regular
+    expression per row, which matters on the largest input.
     """
-    return F.when(text.rlike(ID_PATTERN), text.try_cast("bigint"))
-
-
-def field(fields: Column, index: int) -> Column:
-    """Field ``index`` (0-based) of a split line, NULL when the line is shorter."""
-    return F.get(fields, index)
-
-
-def any_nonempty_from(fields: Column, index: int) -> Column:
-    """True when some field at ``index`` or later is non-empty."""
-    return F.exists(F.slice(fields, index + 1, F.greatest(F.size(fields) - index, F.lit(0))),
-                    lambda x: x != F.lit(""))
+    only_id_chars = F.length(F.translate(text, ID_CHARS, "")) == 0
+    return F.when(only_id_chars, text.try_cast("bigint"))
 
 
 def normalize_relationship(rel: Column) -> Column:
     """Relationship type with surrounding white space trimmed and lower-cased."""
     return F.lower(F.regexp_replace(rel, r"^\s+|\s+$", ""))
-
-
-def id_text(id_col: Column) -> Column:
-    """An id written as decimal text."""
-    return id_col.cast("string")

@@ -53,7 +53,10 @@ class EdgeIndex:
     def __init__(self, edges: DataFrame, split_rows: int | None = None, partitions: int | None = None):
         spark = edges.sparkSession
         self.partitions = partitions or _shuffle_partitions(spark)
-        degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg")).persist()
+        # The input is computed once into this cache; degrees and the
+        # partitioned copy below both read from it.
+        base = edges.persist()
+        degree = base.groupBy("src").agg(F.count(F.lit(1)).alias("_deg")).persist()
         if split_rows is None:
             total = degree.agg(F.sum("_deg")).first()[0] or 0
             split_rows = max(total // (4 * self.partitions), 10_000)
@@ -66,14 +69,16 @@ class EdgeIndex:
         self.n_hot = self.hot.count()
         degree.unpersist()
         if self.n_hot:
-            salted = (edges.join(F.broadcast(self.hot), edges["src"] == F.col("_hid"), "left")
+            salted = (base.join(F.broadcast(self.hot), base["src"] == F.col("_hid"), "left")
                       .withColumn("_part", F.when(F.col("_nsplit").isNull(), F.lit(0))
                                   .otherwise(F.pmod(F.xxhash64("dst"), F.col("_nsplit")).cast("int")))
                       .drop("_hid", "_nsplit"))
             self.edges = salted.repartition(self.partitions, "src", "_part").persist()
         else:
             # No hot source: plain hash partitioning on the source id.
-            self.edges = edges.repartition(self.partitions, "src").persist()
+            self.edges = base.repartition(self.partitions, "src").persist()
+        self.edges.count()
+        base.unpersist()
 
     def expand(self, vertex_side: DataFrame, id_col: str = "id") -> DataFrame:
         """Add ``_part``: one row per split of a hot source, one row otherwise."""

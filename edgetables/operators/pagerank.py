@@ -54,14 +54,21 @@ def computation_vertices(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             .groupBy("id").agg(F.max("declared").alias("declared")))
 
 
-def weighted_edges(edges: DataFrame) -> DataFrame:
+def edge_pairs(edges: DataFrame) -> DataFrame:
+    """``src, dst, _mult``: distinct pairs with their multiplicity (NULL endpoints dropped)."""
+    return edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).groupBy("src", "dst").agg(
+        F.count(F.lit(1)).alias("_mult"))
+
+
+def weighted_edges(edges: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Distinct ``src, dst`` pairs weighted by multiplicity / out-degree of ``src``.
 
     Collapsing parallel edges first shrinks the table the loop joins every
-    round without changing any sum.
+    round without changing any sum.  ``pairs`` may pass in the result of
+    :func:`edge_pairs` already computed.
     """
-    pairs = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).groupBy("src", "dst").agg(
-        F.count(F.lit(1)).alias("_mult"))
+    if pairs is None:
+        pairs = edge_pairs(edges)
     outdeg = pairs.groupBy("src").agg(F.sum("_mult").alias("_out"))
     return pairs.join(outdeg, "src").select("src", "dst", (F.col("_mult") / F.col("_out")).alias("w"))
 
@@ -128,10 +135,13 @@ def pagerank_rounds(vertices: DataFrame, edges: DataFrame, dampings: Sequence[fl
     if store is None:
         store = RoundStore(spark, new_work_folder(spark, "pagerank"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    comp = computation_vertices(vertices.select("id"), edges).repartition(parts, "id").persist()
+    # The edges are read (and, for raw dumps, parsed) once: everything below
+    # starts from their distinct pairs.
+    pairs = edge_pairs(edges).persist()
+    comp = computation_vertices(vertices.select("id"), pairs.select("src", "dst")).repartition(parts, "id").persist()
     n = comp.count()
-
-    index = EdgeIndex(weighted_edges(edges), split_rows=split_rows, partitions=parts)
+    index = EdgeIndex(weighted_edges(edges, pairs), split_rows=split_rows, partitions=parts)
+    pairs.unpersist()
     id_type = comp.schema["id"].dataType
     schema = StructType([StructField("id", id_type), StructField("declared", BooleanType())]
                         + [StructField(_rank_col(j), DoubleType()) for j in range(m)])
@@ -181,9 +191,11 @@ def pagerank_converged(vertices: DataFrame, edges: DataFrame, damping: float = 0
     spark = vertices.sparkSession
     store = RoundStore(spark, new_work_folder(spark, "pagerank-fixed-point"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    comp = computation_vertices(vertices.select("id"), edges).repartition(parts, "id").persist()
+    pairs = edge_pairs(edges).persist()
+    comp = computation_vertices(vertices.select("id"), pairs.select("src", "dst")).repartition(parts, "id").persist()
     n = comp.count()
-    index = EdgeIndex(weighted_edges(edges), partitions=parts)
+    index = EdgeIndex(weighted_edges(edges, pairs), partitions=parts)
+    pairs.unpersist()
     state = comp.select("id", "declared", F.lit(1.0).alias("r"))
     limit = tolerance * (1.0 - damping) / 2.0
     try:

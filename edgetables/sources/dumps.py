@@ -8,8 +8,9 @@ unreadable.
 
 The readers take a DataFrame with one string column ``line`` so that the same
 code serves raw text files (:func:`read_lines`), Parquet copies of a dump, and
-streaming micro-batches.  Parsing is plain column expressions: the scan, split
-and casts all run inside generated code, with no Python per line.
+streaming micro-batches.  Parsing is plain column expressions: field extraction
+and casts run inside generated code, with no Python per line and no array
+built per line.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgetables.functions.ids import any_nonempty_from, field, parse_id, tab_fields
+from edgetables.functions.ids import parse_id
 
+TAB = "\t"
 ARTICLE_REASONS = ("blank", "bad_id", "no_title")
 LINK_REASONS = ("blank", "bad_src", "no_dst", "bad_dst")
 
@@ -35,20 +37,28 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("line")
 
 
+def _after_first_tab(line: Column) -> Column:
+    """Everything after the first tab, or NULL when the line has none."""
+    pos = F.instr(line, TAB)
+    return F.when(pos > 0, line.substr(pos + 1, F.length(line)))
+
+
 def _article_columns(line: Column) -> tuple[Column, Column, Column]:
-    fields = tab_fields(line)
-    article_id = parse_id(field(fields, 0))
-    has_title = any_nonempty_from(fields, 1)
+    # Field 0 is the text before the first tab; the title is field 1, and it
+    # exists when anything after the first tab is not a tab.  No array is
+    # built per line and everything stays in generated code.
+    article_id = parse_id(F.substring_index(line, TAB, 1))
+    rest = _after_first_tab(line)
+    has_title = F.coalesce(rest.rlike("[^\t]"), F.lit(False))
     reason = (F.when(line == "", F.lit("blank"))
               .when(article_id.isNull(), F.lit("bad_id"))
               .when(~has_title, F.lit("no_title")))
-    return article_id, field(fields, 1), reason
+    return article_id, F.substring_index(rest, TAB, 1), reason
 
 
 def _link_columns(line: Column) -> tuple[Column, Column, Column]:
-    fields = tab_fields(line)
-    src = parse_id(field(fields, 0))
-    dst_text = field(fields, 1)
+    src = parse_id(F.substring_index(line, TAB, 1))
+    dst_text = F.substring_index(_after_first_tab(line), TAB, 1)
     dst = parse_id(dst_text)
     reason = (F.when(line == "", F.lit("blank"))
               .when(src.isNull(), F.lit("bad_src"))
@@ -79,16 +89,23 @@ def classify_link_lines(lines: DataFrame) -> DataFrame:
 
 def parse_articles(lines: DataFrame) -> DataFrame:
     """Typed articles ``id, title``: one row per good line, repeats kept."""
-    return (classify_article_lines(lines)
-            .where(F.col("reason").isNull())
+    line = F.col("line")
+    rest = _after_first_tab(line)
+    article_id = parse_id(F.substring_index(line, TAB, 1))
+    # A line is good exactly when its id parses and something after the first tab is not a tab.
+    return (lines.select(article_id.alias("id"), F.substring_index(rest, TAB, 1).alias("title"),
+                         rest.rlike("[^\t]").alias("_has_title"))
+            .where(F.col("id").isNotNull() & F.col("_has_title"))
             .select("id", "title"))
 
 
 def parse_links(lines: DataFrame) -> DataFrame:
     """Typed links ``src, dst``: one row per good line, repeats kept."""
-    return (classify_link_lines(lines)
-            .where(F.col("reason").isNull())
-            .select("src", "dst"))
+    line = F.col("line")
+    src = parse_id(F.substring_index(line, TAB, 1))
+    dst = parse_id(F.substring_index(_after_first_tab(line), TAB, 1))
+    # A line is good exactly when both ids parse (blank and one-field lines have no dst).
+    return lines.select(src.alias("src"), dst.alias("dst")).where(F.col("src").isNotNull() & F.col("dst").isNotNull())
 
 
 def article_errors(lines: DataFrame) -> DataFrame:
