@@ -157,6 +157,25 @@ def label_paths(routes: DataFrame, labels: DataFrame, path: str = "path", out: s
     return (routes.join(named, routes["id"] == named["_rid"], "left").drop("_rid"))
 
 
+def with_labels(df: DataFrame, labels: DataFrame, col: str, out: str | None = None,
+                label: str = "label", key: str = "id") -> DataFrame:
+    """Add the label of the id in ``col`` (or of every id, when ``col`` is an array of ids).
+
+    A missing or NULL label becomes the id written as text.  For arrays the
+    order is kept and a NULL array stays NULL; ``key`` names a column that
+    is unique per row of ``df``, used to put each labelled array back.
+    """
+    out = out or f"{col}_label"
+    if isinstance(df.schema[col].dataType, ArrayType):
+        named = label_paths(df.select(F.col(key).alias("id"), F.col(col).alias("_ids")), labels,
+                            path="_ids", out=out, label=label)
+        return df.join(named.select(F.col("id").alias("_key"), out), df[key] == F.col("_key"), "left").drop("_key")
+    lab = labels.select(F.col("id").alias("_lid"), F.col(label).alias("_lab"))
+    return (df.join(lab, df[col] == lab["_lid"], "left")
+            .withColumn(out, F.when(F.col(col).isNotNull(), F.coalesce(F.col("_lab"), F.col(col).cast("string"))))
+            .drop("_lid", "_lab"))
+
+
 def cost_lines(costs: DataFrame, labels: DataFrame, source_label: str) -> DataFrame:
     """``id, line``: 'Minimum cost to get from S to T is C' per row of ``id, cost``."""
     t = _target_names(costs, labels)

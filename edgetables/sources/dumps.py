@@ -32,6 +32,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
+def read_vertices(spark: SparkSession, path: str) -> DataFrame:
+    """Typed ``id, title`` vertices from a tab-separated text dump (bad lines skipped)."""
+    return parse_articles(read_lines(spark, path))
+
+
+def read_edges(spark: SparkSession, path: str) -> DataFrame:
+    """Typed ``src, dst`` edges from a tab-separated text dump (bad lines skipped)."""
+    return parse_links(read_lines(spark, path))
+
+
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a dump stored as a Parquet table with a ``line`` column."""
     return spark.read.parquet(path).select("line")

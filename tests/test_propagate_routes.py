@@ -159,3 +159,20 @@ def test_resume_gives_the_same_routes(spark, scratch):
     assert resumed[6] == [1, 3, 5, 4, 6]
     assert RoundStore(spark, f"{scratch}/routes").progress().groupBy("round").count() \
         .where(F.col("count") > 1).count() == 0
+
+
+def test_generic_propagate_least_hops_over_light_edges(spark):
+    from edgetables.operators.propagate import propagate
+    g = graph(spark, [(1, 0), (2, 0), (3, 0), (4, 0)], [(1, 2, 1), (2, 3, 9), (1, 3, 1), (3, 4, 1)])
+    hops = propagate(g, F.when(F.col("id") == 1, F.lit(0)), lambda: F.col("best") + 1, "min",
+                     where=F.col("weight") < 5)
+    assert {r["id"]: r["state"] for r in hops.collect()} == {1: 0, 2: 1, 3: 1, 4: 2}
+
+
+def test_with_labels_on_ids_and_arrays(spark):
+    from edgetables.operators.routes import with_labels
+    labels = spark.createDataFrame([(1, "A"), (2, None)], "id bigint, label string")
+    df = spark.createDataFrame([(10, 1, [1, 2, 3]), (11, 3, None)], "k int, v bigint, p array<bigint>")
+    got = {r["k"]: (r["v_label"], r["p_label"])
+           for r in with_labels(with_labels(df, labels, "v"), labels, "p", key="k").collect()}
+    assert got == {10: ("A", ["A", "2", "3"]), 11: ("3", None)}

@@ -94,3 +94,13 @@ def test_jobs_read_raw_text_dumps(spark, scratch):
     assert [x["id"] for x in top] == sorted(scaled, key=lambda k: -scaled[k])
     assert all(abs(x["pagerank"] - scaled[x["id"]]) < 1e-12 for x in top)
     assert {x["id"]: x["title"] for x in top} == {1: "Start_Page", 2: "Second", 3: "Third"}
+
+
+def test_read_vertices_and_edges_from_text(spark, scratch):
+    # Made-up dump files with one unreadable line each.
+    with open(f"{scratch}/v.txt", "w", encoding="utf-8") as f:
+        f.write("1\tOne\nx\tbad\n")
+    with open(f"{scratch}/e.txt", "w", encoding="utf-8") as f:
+        f.write("1\t2\n1\n")
+    assert [tuple(r) for r in dumps.read_vertices(spark, f"{scratch}/v.txt").collect()] == [(1, "One")]
+    assert [tuple(r) for r in dumps.read_edges(spark, f"{scratch}/e.txt").collect()] == [(1, 2)]
