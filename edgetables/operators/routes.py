@@ -66,31 +66,36 @@ def shortest_costs(g: PropertyGraph, source, weight: str = "weight", all_vertice
 
 def shortest_routes(g: PropertyGraph, source, weight: str = "weight", all_vertices: bool = False,
                     store: RoundStore | None = None, max_rounds: int = DEFAULT_MAX_ROUNDS,
-                    round_budget: int | None = None) -> DataFrame | None:
+                    round_budget: int | None = None, with_paths: bool = True) -> DataFrame | None:
     """``id, cost, hops, parent, path`` of the chosen route from ``source`` to every vertex.
 
     Messages carry the whole ``(cost, hops, path)`` and are reduced with
-    ``min`` on that struct, which is exactly the route order above.  Each
-    round's state is saved; with a ``store`` a rerun resumes after the last
-    saved round, and ``round_budget`` caps the rounds of one call (None is
-    returned when it runs out first).
+    ``min`` on that struct, which is exactly the route order above.  Without
+    ``with_paths`` only ``(cost, hops)`` travel and ``parent``/``path`` are
+    NULL, which keeps messages small when only costs and hop counts are
+    needed.  Each round's state is saved; with a ``store`` a rerun resumes
+    after the last saved round, and ``round_budget`` caps the rounds of one
+    call (None is returned when it runs out first).
     """
     _check_source(g, source)
     id_type = g.vertices.schema["id"].dataType
-    route_type = StructType([StructField("cost", LongType()), StructField("hops", IntegerType()),
-                             StructField("path", ArrayType(id_type))])
+    fields = [StructField("cost", LongType()), StructField("hops", IntegerType())]
+    if with_paths:
+        fields.append(StructField("path", ArrayType(id_type)))
+    route_type = StructType(fields)
     index = EdgeIndex(lightest_edges(g.edges, weight))
     try:
         src = F.lit(source).cast(id_type)
-        seeds = g.vertices.sparkSession.range(1).select(
-            src.alias("id"),
-            F.struct(F.lit(0).cast("bigint").alias("cost"), F.lit(0).alias("hops"),
-                     F.array(src).alias("path")).alias("best"))
+        start = [F.lit(0).cast("bigint").alias("cost"), F.lit(0).alias("hops")]
+        if with_paths:
+            start.append(F.array(src).alias("path"))
+        seeds = g.vertices.sparkSession.range(1).select(src.alias("id"), F.struct(*start).alias("best"))
 
         def offer() -> Column:
-            return F.struct((F.col("best.cost") + F.col("w")).alias("cost"),
-                            (F.col("best.hops") + 1).alias("hops"),
-                            F.array_append(F.col("best.path"), F.col("dst")).alias("path"))
+            step = [(F.col("best.cost") + F.col("w")).alias("cost"), (F.col("best.hops") + 1).alias("hops")]
+            if with_paths:
+                step.append(F.array_append(F.col("best.path"), F.col("dst")).alias("path"))
+            return F.struct(*step)
 
         reached = relax(seeds, index, offer, "min", route_type, store=store, max_rounds=max_rounds,
                         round_budget=round_budget)
@@ -101,9 +106,10 @@ def shortest_routes(g: PropertyGraph, source, weight: str = "weight", all_vertic
     ids = g.vertices.select("id").distinct()
     if all_vertices:
         ids = ids.unionByName(reached.select("id")).distinct()
+    path = F.col("best.path") if with_paths else F.lit(None).cast(ArrayType(id_type))
     return ids.join(reached, "id", "left").select(
         "id", F.col("best.cost").alias("cost"), F.col("best.hops").alias("hops"),
-        F.try_element_at(F.col("best.path"), F.lit(-2)).alias("parent"), F.col("best.path").alias("path"))
+        F.try_element_at(path, F.lit(-2)).alias("parent"), path.alias("path"))
 
 
 def paths_from_parents(parents: DataFrame, max_rounds: int | None = None) -> DataFrame:

@@ -160,7 +160,7 @@ def unreachable_junctions(spark: SparkSession, folder: str, source: int = SOURCE
 def route_summary(spark: SparkSession, folder: str, source: int = SOURCE) -> DataFrame:
     """One-row profile of all chosen routes from the source."""
     g = tables.road_graph(spark, folder)
-    routes = shortest_routes(g, source, all_vertices=True)
+    routes = shortest_routes(g, source, all_vertices=True, with_paths=False)
     declared = g.vertices.select("id").withColumn("_declared", F.lit(True))
     rt = routes.join(declared, "id", "left")
     stats = rt.where(F.col("_declared") & F.col("cost").isNotNull()).agg(
