@@ -23,13 +23,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from edgetables.plans.rounds import RoundStore, new_work_folder
+from edgetables.plans.rounds import RoundStore, new_work_folder, shuffle_width
 
 # Rounds before a propagation gives up; a graph whose values still change
 # after this many rounds has a longer path than any the jobs expect, or a
 # negative cycle.
 DEFAULT_MAX_ROUNDS = 500
 
+# Edges per partition of the cached edge layout.
+ROWS_PER_PARTITION = 100_000
+
 
 class RoundLimitReached(RuntimeError):
     """Raised when an iterative algorithm has not settled within its round limit."""
@@ -50,15 +53,20 @@ class EdgeIndex:
     broadcast whatever the size of the graph.
     """
 
-    def __init__(self, edges: DataFrame, split_rows: int | None = None, partitions: int | None = None):
+    def __init__(self, edges: DataFrame, split_rows: int | None = None, partitions: int | None = None,
+                 rows_per_partition: int = ROWS_PER_PARTITION):
         spark = edges.sparkSession
-        self.partitions = partitions or _shuffle_partitions(spark)
         # The input is computed once into this cache; degrees and the
         # partitioned copy below both read from it.
         base = edges.persist()
         degree = base.groupBy("src").agg(F.count(F.lit(1)).alias("_deg")).persist()
+        total = degree.agg(F.sum("_deg")).first()[0] or 0
+        # As many partitions as the edges fill, up to the configured shuffle
+        # width: a small graph is not spread over hundreds of near-empty tasks
+        # every round, a large one uses the whole cluster.
+        limit = partitions or _shuffle_partitions(spark)
+        self.partitions = max(1, min(limit, -(-total // rows_per_partition)))
         if split_rows is None:
-            total = degree.agg(F.sum("_deg")).first()[0] or 0
             split_rows = max(total // (4 * self.partitions), 10_000)
         self.split_rows = int(split_rows)
         # At most total / split_rows sources qualify, which bounds this table.
@@ -145,6 +153,13 @@ def relax(seeds: DataFrame,
         n_changed = _changed_in(store, last)
         state = store.load_state(last, schema)
 
+    with shuffle_width(spark, index.partitions):
+        return _relax_rounds(spark, store, state, n_changed, last, index, candidate, better, reduce,
+                             count_changed, resumable, max_rounds, round_budget)
+
+
+def _relax_rounds(spark, store, state, n_changed, last, index, candidate, better, reduce, count_changed,
+                  resumable, max_rounds, round_budget):
     ran = 0
     k = last
     while n_changed > 0:

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 from edgetables.operators.iterate import EdgeIndex, RoundLimitReached
-from edgetables.plans.rounds import RoundStore, new_work_folder
+from edgetables.plans.rounds import RoundStore, new_work_folder, shuffle_width
 
 # The damping factors and iteration counts of the standard sweep.
 SWEEP_DAMPINGS = (0.70, 0.75, 0.85, 0.90)
@@ -138,9 +138,10 @@ def pagerank_rounds(vertices: DataFrame, edges: DataFrame, dampings: Sequence[fl
     # The edges are read (and, for raw dumps, parsed) once: everything below
     # starts from their distinct pairs.
     pairs = edge_pairs(edges).persist()
-    comp = computation_vertices(vertices.select("id"), pairs.select("src", "dst")).repartition(parts, "id").persist()
-    n = comp.count()
     index = EdgeIndex(weighted_edges(edges, pairs), split_rows=split_rows, partitions=parts)
+    comp = (computation_vertices(vertices.select("id"), pairs.select("src", "dst"))
+            .repartition(index.partitions, "id").persist())
+    n = comp.count()
     pairs.unpersist()
     id_type = comp.schema["id"].dataType
     schema = StructType([StructField("id", id_type), StructField("declared", BooleanType())]
@@ -152,25 +153,37 @@ def pagerank_rounds(vertices: DataFrame, edges: DataFrame, dampings: Sequence[fl
     else:
         state = store.load_state(last, schema)
     try:
-        ran = 0
-        for k in range(last + 1, rounds + 1):
-            if round_budget is not None and ran >= round_budget:
-                return None
-            sums = (index.out_edges(state.select("id", *[_rank_col(j) for j in range(m)]))
-                    .groupBy("dst")
-                    .agg(*[F.sum(F.col(_rank_col(j)) * F.col("w")).alias(f"_s{j}") for j in range(m)]))
-            nxt = comp.join(sums, comp["id"] == sums["dst"], "left").select(
-                "id", "declared",
-                *[(F.lit(1.0 - d) + F.lit(d) * F.coalesce(F.col(f"_s{j}"), F.lit(0.0))).alias(_rank_col(j))
-                  for j, d in enumerate(dampings)])
-            state = store.save_state(k, nxt)
-            if resumable:
-                store.mark_done(k, spark.createDataFrame([(k,)], "done int"))
-            ran += 1
+        with shuffle_width(spark, index.partitions):
+            finished = _rank_rounds(spark, store, state, comp, index, dampings, last, rounds, resumable,
+                                    round_budget)
     finally:
         index.release()
         comp.unpersist()
-    return RankRun(dampings, rounds, n, state, store)
+    if finished is None:
+        return None
+    return RankRun(dampings, rounds, n, finished, store)
+
+
+def _rank_rounds(spark, store, state, comp, index, dampings, last, rounds, resumable, round_budget):
+    """Rounds ``last + 1 .. rounds``; returns the final state, or None when the budget runs out."""
+    m = len(dampings)
+    ran = 0
+    for k in range(last + 1, rounds + 1):
+        if round_budget is not None and ran >= round_budget:
+            return None
+        sums = (index.out_edges(state.select("id", *[_rank_col(j) for j in range(m)]))
+                .groupBy("dst")
+                .agg(*[F.sum(F.col(_rank_col(j)) * F.col("w")).alias(f"_s{j}") for j in range(m)]))
+        nxt = comp.join(sums, comp["id"] == sums["dst"], "left").select(
+            "id", "declared",
+            *[(F.lit(1.0 - d) + F.lit(d) * F.coalesce(F.col(f"_s{j}"), F.lit(0.0))).alias(_rank_col(j))
+              for j, d in enumerate(dampings)])
+        state = store.save_state(k, nxt)
+        if resumable:
+            store.mark_done(k, spark.createDataFrame([(k,)], "done int"))
+        ran += 1
+    return state
+
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, iterations: int = 10,
              store: RoundStore | None = None) -> DataFrame:
@@ -192,27 +205,16 @@ def pagerank_converged(vertices: DataFrame, edges: DataFrame, damping: float = 0
     store = RoundStore(spark, new_work_folder(spark, "pagerank-fixed-point"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     pairs = edge_pairs(edges).persist()
-    comp = computation_vertices(vertices.select("id"), pairs.select("src", "dst")).repartition(parts, "id").persist()
-    n = comp.count()
     index = EdgeIndex(weighted_edges(edges, pairs), partitions=parts)
+    comp = (computation_vertices(vertices.select("id"), pairs.select("src", "dst"))
+            .repartition(index.partitions, "id").persist())
+    n = comp.count()
     pairs.unpersist()
     state = comp.select("id", "declared", F.lit(1.0).alias("r"))
     limit = tolerance * (1.0 - damping) / 2.0
     try:
-        for k in range(1, max_rounds + 1):
-            sums = (index.out_edges(state.select("id", "r"))
-                    .groupBy("dst").agg(F.sum(F.col("r") * F.col("w")).alias("_s")))
-            nxt = (state.join(sums, state["id"] == sums["dst"], "left")
-                   .select("id", "declared",
-                           (F.lit(1.0 - damping) + F.lit(damping) * F.coalesce("_s", F.lit(0.0))).alias("r"),
-                           F.col("r").alias("_prev")))
-            saved = store.save_state(k, nxt)
-            change = saved.agg(F.max(F.abs(F.col("r") - F.col("_prev")) / F.col("r"))).first()[0] or 0.0
-            state = saved.select("id", "declared", "r")
-            if change < limit:
-                break
-        else:
-            raise RoundLimitReached(f"PageRank not within {tolerance} after {max_rounds} rounds")
+        with shuffle_width(spark, index.partitions):
+            state = _fixed_point_rounds(store, state, index, damping, limit, max_rounds, tolerance)
     finally:
         index.release()
         comp.unpersist()
@@ -220,6 +222,23 @@ def pagerank_converged(vertices: DataFrame, edges: DataFrame, damping: float = 0
     return state.where("declared").select("id", (F.col("r") * F.lit(float(n)) / F.lit(total)).alias("pagerank"))
 
 
+def _fixed_point_rounds(store, state, index, damping, limit, max_rounds, tolerance):
+    """Iterate until the largest relative change of one round is below ``limit``."""
+    largest_change = {"change": F.max(F.abs(F.col("r") - F.col("_prev")) / F.col("r"))}
+    for k in range(1, max_rounds + 1):
+        sums = (index.out_edges(state.select("id", "r"))
+                .groupBy("dst").agg(F.sum(F.col("r") * F.col("w")).alias("_s")))
+        nxt = (state.join(sums, state["id"] == sums["dst"], "left")
+               .select("id", "declared",
+                       (F.lit(1.0 - damping) + F.lit(damping) * F.coalesce("_s", F.lit(0.0))).alias("r"),
+                       F.col("r").alias("_prev")))
+        saved, seen = store.save_state(k, nxt, observe=largest_change)
+        state = saved.select("id", "declared", "r")
+        if (seen["change"] or 0.0) < limit:
+            return state
+    raise RoundLimitReached(f"PageRank not within {tolerance} after {max_rounds} rounds")
+
+
 def top_ranked(ranks: DataFrame, k: int = 10, by: Sequence[str] = (), score: str = "pagerank",
                key: str = "id") -> DataFrame:
     """The ``k`` highest-scored rows (per ``by`` group), ties by smaller key, numbered ``rank_no``.

@@ -14,6 +14,7 @@ Only small numbers (row counts, stop flags) ever reach the Python driver.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+@contextmanager
+def shuffle_width(spark: SparkSession, partitions: int):
+    """Run the enclosed plans with at most ``partitions`` shuffle partitions.
+
+    Iterative jobs size their shuffles to their edge layout: a small graph
+    then runs each round in a few tasks instead of the session's full width,
+    and a large one (whose layout already has the full width) is unchanged.
+    The session's value is restored afterwards.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(max(1, min(int(before), int(partitions)))))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def new_work_folder(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/edgetables/{name}-{uuid.uuid4().hex[:12]}"
