@@ -102,7 +102,7 @@ def late_changes(changes: DataFrame, slack_us: int = 3_600_000_000) -> DataFrame
     # The range number is fixed once by writing it out, so both uses below agree on it.
     folder = new_work_folder(spark, "late-changes")
     (unique.repartitionByRange(parts, "change_id").withColumn("_b", F.spark_partition_id())
-     .write.mode("overwrite").parquet(folder))
+     .write.mode("errorifexists").parquet(folder))
     ranged = spark.read.parquet(folder)
     before = Window.partitionBy("_b").orderBy("change_id").rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.max("changed_at").over(before))

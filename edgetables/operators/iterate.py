@@ -190,6 +190,6 @@ def _relax_rounds(spark, store, state, n_changed, last, index, candidate, better
 
 def _changed_in(store: RoundStore, k: int) -> int:
     done = store.progress()
-    row = done.where(F.col("round") == k).select("n_changed").first()
+    row = done.where(F.col("round") == k).agg(F.max("n_changed")).first()
     return int(row[0])
 

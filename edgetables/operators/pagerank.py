@@ -95,8 +95,7 @@ class RankRun:
         m = len(self.dampings)
         stack = "stack({}, {}) as (damping, r)".format(
             m, ", ".join(f"CAST({d} AS DOUBLE), {_rank_col(j)}" for j, d in enumerate(self.dampings)))
-        states = self.store.spark.read.parquet(f"{self.store.folder}/state")
-        return states.selectExpr("CAST(round AS INT) AS round", "id", "declared", stack)
+        return self.store.all_states().selectExpr("CAST(round AS INT) AS round", "id", "declared", stack)
 
     def grid(self, k: int = 10, first_round: int = 1) -> DataFrame:
         """``damping, iteration, mass``: top-``k`` scaled rank mass after each round.

@@ -89,7 +89,7 @@ def stream_dump_load(spark: SparkSession, folder: str, out: str | None = None) -
     out = out or new_work_folder(spark, "dump-stream")
     streams.load_dump_stream(_line_stream(spark, folder, "article_lines"),
                              _line_stream(spark, folder, "link_lines"), f"{out}/tables", out)
-    return spark.read.parquet(f"{out}/tables/links").select("src", "dst")
+    return streams.committed_batches(spark, f"{out}/tables/links").select("src", "dst")
 
 
 def pagerank_after_changes(spark: SparkSession, folder: str) -> DataFrame:

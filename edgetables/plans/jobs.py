@@ -57,7 +57,7 @@ def run_job(spark: SparkSession, job: str, folder: str | None, out: str | None =
     else:
         return JOBS[job](spark, folder, out=out)
     if out:
-        result.write.mode("overwrite").parquet(out)
+        result.write.mode("errorifexists").parquet(out)
         result = spark.read.parquet(out)
     return result
 

@@ -304,7 +304,7 @@ def pagerank_at_convergence(spark: SparkSession, folder: str, out: str | None =
     stops = conv.convergence(conv.sweep_percent_change(sweep_grid(run)))
     ranks = ranks_at(run, stops)
     out = out or new_work_folder(spark, "converged-ranks")
-    ranks.write.mode("overwrite").partitionBy("damping").parquet(out)
+    ranks.write.mode("errorifexists").partitionBy("damping").parquet(out)
     return spark.read.parquet(out).select(F.col("damping").cast("double"), "iteration", "id", "pagerank")
 
 
@@ -345,9 +345,9 @@ def link_rank_sweep(lines_articles: DataFrame, lines_links: DataFrame, out: str,
     if run is None:
         return None
     grid = sweep_grid(run)
-    grid.write.mode("overwrite").parquet(f"{out}/grid")
+    grid.write.mode("errorifexists").parquet(f"{out}/grid")
     stops = conv.convergence(conv.sweep_percent_change(spark.read.parquet(f"{out}/grid")))
-    stops.write.mode("overwrite").parquet(f"{out}/stops")
+    stops.write.mode("errorifexists").parquet(f"{out}/stops")
     return spark.read.parquet(f"{out}/stops").select("damping", "iteration", "mass", "converged")
 
 

@@ -93,9 +93,9 @@ def max_value_spread_job(spark: SparkSession, folder: str, out: str | None = Non
     spreadv = spread(g, "value", "max", store=RoundStore(spark, f"{out}/rounds"))
     result = g.vertices.select("id", "value").join(spreadv, "id", "left").select(
         "id", "value", F.col("spread").alias("max_value"))
-    result.write.mode("overwrite").parquet(f"{out}/values")
+    result.write.mode("errorifexists").parquet(f"{out}/values")
     values = spark.read.parquet(f"{out}/values")
-    values.agg(F.max("max_value").alias("max_value")).write.mode("overwrite").parquet(f"{out}/graph_max")
+    values.agg(F.max("max_value").alias("max_value")).write.mode("errorifexists").parquet(f"{out}/graph_max")
     return values
 
 
@@ -190,10 +190,10 @@ def shortest_cost_report_job(spark: SparkSession, folder: str, out: str | None =
     out = out or new_work_folder(spark, "cost-report")
     labels = tables.table(spark, folder, "junctions").select("id", "label")
     costs = shortest_costs(spark, folder, source)
-    costs.write.mode("overwrite").parquet(f"{out}/costs")
+    costs.write.mode("errorifexists").parquet(f"{out}/costs")
     costs = spark.read.parquet(f"{out}/costs")
     report = costs.join(cost_lines(costs, labels, vertex_label(labels, source)), "id")
-    report.select("line").write.mode("overwrite").text(f"{out}/report")
+    report.select("line").write.mode("errorifexists").text(f"{out}/report")
     return report.select("id", "cost", "line")
 
 
@@ -202,7 +202,7 @@ def _route_report(spark: SparkSession, folder: str, out: str, source: int, round
     routes = shortest_routes(g, source, store=RoundStore(spark, f"{out}/rounds"), round_budget=round_budget)
     if routes is None:
         return None
-    routes.write.mode("overwrite").parquet(f"{out}/routes")
+    routes.write.mode("errorifexists").parquet(f"{out}/routes")
     return spark.read.parquet(f"{out}/routes")
 
 
@@ -214,7 +214,7 @@ def shortest_route_report_job(spark: SparkSession, folder: str, out: str | None
     routes = _route_report(spark, folder, out, source, None)
     labelled = label_paths(routes.select("id", "cost", "path"), labels)
     report = labelled.join(path_lines(labelled, labels, vertex_label(labels, source)), "id")
-    report.select("line").write.mode("overwrite").text(f"{out}/report")
+    report.select("line").write.mode("errorifexists").text(f"{out}/report")
     return report.select("id", "cost", "path", "line")
 
 

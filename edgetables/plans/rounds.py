@@ -79,24 +79,39 @@ class RoundStore:
 
     Layout under ``folder``::
 
-        state/round=K/      the full state after round K (Parquet)
-        progress/round=K/   a few rows recorded once round K is complete
-
-    A round counts as done only when its progress rows exist; they are
-    written after the state, so a run stopped mid-round repeats that round
-    and overwrites its partial output.  Rewriting a round replaces it, so a
-    resumed run never leaves two copies of any round.
+        state/round=K/attempt=A/      the full state after round K (Parquet)
+        progress/round=K/attempt=A/   a few rows recorded once round K is complete
+
+    Every store object writes under its own attempt id, so nothing is ever
+    overwritten or removed: a run stopped mid-round leaves an attempt with no
+    progress rows, which is simply never read.  A round counts as done once
+    its progress rows exist (they are written after the state), and a
+    resumed run reads the state of the attempt its progress rows name, so
+    no round is ever read twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.attempt = "a" + uuid.uuid4().hex[:12]
+        self._chosen: dict[int, str] = {}
 
-    def state_path(self, k: int) -> str:
-        return f"{self.folder}/state/round={k:05d}"
+    def state_path(self, k: int, attempt: str | None = None) -> str:
+        return f"{self.folder}/state/round={k:05d}/attempt={attempt or self._attempt_of(k)}"
 
     def progress_path(self, k: int) -> str:
-        return f"{self.folder}/progress/round={k:05d}"
+        return f"{self.folder}/progress/round={k:05d}/attempt={self.attempt}"
+
+    def _attempt_of(self, k: int) -> str:
+        if k in self._chosen:
+            return self._chosen[k]
+        done = self.progress()
+        row = None if done is None else (done.where(F.col("round") == k)
+                                         .agg(F.min("attempt").alias("a")).first())
+        if row is None or row["a"] is None:
+            return self.attempt
+        self._chosen[k] = row["a"]
+        return row["a"]
 
     def save_state(self, k: int, df: DataFrame, partition_by: str | None = None,
                    observe: dict[str, Column] | None = None) -> DataFrame | tuple[DataFrame, dict]:
@@ -110,10 +125,11 @@ class RoundStore:
         if observe:
             observation = Observation(f"round-{k}")
             df = df.observe(observation, *[expr.alias(name) for name, expr in observe.items()])
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
-        writer.parquet(self.state_path(k))
+        writer.parquet(self.state_path(k, self.attempt))
+        self._chosen[k] = self.attempt
         state = self.load_state(k, df.schema)
         if observation is None:
             return state
@@ -123,12 +139,22 @@ class RoundStore:
         """Round ``k``'s state with a known schema (also when it holds no rows)."""
         return self.spark.read.schema(schema).parquet(self.state_path(k))
 
+    def all_states(self) -> DataFrame:
+        """The state rows of every completed (or, without progress rows, every) round, with ``round``."""
+        states = self.spark.read.parquet(f"{self.folder}/state")
+        done = self.progress()
+        if done is None:
+            return states.where(F.col("attempt") == self.attempt).drop("attempt")
+        # One attempt per round, at most one row per round: a small broadcast.
+        chosen = done.groupBy("round").agg(F.min("attempt").alias("attempt"))
+        return states.join(F.broadcast(chosen), ["round", "attempt"]).drop("attempt")
+
     def mark_done(self, k: int, progress: DataFrame) -> None:
         """Record round ``k`` as complete together with its progress rows."""
-        progress.write.mode("overwrite").parquet(self.progress_path(k))
+        progress.write.mode("errorifexists").parquet(self.progress_path(k))
 
     def progress(self) -> DataFrame | None:
-        """All progress rows so far, with their ``round`` column, or None."""
+        """All progress rows so far, with their ``round`` and ``attempt`` columns, or None."""
         return read_or_none(self.spark, f"{self.folder}/progress")
 
     def last_round(self) -> int | None:

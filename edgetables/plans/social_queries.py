@@ -42,11 +42,11 @@ def social_graph_build(spark: SparkSession, folder: str, out: str | None = None)
     """
     out = out or new_work_folder(spark, "social-graph")
     g = PropertyGraph(_persons(spark, folder), _relations(spark, folder))
-    g.vertices.write.mode("overwrite").parquet(f"{out}/vertices")
-    g.edges.write.mode("overwrite").parquet(f"{out}/edges")
+    g.vertices.write.mode("errorifexists").parquet(f"{out}/vertices")
+    g.edges.write.mode("errorifexists").parquet(f"{out}/edges")
     vertices = spark.read.parquet(f"{out}/vertices")
     PropertyGraph(vertices, g.edges).repeated_ids().agg(F.count(F.lit(1)).alias("repeated_ids")) \
-        .write.mode("overwrite").parquet(f"{out}/repeated_ids")
+        .write.mode("errorifexists").parquet(f"{out}/repeated_ids")
     return vertices
 
 

@@ -169,10 +169,10 @@ def load_dumps(article_lines: DataFrame, link_lines: DataFrame, out: str) -> Dum
         classified = classify(lines).persist()
         try:
             good_path = paths.articles if table == "article_lines" else paths.links
-            classified.where(F.col("reason").isNull()).select(*cols).write.mode("overwrite").parquet(good_path)
+            classified.where(F.col("reason").isNull()).select(*cols).write.mode("errorifexists").parquet(good_path)
             (classified.where(F.col("reason").isNotNull())
              .select(F.lit(table).alias("table"), "line", "reason")
-             .write.mode("append" if table == "link_lines" else "overwrite").parquet(paths.quarantine))
+             .write.mode("append" if table == "link_lines" else "errorifexists").parquet(paths.quarantine))
             counts[table] = (good_path, classified.count())
         finally:
             classified.unpersist()

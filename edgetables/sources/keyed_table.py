@@ -11,6 +11,7 @@ say) leaves the same table.
 from __future__ import annotations
 
 import json
+import uuid
 from typing import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,10 +49,10 @@ class KeyedTable:
     def create(self, rows: DataFrame) -> None:
         """Write the initial table (replacing any table at the path); it may be empty."""
         bucketed = rows.withColumn("bucket", self._bucket())
-        bucketed.write.mode("overwrite").partitionBy("bucket").parquet(self.path)
+        bucketed.write.mode("errorifexists").partitionBy("bucket").parquet(self.path)
         self.schema = bucketed.schema
         self.spark.createDataFrame([(self.buckets, json.dumps(self.schema.jsonValue()))],
-                                   "buckets int, schema string").write.mode("overwrite").parquet(
+                                   "buckets int, schema string").write.mode("errorifexists").parquet(
             f"{self.path}.meta")
 
     def read(self) -> DataFrame:
@@ -77,7 +78,10 @@ class KeyedTable:
             incoming.withColumn("_old", F.lit(False)), allowMissingColumns=True)
         merged = resolve(both)
         cols = [c for c in current.columns if c != "bucket"]
+        staging = f"{staging}/attempt=a{uuid.uuid4().hex[:12]}"
         (merged.select(*cols).withColumn("bucket", self._bucket())
-         .write.mode("overwrite").partitionBy("bucket").parquet(staging))
+         .write.mode("errorifexists").partitionBy("bucket").parquet(staging))
+        # Replacing the touched buckets is the merge itself: only this table's
+        # own bucket folders are swapped, never a path outside it.
         (self.spark.read.schema(self.schema).parquet(staging).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path))

@@ -12,6 +12,7 @@ there and stops, which suits scheduled runs; drop it for a continuous job.
 
 from __future__ import annotations
 
+import uuid
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,6 +114,19 @@ def run_keyed_aggregate(stream: DataFrame, keys: list[str], out: str, work: str,
     return table.read().drop("bucket")
 
 
+def committed_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Rows written per batch under ``path``, reading one attempt of each batch.
+
+    Every attempt of a batch holds the same rows, so the first (least)
+    attempt id is taken, per table when the folder holds several.  The table of attempts has a row per batch and
+    attempt only, a small broadcast.
+    """
+    rows = spark.read.parquet(path)
+    keys = [c for c in ("table", "batch") if c in rows.columns]
+    chosen = rows.select(*keys, "attempt").distinct().groupBy(*keys).agg(F.min("attempt").alias("attempt"))
+    return rows.join(F.broadcast(chosen), [*keys, "attempt"]).drop("batch", "attempt")
+
+
 def running_in_degree(lines: DataFrame) -> DataFrame:
     """Streaming ``dst, in_degree`` over the good lines of a link dump stream."""
     return (dumps.parse_links(lines).groupBy("dst")
@@ -123,18 +137,22 @@ def load_dump_stream(articles: DataFrame, links: DataFrame, out: str, work: str)
     """Load both dump streams into typed tables plus a quarantine of bad lines.
 
     Each micro-batch is classified once; typed rows and quarantined lines go
-    to ``<table>/batch=<id>`` folders that are overwritten whole, so a
-    replayed batch replaces its own earlier output instead of adding to it.
+    to ``<table>/batch=<id>/attempt=<a>`` folders.  A batch replayed after a
+    restart writes a second attempt next to the first (nothing is removed),
+    and :func:`committed_batches` reads exactly one attempt per batch, so the
+    tables never count a batch twice.
     """
     def writer(name: str, classify, cols: list[str]):
         def handle(batch: DataFrame, batch_id: int) -> None:
+            attempt = "a" + uuid.uuid4().hex[:12]
             classified = classify(batch).persist()
             try:
                 (classified.where(F.col("reason").isNull()).select(*cols)
-                 .write.mode("overwrite").parquet(f"{out}/{name}/batch={batch_id}"))
+                 .write.mode("errorifexists").parquet(f"{out}/{name}/batch={batch_id}/attempt={attempt}"))
                 (classified.where(F.col("reason").isNotNull())
                  .select(F.lit(f"{name}_lines").alias("table"), "line", "reason")
-                 .write.mode("overwrite").parquet(f"{out}/quarantine/table={name}_lines/batch={batch_id}"))
+                 .write.mode("errorifexists")
+                 .parquet(f"{out}/quarantine/table={name}_lines/batch={batch_id}/attempt={attempt}"))
             finally:
                 classified.unpersist()
         return handle

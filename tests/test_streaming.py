@@ -70,3 +70,29 @@ def test_stream_in_degree_counts_good_lines(spark, scratch):
     got = streams.run_keyed_aggregate(streams.running_in_degree(stream), ["dst"], f"{scratch}/deg",
                                       f"{scratch}/work")
     assert {(r["dst"], r["in_degree"]) for r in got.collect()} == {(2, 3), (1, 1)}
+
+
+def test_dump_stream_restart_counts_every_line_once(spark, scratch):
+    landing_a, landing_l = f"{scratch}/articles", f"{scratch}/links"
+    # Made-up dump lines, one unreadable line per dump.
+    spark.createDataFrame([("1\tOne",), ("bad",)], "line string").coalesce(1).write.parquet(f"{landing_a}/p0")
+    spark.createDataFrame([("1\t2",), ("",)], "line string").coalesce(1).write.parquet(f"{landing_l}/p0")
+    out, work = f"{scratch}/tables", f"{scratch}/work"
+
+    def run():
+        a = (spark.readStream.schema(streams.LINE_SCHEMA).option("recursiveFileLookup", "true")
+             .option("maxFilesPerTrigger", 1).parquet(landing_a))
+        lk = (spark.readStream.schema(streams.LINE_SCHEMA).option("recursiveFileLookup", "true")
+              .option("maxFilesPerTrigger", 1).parquet(landing_l))
+        streams.load_dump_stream(a, lk, out, work)
+
+    run()
+    spark.createDataFrame([("2\tTwo",)], "line string").coalesce(1).write.parquet(f"{landing_a}/p1")
+    spark.createDataFrame([("2\t1",), ("2\t1",)], "line string").coalesce(1).write.parquet(f"{landing_l}/p1")
+    run()
+    links = sorted(tuple(r) for r in streams.committed_batches(spark, f"{out}/links").collect())
+    assert links == [(1, 2), (2, 1), (2, 1)]
+    articles = sorted(tuple(r) for r in streams.committed_batches(spark, f"{out}/articles").collect())
+    assert articles == [(1, "One"), (2, "Two")]
+    bad = streams.committed_batches(spark, f"{out}/quarantine").select("reason").collect()
+    assert sorted(r["reason"] for r in bad) == ["bad_id", "blank"]
