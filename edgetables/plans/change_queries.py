@@ -101,7 +101,7 @@ def pagerank_after_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# --- reference SQL (DuckDB), over the tables registered as views by name --------
+# --- the same results stated in SQL (DuckDB), over the tables registered as views by name ---
 
 def _links_sql() -> str:
     from edgetables.plans.link_queries import PARSED_LINKS_SQL

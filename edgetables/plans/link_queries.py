@@ -368,7 +368,7 @@ def link_rank_sweep_restart(spark: SparkSession, folder: str, out: str | None =
     return link_rank_sweep(a, lk, out)
 
 
-# --- reference SQL (DuckDB), over the tables registered as views by name --------
+# --- the same results stated in SQL (DuckDB), over the tables registered as views by name ---
 
 # Article lines split at tabs with the parsed id, the title and the reason a line is unreadable.
 CLASSIFIED_ARTICLE_LINES_SQL = """

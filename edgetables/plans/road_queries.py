@@ -228,7 +228,7 @@ def shortest_route_restart(spark: SparkSession, folder: str, out: str | None = N
     return routes.select("id", "cost", "path")
 
 
-# --- reference SQL (DuckDB), over the tables registered as views by name --------
+# --- the same results stated in SQL (DuckDB), over the tables registered as views by name ---
 
 ROAD_GRAPH_PROFILE_SQL = """
 SELECT

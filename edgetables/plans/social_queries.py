@@ -144,7 +144,7 @@ def social_pagerank_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return conv.stop_flags(grid).select("damping", "iteration", "mass", "pct_change", "stop")
 
 
-# --- reference SQL (DuckDB), over the tables registered as views by name --------
+# --- the same results stated in SQL (DuckDB), over the tables registered as views by name ---
 
 DISTINCT_PERSONS_SQL = "SELECT DISTINCT id, name, age FROM persons"
 

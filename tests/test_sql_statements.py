@@ -1,4 +1,4 @@
-"""Each query with a fixed answer, compared with its reference SQL run by DuckDB."""
+"""Each query with a fixed answer, compared with the same result stated in SQL and run by DuckDB."""
 
 import datetime
 
