@@ -50,15 +50,26 @@ class LinkTable:
     pairs keep their row so that a late, older change cannot revive them.
     """
 
-    def __init__(self, spark, path: str, buckets: int = 64):
-        self.table = KeyedTable(spark, path, ["src", "dst"], buckets)
+    def __init__(self, spark, path: str, buckets: int | None = None):
         self.spark = spark
+        self.path = path
+        self.table = KeyedTable(spark, path, ["src", "dst"], buckets or 16)
+        self._sized = buckets is not None
 
-    def create(self, snapshot: DataFrame) -> None:
-        """Start from the distinct pairs of a link snapshot, all present."""
+    def create(self, snapshot: DataFrame, rows_per_bucket: int = 1_000_000) -> None:
+        """Start from the distinct pairs of a link snapshot, all present.
+
+        Unless a bucket count was given, it follows the snapshot's size (about
+        ``rows_per_bucket`` pairs per bucket, at least 16), so a merge rewrites
+        buckets of bounded size however large the link set grows.
+        """
         decided_t = "struct<changed_at:timestamp,change_id:bigint,action:string>"
         rows = snapshot.select("src", "dst").distinct().select(
             "src", "dst", F.lit(True).alias("present"), F.lit(None).cast(decided_t).alias("decided"))
+        if not self._sized:
+            pairs = rows.count()
+            self.table = KeyedTable(self.spark, self.path, ["src", "dst"],
+                                    max(16, -(-pairs // rows_per_bucket)))
         self.table.create(rows)
 
     def apply(self, changes: DataFrame, staging: str) -> None:

@@ -70,10 +70,13 @@ class KeyedTable:
         """
         current = self.read()
         incoming = batch.withColumn("bucket", self._bucket())
-        touched = incoming.select("bucket").distinct()
-        # Touched buckets number at most the bucket count: a small, bounded broadcast,
-        # which also lets the scan skip every untouched partition.
-        old = current.join(F.broadcast(touched), "bucket", "left_semi")
+        # The touched bucket ids number at most the bucket count, so bringing
+        # them to the driver is bounded; as a literal filter on the partition
+        # column they let the scan skip every untouched bucket folder.
+        touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        old = current.where(F.col("bucket").isin(touched))
         both = old.withColumn("_old", F.lit(True)).unionByName(
             incoming.withColumn("_old", F.lit(False)), allowMissingColumns=True)
         merged = resolve(both)
