@@ -125,11 +125,13 @@ def paths_from_parents(parents: DataFrame, max_rounds: int | None = None) -> Dat
     spark = parents.sparkSession
     store = RoundStore(spark, new_work_folder(spark, "parent-paths"))
     id_type = parents.schema["id"].dataType
-    state = store.save_state(0, parents.select("id", F.col("parent").alias("anc"), F.array("id").alias("seg")))
-    n = state.count()
-    limit = max_rounds or (math.ceil(math.log2(max(n, 2))) + 2)
+    # Rows still pointing at an ancestor are counted while each round is written.
+    pending = {"n": F.count_if(F.col("anc").isNotNull()), "rows": F.count(F.lit(1))}
+    state, seen = store.save_state(
+        0, parents.select("id", F.col("parent").alias("anc"), F.array("id").alias("seg")), observe=pending)
+    limit = max_rounds or (math.ceil(math.log2(max(seen["rows"], 2))) + 2)
     k = 0
-    while state.where(F.col("anc").isNotNull()).limit(1).count() > 0:
+    while seen["n"] > 0:
         k += 1
         if k > limit:
             raise RoundLimitReached("parent pointers do not form a forest (a cycle was found)")
@@ -140,7 +142,7 @@ def paths_from_parents(parents: DataFrame, max_rounds: int | None = None) -> Dat
             "id",
             F.when(F.col("_aid").isNull(), F.lit(None).cast(id_type)).otherwise(F.col("_aanc")).alias("anc"),
             F.concat(F.coalesce(F.col("_aseg"), F.array(F.col("anc"))), F.col("seg")).alias("seg"))
-        state = store.save_state(k, done.unionByName(moved))
+        state, seen = store.save_state(k, done.unionByName(moved), observe=pending)
     return state.select("id", (F.size("seg") - 1).alias("depth"), F.col("seg").alias("path"))
 
 
