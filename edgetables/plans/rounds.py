@@ -26,12 +26,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables, from the session settings.
 
     ``spark.checkpoint.dir`` is read first, then the context's checkpoint
-    folder.  Neither is set by this library: on a cluster it must be a folder
-    every executor can reach (HDFS, S3, ...), which only the deployment knows.
+    folder, then a folder inside the session's table warehouse
+    (``spark.sql.warehouse.dir``), which a cluster keeps on shared storage for
+    its tables.  None of them is set by this library: on a cluster the folder
+    must be one every executor can reach (HDFS, S3, ...), which only the
+    deployment knows.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        root = f"{warehouse.rstrip('/')}/_edgetables_work" if warehouse else None
     if not root:
         raise RuntimeError(
             "no shared folder for intermediate tables: set spark.checkpoint.dir "
