@@ -1,0 +1,45 @@
+"""Connected components of a large link table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from edgetables.llm.shared import stored
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Label every node of ``links`` (a, b: bigint, never null) with its component's least node.
+
+    Returns ``node``, ``component``.  Alternates two regrouping steps until
+    nothing changes: every node links its larger neighbours to its least
+    neighbour, then its smaller ones.  A component ends as a star around its
+    least node after about log(size) rounds, and no step makes more links than
+    it read.  Each round is written to the shared work area.
+    """
+    pairs = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b")
+    edges, before = _written(pairs.distinct())
+    while True:
+        both = edges.union(edges.select("b", "a"))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+        # Larger neighbours of each node point to the node's least neighbour.
+        large = (both.where("b > a").join(least, "a")
+                 .select(F.col("b").alias("a"), F.col("least").alias("b")).where("a != b").distinct())
+        # Smaller neighbours, and the node itself, point to the least of them.
+        smallest = large.groupBy("a").agg(F.min("b").alias("least"))
+        small = (large.join(smallest, "a")
+                 .select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"),
+                         F.col("least").alias("b")).where("a != b").distinct())
+        edges, now = _written(small)
+        if now == before:
+            break
+        before = now
+    nodes = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return nodes.union(edges.select("b", "b").distinct())
+
+
+def _written(edges: DataFrame) -> tuple[DataFrame, dict]:
+    """Store the links of a round; the count and hash sum tell whether they changed."""
+    seen = Observation()
+    observed = edges.observe(seen, F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("sum"))
+    return stored(observed, "components"), seen.get
