@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgetables.plans.rounds import stored
+
 
 @dataclass(frozen=True)
 class PropertyGraph:
@@ -115,7 +117,8 @@ def transition_weights(edges: DataFrame) -> DataFrame:
     of one source's rows sum to 1.
     """
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
-    return (edges.join(outdeg, "src")
+    # Stored, so that a source with very many edges can be split in the join.
+    return (edges.join(stored(outdeg, "out-degrees"), "src")
             .select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("weight")))
 
 

@@ -25,11 +25,6 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from edgetables.plans.rounds import RoundStore, new_work_folder, shuffle_width
 
-# Rounds before a propagation gives up; a graph whose values still change
-# after this many rounds has a longer path than any the jobs expect, or a
-# negative cycle.
-DEFAULT_MAX_ROUNDS = 500
-
 # Edges per partition of the cached edge layout.
 ROWS_PER_PARTITION = 100_000
 
@@ -61,6 +56,7 @@ class EdgeIndex:
         base = edges.persist()
         degree = base.groupBy("src").agg(F.count(F.lit(1)).alias("_deg")).persist()
         total = degree.agg(F.sum("_deg")).first()[0] or 0
+        self.n_edges = total
         # As many partitions as the edges fill, up to the configured shuffle
         # width: a small graph is not spread over hundreds of near-empty tasks
         # every round, a large one uses the whole cluster.
@@ -113,7 +109,7 @@ def relax(seeds: DataFrame,
           better: str,
           value_type,
           store: RoundStore | None = None,
-          max_rounds: int = DEFAULT_MAX_ROUNDS,
+          max_rounds: int | None = None,
           round_budget: int | None = None) -> DataFrame | None:
     """Improve vertex values along edges until no value improves.
 
@@ -127,10 +123,14 @@ def relax(seeds: DataFrame,
 
     Returns the final ``id, best`` for every vertex that ever held a value.
     With a ``store``, each round is saved and a rerun resumes after the last
-    saved round.  ``round_budget`` caps the rounds run in this call; when it
+    saved round.  A value that settles crosses each edge at most once, so by
+    default the loop fails only after more rounds than there are edges, which
+    takes a cycle that improves values for ever; ``max_rounds`` sets a lower
+    limit.  ``round_budget`` caps the rounds run in this call; when it
     runs out first, None is returned and a later call continues.
     """
     spark = seeds.sparkSession
+    max_rounds = index.n_edges + 1 if max_rounds is None else max_rounds
     resumable = store is not None
     if store is None:
         store = RoundStore(spark, new_work_folder(spark, "relax"))

@@ -27,6 +27,7 @@ the same way as the sums and is therefore not shuffled.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from typing import Sequence
 
@@ -35,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 from edgetables.operators.iterate import EdgeIndex, RoundLimitReached
-from edgetables.plans.rounds import RoundStore, new_work_folder, shuffle_width
+from edgetables.plans.rounds import RoundStore, new_work_folder, shuffle_width, stored
 
 # The damping factors and iteration counts of the standard sweep.
 SWEEP_DAMPINGS = (0.70, 0.75, 0.85, 0.90)
@@ -70,7 +71,8 @@ def weighted_edges(edges: DataFrame, pairs: DataFrame | None = None) -> DataFram
     if pairs is None:
         pairs = edge_pairs(edges)
     outdeg = pairs.groupBy("src").agg(F.sum("_mult").alias("_out"))
-    return pairs.join(outdeg, "src").select("src", "dst", (F.col("_mult") / F.col("_out")).alias("w"))
+    # Stored, so that a source with very many targets can be split in the join.
+    return pairs.join(stored(outdeg, "out-degrees"), "src").select("src", "dst", (F.col("_mult") / F.col("_out")).alias("w"))
 
 
 @dataclass
@@ -192,13 +194,15 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, itera
 
 
 def pagerank_converged(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
-                       tolerance: float = 1e-4, max_rounds: int = 500) -> DataFrame:
+                       tolerance: float = 1e-4, max_rounds: int | None = None) -> DataFrame:
     """``id, pagerank`` at the fixed point of the iteration, within ``tolerance`` (relative).
 
     The loop stops once the largest relative change of any vertex in one
     round is below ``tolerance * (1 - damping) / 2``.  Errors shrink by about
     a factor ``damping`` per round, so the remaining distance to the limit is
     then well inside the tolerance for the raw ranks and for their total.
+    For the same reason the rounds needed follow from the vertex count, which
+    gives the default limit.
     """
     spark = vertices.sparkSession
     store = RoundStore(spark, new_work_folder(spark, "pagerank-fixed-point"))
@@ -211,6 +215,9 @@ def pagerank_converged(vertices: DataFrame, edges: DataFrame, damping: float = 0
     pairs.unpersist()
     state = comp.select("id", "declared", F.lit(1.0).alias("r"))
     limit = tolerance * (1.0 - damping) / 2.0
+    if max_rounds is None:
+        # The largest change starts below n and ends below limit times the least rank, 1 - damping.
+        max_rounds = 2 + math.ceil(math.log(limit * (1.0 - damping) / max(n, 1)) / math.log(damping)) if damping > 0 else 2
     try:
         with shuffle_width(spark, index.partitions):
             state = _fixed_point_rounds(store, state, index, damping, limit, max_rounds, tolerance)

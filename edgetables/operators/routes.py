@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from edgetables.operators.graph import PropertyGraph
-from edgetables.operators.iterate import DEFAULT_MAX_ROUNDS, EdgeIndex, RoundLimitReached, relax
+from edgetables.operators.iterate import EdgeIndex, RoundLimitReached, relax
 from edgetables.plans.rounds import RoundStore, new_work_folder
 
 
@@ -41,7 +41,7 @@ def lightest_edges(edges: DataFrame, weight: str = "weight") -> DataFrame:
 
 
 def shortest_costs(g: PropertyGraph, source, weight: str = "weight", all_vertices: bool = False,
-                   max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+                   max_rounds: int | None = None) -> DataFrame:
     """``id, cost``: least total weight from ``source`` to every vertex (NULL if unreachable).
 
     Only costs travel, never paths.  With ``all_vertices`` the rows are every
@@ -65,7 +65,7 @@ def shortest_costs(g: PropertyGraph, source, weight: str = "weight", all_vertice
 
 
 def shortest_routes(g: PropertyGraph, source, weight: str = "weight", all_vertices: bool = False,
-                    store: RoundStore | None = None, max_rounds: int = DEFAULT_MAX_ROUNDS,
+                    store: RoundStore | None = None, max_rounds: int | None = None,
                     round_budget: int | None = None, with_paths: bool = True) -> DataFrame | None:
     """``id, cost, hops, parent, path`` of the chosen route from ``source`` to every vertex.
 

@@ -2,8 +2,8 @@
 
 The link set of the dump is the snapshot; the change log adds and removes
 links after it.  Streaming jobs read the data folder's files as a stream
-(``pathGlobFilter`` picks the table's file), so the same code serves a
-landing folder that receives new files over time.
+as one table, be it a single file or a folder of parts, so the same code
+serves a landing folder that receives new files over time.
 """
 
 from __future__ import annotations
@@ -23,11 +23,11 @@ def _changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _change_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return streams.file_stream(spark, folder, streams.CHANGE_SCHEMA, pattern="link_changes.parquet")
+    return streams.table_stream(spark, folder, "link_changes", streams.CHANGE_SCHEMA)
 
 
 def _line_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return streams.file_stream(spark, folder, streams.LINE_SCHEMA, pattern=f"{name}.parquet")
+    return streams.table_stream(spark, folder, name, streams.LINE_SCHEMA)
 
 
 def merge_link_changes(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

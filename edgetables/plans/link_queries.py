@@ -139,50 +139,24 @@ def approx_in_degree_quantiles(spark: SparkSession, folder: str, accuracy: int =
         F.col("value").cast("bigint").alias("value"), "n_articles")
 
 
-def approx_distinct_linkers(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct linking sources per target: exact for most targets, sketched for hubs."""
-    return distinct_sources(tables.links(spark, folder), rsd)
+def approx_distinct_linkers(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct linking sources per target."""
+    return distinct_sources(tables.links(spark, folder))
 
 
-def distinct_sources(edges: DataFrame, rsd: float = 0.01, min_hot: int = 10_000) -> DataFrame:
+def distinct_sources(edges: DataFrame) -> DataFrame:
     """``dst, n_linkers``: distinct ``src`` per ``dst`` (a self-link counts its source).
 
-    Most targets have few linkers: for them a HyperLogLog sketch costs more
-    than the pairs it summarises and is not precise, so they are counted
-    exactly by de-duplicating ``(dst, src)`` pairs (partial aggregation before
-    the shuffle) and counting per target.  Targets with more links than a
-    quarter of an average partition are hubs: their linkers are estimated
-    with HyperLogLog++ (relative standard error ``rsd``), so no hub's
-    linker set is ever gathered in one place.  The hub table holds at most
-    four targets per partition, which bounds its broadcast.
+    Removing repeated pairs spreads the links of a hub over all tasks, and the
+    count per target is summed per task before the shuffle, so a hub costs no
+    more than any other target and every count is exact.
     """
-    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    degree = edges.groupBy("dst").agg(F.count(F.lit(1)).alias("_deg")).persist()
-    try:
-        total = degree.agg(F.sum("_deg")).first()[0] or 0
-        threshold = max(total // (4 * parts), min_hot)
-        hubs = degree.where(F.col("_deg") > threshold).select("dst", F.lit(True).alias("_hub"))
-        n_hubs = hubs.count()
-    finally:
-        degree.unpersist()
-    tagged = edges.select("dst", "src")
-    if n_hubs:
-        tagged = tagged.join(F.broadcast(hubs), "dst", "left")
-        exact_side = tagged.where(F.col("_hub").isNull()).select("dst", "src")
-    else:
-        exact_side = tagged
-    exact = (exact_side.distinct().groupBy("dst")
-             .agg(F.count(F.lit(1)).cast("double").alias("n_linkers")))
-    if not n_hubs:
-        return exact
-    sketched = (tagged.where(F.col("_hub")).groupBy("dst")
-                .agg(F.approx_count_distinct("src", rsd).cast("double").alias("n_linkers")))
-    return exact.unionByName(sketched)
+    return edges.select("dst", "src").distinct().groupBy("dst").agg(F.count(F.lit(1)).cast("double").alias("n_linkers"))
 
 
 # --- hops ------------------------------------------------------------------
 
-def hops_to(g: PropertyGraph, target, max_rounds: int = 1000) -> DataFrame:
+def hops_to(g: PropertyGraph, target, max_rounds: int | None = None) -> DataFrame:
     """``id, hops``: fewest edges from each declared vertex to ``target`` (NULL if none).
 
     A breadth-first search from the target over reversed edges, so each

@@ -13,6 +13,7 @@ Only small numbers (row counts, stop flags) ever reach the Python driver.
 
 from __future__ import annotations
 
+import re
 import uuid
 from contextlib import contextmanager
 
@@ -28,7 +29,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     ``spark.checkpoint.dir`` is read first, then the context's checkpoint
     folder, then a folder inside the session's table warehouse
     (``spark.sql.warehouse.dir``), which a cluster keeps on shared storage for
-    its tables.  None of them is set by this library: on a cluster the folder
+    its tables; on a cluster a warehouse in a machine's own file system is
+    refused.  None of them is set by this library: on a cluster the folder
     must be one every executor can reach (HDFS, S3, ...), which only the
     deployment knows.
     """
@@ -37,7 +39,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        root = f"{warehouse.rstrip('/')}/_edgetables_work" if warehouse else None
+        shared = spark.sparkContext.master.startswith("local") or re.match(r"(?!file:)\w+:", warehouse or "")
+        root = f"{warehouse.rstrip('/')}/_edgetables_work" if warehouse and shared else None
     if not root:
         raise RuntimeError(
             "no shared folder for intermediate tables: set spark.checkpoint.dir "
@@ -68,6 +71,13 @@ def new_work_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/edgetables/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the checkpoint root and read it back."""
+    path = new_work_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_or_none(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
     """Read a Parquet folder, or return None when nothing was written there yet."""
     try:
@@ -76,8 +86,10 @@ def read_or_none(spark: SparkSession, path: str, schema: StructType | None = Non
         if schema is None:
             df.schema  # forces schema inference, which fails on a missing folder
         return df
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 class RoundStore:

@@ -16,7 +16,7 @@ from edgetables.operators.graph import PropertyGraph, triplets
 from edgetables.operators.pagerank import SWEEP_DAMPINGS, SWEEP_ITERATIONS, pagerank_rounds, top_ranked
 from edgetables.operators.propagate import spread
 from edgetables.plans import tables
-from edgetables.plans.rounds import new_work_folder
+from edgetables.plans.rounds import new_work_folder, stored
 
 
 def _persons(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +59,8 @@ def relation_triplets(spark: SparkSession, folder: str) -> DataFrame:
 def social_graph_check(spark: SparkSession, folder: str) -> DataFrame:
     """Relations with a missing or unknown endpoint, and person ids held by several distinct rows."""
     persons = _persons(spark, folder)
-    known = persons.select("id").distinct()
+    # Stored, so that a person in very many relations can be split in the joins.
+    known = stored(persons.select("id").distinct(), "person-ids")
     rel = _relations(spark, folder)
     ks = known.select(F.col("id").alias("_sid"), F.lit(True).alias("_sk"))
     kd = known.select(F.col("id").alias("_did"), F.lit(True).alias("_dk"))

@@ -128,18 +128,24 @@ def link_errors(lines: DataFrame) -> DataFrame:
     return classify_link_lines(lines).where(F.col("reason").isNotNull()).select("line", "reason")
 
 
-def parse_articles_strict(lines: DataFrame) -> DataFrame:
-    """Typed articles that fail the whole read on the first unreadable line.
+def _fail_on_bad_lines(classified: DataFrame, kind: str) -> DataFrame:
+    """Keep all lines, or fail the read with the first unreadable one.
 
-    The check is part of the plan (``raise_error`` in the projection), so the
-    failure happens in the task that meets the bad line, and the error names
-    the line and its reason.  No rows are returned from a failed read.
+    The check is a filter, so it runs whichever columns are read later, and a
+    plain count fails too.
     """
-    article_id, title, reason = _article_columns(F.col("line"))
-    checked = F.when(reason.isNotNull(),
-                     F.raise_error(F.concat(F.lit("unreadable article line ("), reason,
-                                            F.lit("): "), F.to_json(F.array(F.col("line"))))))
-    return lines.select(F.coalesce(checked.cast("bigint"), article_id).alias("id"), title.alias("title"))
+    error = F.raise_error(F.concat(F.lit(f"unreadable {kind} line ("), "reason", F.lit("): "), F.to_json(F.array("line"))))
+    return classified.where(F.when(F.col("reason").isNull(), True).otherwise(error.cast("boolean")))
+
+
+def parse_articles_strict(lines: DataFrame) -> DataFrame:
+    """Typed articles ``id, title``; the whole read fails on an unreadable line, which the error names."""
+    return _fail_on_bad_lines(classify_article_lines(lines), "article").select("id", "title")
+
+
+def parse_links_strict(lines: DataFrame) -> DataFrame:
+    """Typed links ``src, dst``; the whole read fails on an unreadable line, which the error names."""
+    return _fail_on_bad_lines(classify_link_lines(lines), "link").select("src", "dst")
 
 
 @dataclass(frozen=True)

@@ -42,6 +42,15 @@ def file_stream(spark: SparkSession, folder: str, schema: StructType, pattern: s
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
+    """A stream of the table ``<folder>/<name>.parquet``, a single file or a folder of parts.
+
+    The path is a pattern that matches this name only: a stream takes a single
+    file by pattern, not by its plain path.
+    """
+    return file_stream(spark, f"{folder}/{name}.parque[t]", schema)
+
+
 def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                output_mode: str = "append", query_name: str | None = None) -> None:
     """Run ``handler(batch, batch_id)`` on every micro-batch until the input is drained."""

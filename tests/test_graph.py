@@ -13,20 +13,18 @@ def valued_graph(spark):
 
 
 def social(spark):
-    v = spark.createDataFrame([("a", "Alice", 34), ("b", "Bob", 36), ("c", "Charlie", 30), ("d", "David", 29),
-                               ("e", "Esther", 32), ("f", "Fanny", 36), ("g", "Gabby", 60)],
+    v = spark.createDataFrame([("mira.k", "Mira", 51), ("tobo", "Tobo", None), ("jun.7", "Jun", 19), ("lone", "Ansa", 44)],
                               "id string, name string, age int")
-    e = spark.createDataFrame([("a", "b", "friend"), ("b", "c", "follow"), ("c", "b", "follow"),
-                               ("f", "c", "follow"), ("e", "f", "follow"), ("e", "d", "friend"),
-                               ("d", "a", "friend"), ("a", "e", "friend")], "src string, dst string, relationship string")
+    e = spark.createDataFrame([("mira.k", "tobo", "follow"), ("tobo", "jun.7", "blocks"), ("jun.7", "jun.7", "friend")],
+                              "src string, dst string, relationship string")
     return PropertyGraph(v, e)
 
 
 def test_triplets_string_ids(spark):
     t = triplets(social(spark))
-    assert t.count() == 8
-    row = t.where((F.col("src") == "a") & (F.col("dst") == "b")).first()
-    assert (row["src_name"], row["dst_name"], row["relationship"]) == ("Alice", "Bob", "friend")
+    assert t.count() == 3
+    row = t.where(F.col("src") == "mira.k").first()
+    assert (row["src_name"], row["dst_name"], row["relationship"]) == ("Mira", "Tobo", "follow")
     nested = triplets(social(spark), prefix=False).first()
     assert set(nested.asDict()) == {"src", "edge", "dst"}
 
@@ -69,10 +67,10 @@ def test_edge_index_splits_hot_sources(spark):
         idx.release()
 
 
-def test_distinct_sources_exact_and_sketched(spark):
+def test_distinct_sources_count_hubs_exactly(spark):
     from edgetables.plans.link_queries import distinct_sources
     rows = [(s, 1) for s in range(300)] * 2 + [(s, 2) for s in range(7)] + [(2, 2)]
     edges = spark.createDataFrame(rows, "src bigint, dst bigint")
-    got = {r["dst"]: r["n_linkers"] for r in distinct_sources(edges, min_hot=100).collect()}
+    got = {r["dst"]: r["n_linkers"] for r in distinct_sources(edges).collect()}
     assert got[2] == 7.0
     assert abs(got[1] - 300) <= 0.05 * 300

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from edgetables.operators.graph import PropertyGraph
 from edgetables.operators.iterate import RoundLimitReached
-from edgetables.operators.propagate import spread, spread_ids
+from edgetables.operators.propagate import propagate, spread, spread_ids
 from edgetables.operators.routes import (cost_lines, label_paths, path_lines, paths_from_parents,
                                          shortest_costs, shortest_routes)
 
@@ -176,3 +176,10 @@ def test_with_labels_on_ids_and_arrays(spark):
     got = {r["k"]: (r["v_label"], r["p_label"])
            for r in with_labels(with_labels(df, labels, "v"), labels, "p", key="k").collect()}
     assert got == {10: ("A", ["A", "2", "3"]), 11: ("3", None)}
+
+
+def test_propagate_where_sees_the_value_of_the_sender(spark):
+    vertices = spark.createDataFrame([(1, 5), (2, 0), (3, 0), (4, 0)], "id bigint, value int")
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 4)], "src bigint, dst bigint")
+    spread = propagate(PropertyGraph(vertices, edges), F.col("value"), lambda: F.col("best") - 1, where=F.col("best") > 3)
+    assert {r["id"]: r["state"] for r in spread.collect()} == {1: 5, 2: 4, 3: 3, 4: 0}

@@ -58,6 +58,12 @@ def test_strict_reader(spark):
     bad = dumps.parse_articles_strict(lines(spark, ["1\ta", "x\tb"]))
     with pytest.raises(PySparkException, match="bad_id"):
         bad.collect()
+    links = dumps.parse_links_strict(lines(spark, ["1\t2", "3\t4"]))
+    assert sorted(tuple(r) for r in links.collect()) == [(1, 2), (3, 4)]
+    for table in (bad, dumps.parse_links_strict(lines(spark, ["1\t2", "3"]))):
+        for read in (table.count, table.select(table.columns[1]).collect):
+            with pytest.raises(PySparkException, match="unreadable"):
+                read()
 
 
 def test_load_dumps_writes_tables_and_quarantine(spark, scratch):

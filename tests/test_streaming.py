@@ -1,6 +1,9 @@
 import datetime as dt
+import pathlib
+import shutil
 
 from edgetables.operators.changes import LinkTable, current_links
+from edgetables.plans import change_queries
 from edgetables.streaming import streams
 
 SCHEMA = "change_id bigint, changed_at timestamp, src bigint, dst bigint, action string"
@@ -42,6 +45,19 @@ def test_stream_upsert_equals_the_batch_merge(spark, scratch):
     assert {tuple(r) for r in table.current().collect()} == want
 
 
+def test_table_stream_reads_single_files_and_folders_of_parts(spark, scratch):
+    rows = spark.createDataFrame(LOG, SCHEMA)
+    rows.repartition(3).write.parquet(f"{scratch}/parts/link_changes.parquet")
+    rows.coalesce(1).write.parquet(f"{scratch}/one")
+    part = next(pathlib.Path(f"{scratch}/one").glob("part-*.parquet"))
+    pathlib.Path(f"{scratch}/file").mkdir()
+    shutil.copy(part, f"{scratch}/file/link_changes.parquet")
+    shutil.copy(part, f"{scratch}/file/other_changes.parquet")
+    for folder in ("parts", "file"):
+        counts = change_queries.stream_link_change_counts(spark, f"{scratch}/{folder}").collect()
+        assert sum(r["adds"] + r["removes"] for r in counts) == 8
+
+
 def test_hourly_counts_survive_a_restart(spark, scratch):
     landing = f"{scratch}/landing"
     land(spark, f"{landing}/a", LOG[:5], per_file=2)
