@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
 from collections.abc import Callable
 from pathlib import Path
 
@@ -13,8 +14,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Encoded words that one worker process keeps, and the longest it keeps.
-KEPT_WORDS, KEPT_LENGTH = 300_000, 60
+#: Half of the encoded words that one worker process keeps, and the longest it keeps.
+KEPT_WORDS, KEPT_LENGTH = 600_000, 60
 
 
 @functools.lru_cache(maxsize=2)
@@ -32,27 +33,29 @@ def encoder(tokenizer_json: str) -> Callable[[str | None], bytes]:
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
-    known: dict[str, bytes] = {}
-    space_run, cut = re.compile(r"\s "), re.compile(r"(?<=\S)(?= )")
+    packed = lambda encoding: struct.pack(f"<{len(encoding)}I", *encoding.ids)
+    space_run, cut = re.compile(r"\s "), re.compile(r"(?<=\S) ")
+    recent: dict[str, bytes] = {}  # the ids of words with a space before them
+    older: dict[str, bytes] = {}
 
     def encode(text: str | None) -> bytes:
+        nonlocal recent, older
         if not text:
             return b""
-        if space_run.search(text):
-            words = cut.split(text)
-        else:
-            first, *rest = text.split(" ")
-            words = [first, *[" " + word for word in rest]]
-        new = [word for word in set(words) if word not in known]
-        found = {}
+        first, *words = cut.split(text) if space_run.search(text) else text.split(" ")
+        if len(recent) > KEPT_WORDS:
+            recent, older = {}, recent
+        missing = set(words).difference(recent)
+        new = [word for word in missing if word not in older]
+        recent.update((word, older[word]) for word in missing if word in older)
         if new:
-            if len(known) + len(new) > KEPT_WORDS:
-                known.clear()
-                new = list(set(words))
-            encoded = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            found = {word: np.array(e.ids, dtype="<u4").tobytes() for word, e in zip(new, encoded)}
-            known.update((word, ids) for word, ids in found.items() if len(word) <= KEPT_LENGTH)
-        return b"".join([known.get(word) or found.get(word, b"") for word in words])
+            encoded = tokenizer.encode_batch_fast([" " + word for word in new], add_special_tokens=False)
+            recent.update(zip(new, map(packed, encoded)))
+        ids = packed(tokenizer.encode(first, add_special_tokens=False)) + b"".join(map(recent.__getitem__, words))
+        for word in new:
+            if len(word) > KEPT_LENGTH:
+                del recent[word]
+        return ids
 
     return encode
 
