@@ -92,6 +92,13 @@ class RankRun:
         return self.state.select("id", "declared",
                                  (F.col(col) * F.lit(float(self.n_vertices)) / F.lit(total)).alias("pagerank"))
 
+    def scaled_side_by_side(self, names: Sequence[str]) -> DataFrame:
+        """``id, declared`` and one column of scaled ranks for every damping, under the given names."""
+        columns = [_rank_col(j) for j in range(len(self.dampings))]
+        totals = self.state.agg(*[F.sum(c).alias(c) for c in columns]).first()
+        return self.state.select("id", "declared", *[
+            (F.col(c) * F.lit(float(self.n_vertices)) / F.lit(totals[c])).alias(name) for c, name in zip(columns, names)])
+
     def all_rounds(self) -> DataFrame:
         """``round, damping, id, declared, r`` of every saved round (unscaled ranks)."""
         m = len(self.dampings)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgetables.operators.changes import LinkTable, late_changes, most_changed
+from edgetables.operators.changes import LinkTable, current_links, late_changes, most_changed
 from edgetables.operators.pagerank import pagerank_rounds
 from edgetables.plans import tables
 from edgetables.plans.rounds import new_work_folder
@@ -53,6 +53,30 @@ def stream_link_changes_upsert(spark: SparkSession, folder: str, out: str | None
     return table.current()
 
 
+def link_refresh_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Restart the link table from the newest link dump, and list what this corrects.
+
+    Changes up to the time of that dump are in it already and are skipped.
+    Writes the refreshed table (``out/links``) and the corrections
+    (``out/corrections``): pairs to ``add`` to, or ``remove`` from, a table
+    that merged all changes into the old dump.  Without a dump the old table
+    stays as it is.
+    """
+    out = out or new_work_folder(spark, "link-refresh")
+    changes, snapshots = _changes(spark, folder), tables.table(spark, folder, "link_snapshots")
+    old = current_links(tables.links(spark, folder), changes)
+    newest = snapshots.agg(F.max("taken_at").alias("at")).first()["at"]
+    refreshed = old if newest is None else current_links(
+        snapshots.where(F.col("taken_at") == F.lit(newest)), changes.where(F.col("changed_at") > F.lit(newest)))
+    refreshed.write.mode("errorifexists").parquet(f"{out}/links")
+    new = spark.read.parquet(f"{out}/links").select("src", "dst", F.lit(True).alias("_new"))
+    both = old.select("src", "dst", F.lit(True).alias("_old")).join(new, ["src", "dst"], "full")
+    (both.where("_old is null or _new is null")
+     .select("src", "dst", F.when(F.col("_old").isNull(), "add").otherwise("remove").alias("correction"))
+     .write.mode("errorifexists").parquet(f"{out}/corrections"))
+    return spark.read.parquet(f"{out}/corrections")
+
+
 def late_link_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Changes whose event time is over an hour before the latest one already delivered."""
     return late_changes(_changes(spark, folder))
@@ -146,3 +170,17 @@ FROM (SELECT DISTINCT change_id, changed_at, action FROM link_changes) GROUP BY
 
 
 IN_DEGREE_SQL = f"SELECT dst, count(*) AS in_degree FROM ({_links_sql()}) GROUP BY dst"
+
+# Pairs in only one of two link sets: all changes over the old dump, and later changes over the newest dump.
+LINK_CORRECTIONS_SQL = f"""
+WITH old AS (SELECT src, dst FROM ({CURRENT_LINKS_SQL})),
+newest AS (SELECT max(taken_at) AS at FROM link_snapshots),
+later AS (SELECT src, dst, arg_max(action, (changed_at, change_id)) AS action FROM link_changes
+          WHERE changed_at > (SELECT at FROM newest) GROUP BY src, dst),
+fresh AS (SELECT src, dst FROM link_snapshots WHERE taken_at = (SELECT at FROM newest)
+          EXCEPT SELECT src, dst FROM later WHERE action = 'remove'
+          UNION SELECT src, dst FROM later WHERE action = 'add')
+SELECT src, dst, 'add' AS correction FROM (SELECT * FROM fresh EXCEPT SELECT * FROM old)
+UNION ALL
+SELECT src, dst, 'remove' FROM (SELECT * FROM old EXCEPT SELECT * FROM fresh)
+"""

@@ -55,6 +55,11 @@ def parse_article_lines_strict(spark: SparkSession, folder: str) -> DataFrame:
     return dumps.parse_articles_strict(tables.article_lines(spark, folder))
 
 
+def parse_link_lines_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed links; the read fails on the first unreadable line."""
+    return dumps.parse_links_strict(tables.link_lines(spark, folder))
+
+
 def link_dump_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Load both dumps to typed tables plus a quarantine; returns the typed links."""
     out = out or new_work_folder(spark, "dump-load")
@@ -193,6 +198,13 @@ def link_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return ranks.join(_one_title(tables.articles(spark, folder)), "id").select("id", "title", "pagerank")
 
 
+def link_rank_by_damping(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank (10 iterations) of every declared article, one column per damping of the sweep."""
+    g = tables.link_graph(spark, folder)
+    run = pagerank_rounds(g.vertices.select("id"), g.edges, SWEEP_DAMPINGS, 10)
+    return run.scaled_side_by_side([f"rank_{round(100 * d):03d}" for d in SWEEP_DAMPINGS]).where("declared").drop("declared")
+
+
 def top_ranked_pages(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k declared articles with the highest PageRank, ties by smaller id."""
     return top_ranked(_rank_table(spark, folder), k).select(

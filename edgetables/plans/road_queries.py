@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgetables.operators.components import strong_components
 from edgetables.operators.graph import PropertyGraph, aggregate_messages, complete_vertices, triplets
 from edgetables.operators.profiles import one_row
-from edgetables.operators.propagate import spread, spread_ids
+from edgetables.operators.propagate import propagate, spread, spread_ids
 from edgetables.operators.routes import (cost_lines, label_paths, path_lines, shortest_costs as costs_from,
                                          shortest_routes, vertex_label)
 from edgetables.plans import tables
-from edgetables.plans.rounds import RoundStore, new_work_folder
+from edgetables.plans.rounds import RoundStore, new_work_folder, stored
 
 # The usual route source.
 SOURCE = 1
@@ -177,6 +178,45 @@ def route_summary(spark: SparkSession, folder: str, source: int = SOURCE) -> Dat
     return row.withColumn("max_hops", F.col("max_hops").cast("int"))
 
 
+def route_tree_depths(spark: SparkSession, folder: str, source: int = SOURCE) -> DataFrame:
+    """How many junctions the chosen routes reach after each number of roads."""
+    routes = shortest_routes(tables.road_graph(spark, folder), source, with_paths=False)
+    return routes.where("hops is not null").groupBy("hops").agg(F.count("*").alias("junctions"))
+
+
+def route_traffic(spark: SparkSession, folder: str, source: int = SOURCE) -> DataFrame:
+    """How many junctions' chosen routes pass through each junction, its own included.
+
+    Counts are summed per task before the shuffle, so the source, which is on
+    every route, costs no more than any other junction.
+    """
+    routes = stored(_routes(spark, folder, source), "routes")
+    passed = routes.select(F.explode("path").alias("id")).groupBy("id").agg(F.count("*").alias("routes"))
+    return routes.select("id").join(passed, "id", "left").select("id", F.coalesce("routes", F.lit(0)).alias("routes"))
+
+
+def heaviest_roads(spark: SparkSession, folder: str, source: int = SOURCE) -> DataFrame:
+    """The heaviest single road that one must accept to reach each junction from the source.
+
+    A junction passes on the larger of its own value and the road's weight,
+    wherever that improves the next junction.
+    """
+    g = tables.road_graph(spark, folder)
+    offer = F.greatest("src_value", "weight")
+    better = F.col("src_value").isNotNull() & (F.col("dst_value").isNull() | (offer < F.col("dst_value")))
+    reached = propagate(g, initial=F.when(F.col("id") == source, F.lit(0)), send=F.when(better, offer), merge=F.min)
+    return g.vertices.select("id").distinct().join(reached, "id", "left").select("id", F.col("value").alias("heaviest_road"))
+
+
+def round_trip_areas(spark: SparkSession, folder: str) -> DataFrame:
+    """Each junction's area, within which one can drive anywhere and back: its least id and its size."""
+    g = tables.road_graph(spark, folder)
+    areas = stored(strong_components(g), "areas")
+    sizes = stored(areas.groupBy("component").agg(F.count("*").alias("size")), "areas")
+    return (areas.join(g.vertices.select("id").distinct(), "id").join(sizes, "component")
+            .select("id", F.col("component").alias("area"), "size"))
+
+
 def farthest_junctions(spark: SparkSession, folder: str, source: int = SOURCE, k: int = 10) -> DataFrame:
     """The k reachable junctions with the highest least cost, ties by smaller id."""
     from edgetables.operators.pagerank import top_ranked
@@ -328,3 +368,25 @@ WITH c AS ({LEAST_COSTS_SQL})
 SELECT CAST(row_number() OVER (ORDER BY cost DESC, id) AS INTEGER) AS rank_no, id, cost
 FROM c WHERE cost IS NOT NULL ORDER BY cost DESC, id LIMIT 10
 """
+
+# Least possible heaviest road on the way from junction 1.
+HEAVIEST_ROADS_SQL = """
+WITH RECURSIVE best(id, v) USING KEY (id) AS (
+  SELECT CAST(1 AS BIGINT), 0
+  UNION
+  (SELECT r.dst, min(greatest(b.v, r.weight))
+   FROM best b JOIN roads r ON r.src = b.id
+   LEFT JOIN recurring.best AS cur ON cur.id = r.dst
+   GROUP BY r.dst
+   HAVING min(cur.v) IS NULL OR min(greatest(b.v, r.weight)) < min(cur.v)))
+SELECT j.id, best.v AS heaviest_road FROM junctions j LEFT JOIN best ON best.id = j.id
+"""
+
+# Areas from the full table of which vertex reaches which; for small graphs only.
+ROUND_TRIP_AREAS_SQL = """
+WITH RECURSIVE ids AS (SELECT id FROM junctions UNION SELECT src FROM roads UNION SELECT dst FROM roads),
+reach(a, b) AS (SELECT id, id FROM ids UNION SELECT reach.a, r.dst FROM reach JOIN roads r ON r.src = reach.b)
+SELECT x.a AS id, min(x.b) AS area, count(*) AS size
+FROM reach x JOIN reach y ON y.a = x.b AND y.b = x.a
+WHERE x.a IN (SELECT id FROM junctions) GROUP BY x.a
+"""

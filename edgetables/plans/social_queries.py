@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from edgetables.functions.ids import normalize_relationship
 from edgetables.operators import convergence as conv
+from edgetables.operators.components import connected_components, triangle_counts
 from edgetables.operators.graph import PropertyGraph, triplets
 from edgetables.operators.pagerank import SWEEP_DAMPINGS, SWEEP_ITERATIONS, pagerank_rounds, top_ranked
 from edgetables.operators.propagate import spread
@@ -115,6 +116,23 @@ def max_age_upstream(spark: SparkSession, folder: str) -> DataFrame:
     return ids.join(ages, "id", "left").select("id", F.col("spread").alias("max_age"))
 
 
+def friend_circles(spark: SparkSession, folder: str) -> DataFrame:
+    """The circle of each person: everyone joined by friend relations, named by the least id."""
+    ids = _persons(spark, folder).select("id").distinct()
+    members = stored(connected_components(_follows(spark, folder, ("friend",)).toDF("a", "b")), "circles")
+    sizes = stored(members.groupBy("component").agg(F.count("*").alias("size")), "circles")
+    found = members.join(sizes, "component").withColumnRenamed("node", "id")
+    return ids.join(found, "id", "left").select("id", F.coalesce("component", "id").alias("circle"),
+                                                F.coalesce("size", F.lit(1)).alias("size"))
+
+
+def social_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    """How many neighbours each person has, and how many pairs of these are related to each other."""
+    ids = _persons(spark, folder).select("id").distinct()
+    return (ids.join(triangle_counts(_relations(spark, folder)), "id", "left")
+            .select("id", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("neighbours", "triangles")]))
+
+
 def _social_ranks(spark: SparkSession, folder: str, damping: float = 0.85, iterations: int = 10) -> DataFrame:
     persons = _persons(spark, folder).select("id").distinct()
     run = pagerank_rounds(persons, _edges(_relations(spark, folder)), [damping], iterations)
@@ -207,3 +225,31 @@ best(id, v) USING KEY (id) AS (
    HAVING max(b.v) > coalesce(max(cur.v), -2147483649)))
 SELECT a.id, best.v AS max_age FROM ages a LEFT JOIN best ON best.id = a.id
 """
+
+# Circles as the least id that friend relations lead to, in either direction.
+FRIEND_CIRCLES_SQL = """
+WITH RECURSIVE friends AS (
+  SELECT src, dst FROM relations
+  WHERE src IS NOT NULL AND dst IS NOT NULL
+    AND lower(trim(relationship, ' ' || chr(9) || chr(10) || chr(13))) = 'friend'),
+edges AS (SELECT src, dst FROM friends UNION SELECT dst, src FROM friends),
+ids AS (SELECT id FROM persons UNION SELECT src FROM edges),
+best(id, v) USING KEY (id) AS (
+  SELECT id, id FROM ids
+  UNION
+  (SELECT e.dst, min(b.v)
+   FROM best b JOIN edges e ON e.src = b.id
+   LEFT JOIN recurring.best AS cur ON cur.id = e.dst
+   GROUP BY e.dst
+   HAVING min(b.v) < min(cur.v))),
+sizes AS (SELECT v, count(*) AS size FROM best GROUP BY v)
+SELECT best.id, best.v AS circle, size FROM best JOIN sizes USING (v) WHERE best.id IN (SELECT id FROM persons)
+"""
+
+SOCIAL_TRIANGLES_SQL = """
+WITH n AS (SELECT src AS a, dst AS b FROM relations WHERE src <> dst UNION SELECT dst, src FROM relations WHERE src <> dst),
+triangles AS (SELECT x.a AS id, count(*) AS n FROM n x JOIN n y ON y.a = x.a AND x.b < y.b JOIN n z ON z.a = x.b AND z.b = y.b
+              GROUP BY x.a)
+SELECT p.id, (SELECT count(*) FROM n WHERE n.a = p.id) AS neighbours, coalesce(t.n, 0) AS triangles
+FROM (SELECT DISTINCT id FROM persons) p LEFT JOIN triangles t ON t.id = p.id
+"""

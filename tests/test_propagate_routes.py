@@ -164,9 +164,10 @@ def test_resume_gives_the_same_routes(spark, scratch):
 def test_generic_propagate_least_hops_over_light_edges(spark):
     from edgetables.operators.propagate import propagate
     g = graph(spark, [(1, 0), (2, 0), (3, 0), (4, 0)], [(1, 2, 1), (2, 3, 9), (1, 3, 1), (3, 4, 1)])
-    hops = propagate(g, F.when(F.col("id") == 1, F.lit(0)), lambda: F.col("best") + 1, "min",
-                     where=F.col("weight") < 5)
-    assert {r["id"]: r["state"] for r in hops.collect()} == {1: 0, 2: 1, 3: 1, 4: 2}
+    step = F.col("src_value") + 1
+    shorter = F.col("dst_value").isNull() | (step < F.col("dst_value"))
+    hops = propagate(g, F.when(F.col("id") == 1, F.lit(0)), F.when((F.col("weight") < 5) & shorter, step), F.min)
+    assert {r["id"]: r["value"] for r in hops.collect()} == {1: 0, 2: 1, 3: 1, 4: 2}
 
 
 def test_with_labels_on_ids_and_arrays(spark):
@@ -178,8 +179,18 @@ def test_with_labels_on_ids_and_arrays(spark):
     assert got == {10: ("A", ["A", "2", "3"]), 11: ("3", None)}
 
 
-def test_propagate_where_sees_the_value_of_the_sender(spark):
+def test_propagate_sees_both_values_and_lets_the_caller_update(spark):
     vertices = spark.createDataFrame([(1, 5), (2, 0), (3, 0), (4, 0)], "id bigint, value int")
     edges = spark.createDataFrame([(1, 2), (2, 3), (3, 4)], "src bigint, dst bigint")
-    spread = propagate(PropertyGraph(vertices, edges), F.col("value"), lambda: F.col("best") - 1, where=F.col("best") > 3)
-    assert {r["id"]: r["state"] for r in spread.collect()} == {1: 5, 2: 4, 3: 3, 4: 0}
+    g = PropertyGraph(vertices, edges)
+    less = F.col("src_value") - 1
+    rule = F.when((F.col("src_value") > 3) & (less > F.col("dst_value")), less)
+    assert {r["id"]: r["value"] for r in propagate(g, F.col("value"), rule, F.max).collect()} == {1: 5, 2: 4, 3: 3, 4: 0}
+    added = propagate(g, F.col("value"), rule, F.max, update=F.col("value") + F.col("message") + 10)
+    assert {r["id"]: r["value"] for r in added.collect()} == {1: 5, 2: 14, 3: 23, 4: 32}
+
+
+def test_propagate_fails_if_values_never_settle(spark):
+    g = graph(spark, [(1, 0), (2, 0)], [(1, 2, 1), (2, 1, 1)])
+    with pytest.raises(RoundLimitReached):
+        propagate(g, F.col("value"), F.col("src_value") + 1, F.max)

@@ -10,7 +10,7 @@ from edgetables.plans import link_queries as L
 from edgetables.plans import road_queries as R
 from edgetables.plans import social_queries as S
 
-TABLES = ["article_lines", "link_lines", "link_changes", "junctions", "roads", "persons", "relations"]
+TABLES = ["article_lines", "link_lines", "link_changes", "junctions", "roads", "persons", "relations", "link_snapshots"]
 
 SINGLE_PASS = [
     (L.parse_article_lines, L.PARSED_ARTICLES_SQL),
@@ -25,6 +25,7 @@ SINGLE_PASS = [
     (L.transition_weights, L.TRANSITION_WEIGHTS_SQL),
     (L.link_dump_load, L.LINK_DUMP_LOAD_SQL),
     (C.merge_link_changes, C.CURRENT_LINKS_SQL),
+    (C.link_refresh_job, C.LINK_CORRECTIONS_SQL),
     (C.late_link_changes, C.LATE_CHANGES_SQL),
     (C.most_changed_links, C.MOST_CHANGED_LINKS_SQL),
     (C.stream_link_change_counts, C.HOURLY_CHANGE_COUNTS_SQL),
@@ -40,6 +41,7 @@ SINGLE_PASS = [
     (S.relation_in_counts, S.RELATION_IN_COUNTS_SQL),
     (S.relationship_counts, S.RELATIONSHIP_COUNTS_SQL),
     (S.follower_counts, S.FOLLOWER_COUNTS_SQL),
+    (S.social_triangles, S.SOCIAL_TRIANGLES_SQL),
 ]
 
 ITERATIVE = [
@@ -50,6 +52,9 @@ ITERATIVE = [
     (R.shortest_costs, R.LEAST_COSTS_SQL),
     (R.unreachable_junctions, R.UNREACHABLE_JUNCTIONS_SQL),
     (R.route_cost_report, R.COST_REPORT_LINES_SQL),
+    (R.heaviest_roads, R.HEAVIEST_ROADS_SQL),
+    (R.round_trip_areas, R.ROUND_TRIP_AREAS_SQL),
+    (S.friend_circles, S.FRIEND_CIRCLES_SQL),
     (S.max_age_upstream, S.UPSTREAM_MAX_AGE_SQL),
 ]
 
