@@ -174,10 +174,10 @@ IN_DEGREE_SQL = f"SELECT dst, count(*) AS in_degree FROM ({_links_sql()}) GROUP
 # Pairs in only one of two link sets: all changes over the old dump, and later changes over the newest dump.
 LINK_CORRECTIONS_SQL = f"""
 WITH old AS (SELECT src, dst FROM ({CURRENT_LINKS_SQL})),
-newest AS (SELECT max(taken_at) AS at FROM link_snapshots),
+newest AS (SELECT max(taken_at) AS newest_at FROM link_snapshots),
 later AS (SELECT src, dst, arg_max(action, (changed_at, change_id)) AS action FROM link_changes
-          WHERE changed_at > (SELECT at FROM newest) GROUP BY src, dst),
-fresh AS (SELECT src, dst FROM link_snapshots WHERE taken_at = (SELECT at FROM newest)
+          WHERE changed_at > (SELECT newest_at FROM newest) GROUP BY src, dst),
+fresh AS (SELECT src, dst FROM link_snapshots WHERE taken_at = (SELECT newest_at FROM newest)
           EXCEPT SELECT src, dst FROM later WHERE action = 'remove'
           UNION SELECT src, dst FROM later WHERE action = 'add')
 SELECT src, dst, 'add' AS correction FROM (SELECT * FROM fresh EXCEPT SELECT * FROM old)
