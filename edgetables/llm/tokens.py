@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 #: Half of the encoded words that one worker process keeps, and the longest it keeps.
 KEPT_WORDS, KEPT_LENGTH = 600_000, 60
+#: A word of Latin letters, and a full stop or comma after it: pieces that the pre-tokenizer keeps whole.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,]?)")
 
 
 @functools.lru_cache(maxsize=2)
@@ -26,7 +28,8 @@ def encoder(tokenizer_json: str) -> Callable[[str | None], bytes]:
     pre-tokenizer never joins a space to the word before it.  A text may thus
     be cut before each space that follows a visible character, without
     changing its ids, and the ids of words already seen are reused.  Strings
-    of special tokens count as ordinary text.
+    of special tokens count as ordinary text.  New words of plain letters go
+    straight to the vocabulary's model, which spares them the pre-tokenizer.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     from tokenizers import Tokenizer
@@ -37,6 +40,23 @@ def encoder(tokenizer_json: str) -> Callable[[str | None], bytes]:
     space_run, cut = re.compile(r"\s "), re.compile(r"(?<=\S) ")
     recent: dict[str, bytes] = {}  # the ids of words with a space before them
     older: dict[str, bytes] = {}
+    model, marks = tokenizer.model, {mark: packed(tokenizer.encode(mark, add_special_tokens=False)) for mark in ("", ".", ",")}
+
+    class Spelling(dict):
+        """How the vocabulary spells the bytes of a character, by code point."""
+
+        def __missing__(self, code: int) -> str:
+            self[code] = tokenizer.pre_tokenizer.pre_tokenize_str(chr(code))[0][0]
+            return self[code]
+
+    spelling = Spelling()
+
+    def plain_ids(letters: str) -> bytes:
+        ids = recent.get(letters) or older.get(letters)
+        if ids is None:
+            tokens = model.tokenize((" " + letters).translate(spelling))
+            ids = recent[letters] = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+        return ids
 
     def encode(text: str | None) -> bytes:
         nonlocal recent, older
@@ -48,11 +68,18 @@ def encoder(tokenizer_json: str) -> Callable[[str | None], bytes]:
         missing = set(words).difference(recent)
         new = [word for word in missing if word not in older]
         recent.update((word, older[word]) for word in missing if word in older)
-        if new:
-            encoded = tokenizer.encode_batch_fast([" " + word for word in new], add_special_tokens=False)
-            recent.update(zip(new, map(packed, encoded)))
-        ids = packed(tokenizer.encode(first, add_special_tokens=False)) + b"".join(map(recent.__getitem__, words))
+        others = []
         for word in new:
+            plain = PLAIN_WORD.fullmatch(word) if len(word) <= KEPT_LENGTH else None
+            if plain:
+                recent[word] = plain_ids(plain[1]) + marks[plain[2]]
+            else:
+                others.append(word)
+        if others:
+            encoded = tokenizer.encode_batch_fast([" " + word for word in others], add_special_tokens=False)
+            recent.update(zip(others, map(packed, encoded)))
+        ids = packed(tokenizer.encode(first, add_special_tokens=False)) + b"".join(map(recent.__getitem__, words))
+        for word in others:
             if len(word) > KEPT_LENGTH:
                 del recent[word]
         return ids
