@@ -4,6 +4,7 @@ A data folder holds one Parquet table per name (``<folder>/<name>.parquet``):
 
 * ``article_lines``, ``link_lines`` -- raw lines of the article and link dumps;
 * ``link_changes`` -- the log of links added and removed after the dumps;
+* ``link_snapshots`` -- later link dumps, each link with the time its dump was taken;
 * ``junctions``, ``roads`` -- the road graph (valued vertices, weighted edges);
 * ``persons``, ``relations`` -- the social graph (string ids, typed edges).
 """
