@@ -108,9 +108,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int, end_id: int =
 def packed_documents(docs: DataFrame, tokenizer_file: str, size: int = 2048) -> DataFrame:
     """Pack all documents into sequences of at most ``size`` tokens.
 
-    Returns per piece doc_id, piece, start, length, ids_crc32, sequence_id and
-    offset.  ``token_pieces`` gives the ids themselves under the same keys.
+    Returns per piece doc_id, piece, start, length, ids, sequence_id and
+    offset: a sequence is the ids of its pieces in order of their offsets.
     """
-    pieces = token_pieces(docs, tokenizer_file, size).select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(stored(pieces, "packing"), size, ["doc_id", "piece", "ids_crc32"])
+    pieces = stored(token_pieces(docs, tokenizer_file, size), "packing")
+    return pack(pieces, size, ["doc_id", "piece", "ids"])

@@ -30,7 +30,8 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place all documents in as few sequences of 2,048 tokens as minimum bin slack needs."""
-    return packing.packed_documents(table(spark, folder, "documents"), tokenizer_file(), size=2048)
+    return packing.packed_documents(table(spark, folder, "documents"), tokenizer_file(), size=2048).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,4 @@
 import random
-import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -71,7 +70,7 @@ def test_packing_places_every_token_once_without_gaps(documents, texts, tokenize
     for row in packing.packed_documents(twice, tokenizer_file, size=512).collect():
         ids = plain(texts[row["doc_id"]]) + bytes(4)
         piece = ids[4 * row["start"]:4 * (row["start"] + row["length"])]
-        assert zlib.crc32(piece) == row["ids_crc32"] and len(piece) == 4 * row["length"]
+        assert bytes(row["ids"]) == piece and len(piece) == 4 * row["length"]
         assert row["piece"] == 0 or row["length"] == 512
         placed[row["sequence_id"]].append((row["offset"], row["length"]))
         whole[row["doc_id"]] += row["length"]
@@ -83,3 +82,11 @@ def test_packing_places_every_token_once_without_gaps(documents, texts, tokenize
         assert at <= 512
     assert whole == {i: (2 - i % 2) * (len(plain(t)) // 4 + 1) for i, t in texts.items()}
     assert len(placed) <= sum(whole.values()) // 512 + 2
+
+
+def test_sequences_hold_the_tokens_of_documents_that_share_an_id(spark, tokenizer_file, plain):
+    texts = ["one two three four", "one two three four", "one two", "another text"]
+    docs = spark.createDataFrame([(1, text) for text in texts], "doc_id long, text string")
+    rows = packing.packed_documents(docs, tokenizer_file, size=64).collect()
+    assert {row["sequence_id"] for row in rows} == {0}
+    assert sorted(bytes(row["ids"]) for row in rows) == sorted(plain(text) + bytes(4) for text in texts)
