@@ -3,8 +3,9 @@
 E-mail addresses, IP addresses, card and phone numbers are found by format.
 They then serve as seeds: the two words before them form patterns, a pattern is
 trusted if most of its occurrences in the whole corpus introduce the same kind
-of data, and trusted patterns reveal numbers in formats that no rule knows.
-Those numbers are seeds of the next pass.
+of data, and trusted patterns reveal identifiers in formats that no rule knows:
+numbers with brackets or letters in them, and addresses that are spelled out.
+Those are seeds of the next pass.
 """
 
 from __future__ import annotations
@@ -27,8 +28,19 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-#: A number in any format, with single separators; it counts from six digits on.
-NUMBER = re.compile(r"(?<![^\s(])[0-9](?:[\x20./-]?[0-9])+(?![0-9A-Za-z])")
+#: A number in any format: a word with a digit in it, or an area code in brackets, and the groups of digits behind it.
+NUMBER = re.compile(r"""(?<![^\s()\[\]{}<>"'`:;=,|])
+    (?:\([0-9]++\)(?=[\x20./-]?[0-9]) | [A-Za-z]*+[0-9][0-9A-Za-z]*+(?:[./-][0-9A-Za-z]++)*+)
+    (?:(?:\x20[/-]\x20|[\x20./-])?(?:\([0-9]++\)|[0-9]++(?![A-Za-z]))(?:[./-][0-9A-Za-z]++)*+)*+""", re.VERBOSE)
+#: A number counts from so many letters and digits on, so many of them digits.
+LEAST_LENGTH, LEAST_DIGITS = 6, 3
+#: The parts of an address that is spelled out, such as "jane dot doe (at) example dot org".
+AT = re.compile(r"@|(?<![A-Za-z0-9])[Aa][Tt](?![A-Za-z0-9])")
+AROUND, DOT = r"[\x20()\[\]{}<>_]", r"(?:\x20?\.|[\x20()\[\]{}<>_]{1,3}(?:dot|\.)[\x20()\[\]{}<>_]{1,3})"
+HOST_BEHIND = re.compile(rf"{AROUND}{{0,3}}[a-z0-9-]+(?:{DOT}[a-z0-9-]+)*{DOT}[a-z]{{2,}}(?![a-z0-9])", re.IGNORECASE)
+NAME_BEFORE = re.compile(rf"(?<![a-z0-9.%+-])[a-z0-9][a-z0-9._%+-]*(?:{DOT}[a-z0-9_%+-]+)*{AROUND}{{0,3}}\Z", re.IGNORECASE)
+#: Contexts ignore the case of A-Z, and brackets, quotes, colons and the like part words as white space does.
+WORD_BYTES = bytes(32 if chr(byte) in "()[]{}<>\"'`:;=,|" else byte for byte in range(256)).lower()
 CONTEXT_WORDS, CONTEXT_REACH, CONTEXT_BITS = 2, 200, 1 << 23
 
 MENTIONS = "doc_id long, text_key long, start int, end int, kind int, value string, context long"
@@ -72,9 +84,17 @@ def spans_by_format(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def context_text(text: str) -> bytes:
+    """A text as contexts see it: their words are what white space parts in it."""
+    return text.encode("utf-8").translate(WORD_BYTES)
+
+
 def context_before(text: str, start: int) -> int | None:
-    """A hash of the two words before a position, as a signed integer; None if there are fewer."""
-    words = text[max(0, start - CONTEXT_REACH):start].encode("utf-8").lower().split()
+    """A hash of the two words before the one at a position, as a signed integer; None if there are fewer."""
+    before = context_text(text[max(0, start - CONTEXT_REACH):start])
+    words = before.split()
+    if words and not before[-1:].isspace():
+        words.pop()  # the position is inside this word
     if start > CONTEXT_REACH:
         words = words[1:]  # may be cut
     return to_signed(xxh64_intdigest(b" ".join(words[-CONTEXT_WORDS:]), 0)) if len(words) >= CONTEXT_WORDS else None
@@ -88,12 +108,37 @@ def text_key(text: str) -> int:
     return to_signed(xxh64_intdigest(text.encode("utf-8"), 1))
 
 
+def spelled_addresses(text: str) -> list[tuple[int, int]]:
+    """(start, end) of what reads like an e-mail address with its signs written as words or in brackets."""
+    found, free = [], 0
+    for sign in AT.finditer(text):
+        host = HOST_BEHIND.match(text, sign.end())
+        least = max(free, sign.start() - CONTEXT_REACH)
+        name = NAME_BEFORE.search(text[least:sign.start()]) if host else None
+        if name:
+            found.append((least + name.start(), host.end()))
+            free = host.end()
+    return found
+
+
+def candidates(text: str) -> list[tuple[int, int]]:
+    """(start, end) of all that may be an identifier if its context says so."""
+    numbers = [m.span() for m in NUMBER.finditer(text)
+               if len(digits_of(m[0])) >= LEAST_DIGITS and sum(map(str.isalnum, m[0])) >= LEAST_LENGTH]
+    addresses = spelled_addresses(text)
+    return addresses + apart_from(numbers, addresses)
+
+
+def apart_from(spans: list[tuple[int, int]], others: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans that overlap none of the others."""
+    taken = np.array(others).reshape(-1, 2)
+    return [(start, end) for start, end in spans if not ((taken[:, 0] < end) & (taken[:, 1] > start)).any()]
+
+
 def mentions_of(text: str) -> list[tuple]:
-    """start, end, kind (-1: a number of unknown kind), value and context of all identifiers in a text."""
+    """start, end, kind (-1: unknown), value and context of all identifiers in a text."""
     known = spans_by_format(text)
-    covered = np.array([(a, b) for a, _, b in known]).reshape(-1, 2)
-    unknown = [(m.start(), -1, m.end()) for m in NUMBER.finditer(text) if len(digits_of(m[0])) >= 6
-               and not ((covered[:, 0] < m.end()) & (covered[:, 1] > m.start())).any()]
+    unknown = [(start, -1, end) for start, end in apart_from(candidates(text), [(start, end) for start, _, end in known])]
     return [(start, end, kind, text[start:end], context_before(text, start)) for start, kind, end in known + unknown]
 
 
@@ -104,7 +149,8 @@ def find_mentions(docs: DataFrame) -> DataFrame:
             out = [(doc_id, text_key(text), *mention) for doc_id, text in zip(batch["doc_id"], batch["text"].fillna(""))
                    for mention in mentions_of(text)]
             frame = pd.DataFrame(out, columns=["doc_id", "text_key", "start", "end", "kind", "value", "context"])
-            yield frame.astype({"context": "Int64"})
+            # Beside a null, the frame holds whole numbers as floating ones, which cuts them.
+            yield frame.assign(context=pd.array([row[-1] for row in out], dtype="Int64"))
 
     return docs.select("doc_id", "text").mapInPandas(rows, MENTIONS)
 
@@ -128,8 +174,7 @@ def count_contexts(docs: DataFrame, contexts: DataFrame) -> DataFrame:
         for batch in batches:
             hits = []
             for text in batch["text"].dropna():
-                data = text.encode("utf-8").lower()
-                hashes = shingle_hashes(data, CONTEXT_WORDS, 0)
+                hashes = shingle_hashes(context_text(text), CONTEXT_WORDS, 0)
                 hits.append(hashes[wanted[hashes % CONTEXT_BITS]])
             values, times = np.unique(np.concatenate(hits or [np.empty(0, "<u8")]), return_counts=True)
             yield pd.DataFrame({"context": values.view(np.int64), "total": times})
@@ -139,7 +184,7 @@ def count_contexts(docs: DataFrame, contexts: DataFrame) -> DataFrame:
 
 
 def bootstrap(docs: DataFrame, mentions: DataFrame, rounds: int = 2, least_values: int = 3, trust: float = 0.5) -> DataFrame:
-    """Values of unknown numbers whose contexts reveal their kind: value, kind.
+    """Values of unknown kind whose contexts reveal their kind: value, kind.
 
     The graph links contexts and values.  In each round a context's confidence
     in a kind is the share of its occurrences that introduce a known value of
@@ -152,7 +197,7 @@ def bootstrap(docs: DataFrame, mentions: DataFrame, rounds: int = 2, least_value
     if not graph.where("kind = -1").head(1):
         return nothing
     support = graph.where("kind >= 0").groupBy("context").agg(F.countDistinct("value").alias("n")).where(F.col("n") >= least_values)
-    # New values can support contexts of unknown numbers only, so other contexts need no count.
+    # New values can support contexts of unknown values only, so other contexts need no count.
     wanted = graph.where("kind = -1").select("context").distinct()
     if not support.join(wanted, "context").head(1):
         return nothing

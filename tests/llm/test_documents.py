@@ -168,6 +168,18 @@ def test_context_reveals_numbers_in_unknown_formats(spark):
     assert pii.redact(docs.limit(0)).count() == 0
 
 
+def test_context_reveals_brackets_and_spelled_out_addresses(spark):
+    # Made-up numbers and addresses.
+    rows = [(i, f"{'abc'[i % 3]} then please phone me +1 202 555 01{i:02d} or write to user{i}@example.com today") for i in range(8)]
+    hidden = {20: "phone me (202) 555-0101", 21: "phone me (2025550101)", 22: "phone me 1-800-FLOWERS",
+              23: "write to jane.doe (at) example.org", 24: "write to jane dot doe at example dot org"}
+    rows += [(i, f"please {text} today") for i, text in hidden.items()] + [(30, "we met (at) example.org and had 12345678 (2025550199) there")]
+    clean = {r["doc_id"]: r["text"] for r in pii.redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [clean[i] for i in hidden] == ["please phone me [PHONE] today", "please phone me ([PHONE]) today", "please phone me [PHONE] today",
+                                          "please write to [EMAIL] today", "please write to [EMAIL] today"]
+    assert clean[30] == rows[-1][1]
+
+
 def test_rules_count_repeats_and_ignore_their_order(documents, texts):
     assert rules.repeated_words([b"a"] * 9) == 9 and rules.repeated_words([b"a"] * 8) == 0
     words = [str(i).encode() for i in range(8)]
