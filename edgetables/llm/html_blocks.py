@@ -10,7 +10,12 @@ BLOCK_TAGS = frozenset("""address article aside blockquote body button caption c
     figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html label legend li main menu nav ol option p pre
     search section select summary table tbody td textarea tfoot th thead tr ul""".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN_TAGS = frozenset("canvas head iframe math noscript object script style svg template title".split())
+#: Of a formula, browsers show all but its annotations, which repeat it in another notation.
+HIDDEN_TAGS = frozenset("annotation annotation-xml canvas head iframe noscript object script style svg template title".split())
+#: All that can stand in a head; any other start tag, and any text, ends it.
+HEAD_TAGS = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+#: Elements of other languages than HTML: in them, a slash closes a start tag.
+FOREIGN_TAGS = frozenset(("math", "svg"))
 #: A start tag ends an open element of these kinds, unless an element of the second set lies between.
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
           "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
@@ -70,7 +75,13 @@ class BlockParser(HTMLParser):
                 return None
         return None
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1].tag == "head":
+            self.close_to(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_TAGS:
+            self.end_head()
         if tag == "br":
             self.texts.append(" ")
         if tag in BLOCK_TAGS:
@@ -87,7 +98,9 @@ class BlockParser(HTMLParser):
         self.links += tag == "a"
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)  # a slash does not close an element in HTML
+        self.handle_starttag(tag, attrs)
+        if any(element.tag in FOREIGN_TAGS for element in self.open):  # elsewhere, a slash closes nothing
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
         for place in range(len(self.open) - 1, -1, -1):
@@ -96,6 +109,8 @@ class BlockParser(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.hidden and not data.isspace():
+            self.end_head()
         if not self.hidden:
             self.texts.append(data)
             self.link_chars += len(data) if self.links else 0

@@ -12,6 +12,14 @@ def test_blocks_survive_broken_markup():
     assert texts(None) == texts("") == texts("<p> </p>") == []
 
 
+def test_visible_text_is_kept():
+    texts = lambda html: [block.text for block in blocks_of(html)]
+    assert texts("<p>So <math><mi>x</mi><mspace/><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds.</p>") == ["So x=2 holds."]
+    assert texts("<html><head><title>T</title><meta name=a><script>s</script><noscript><img src=i></noscript><p>First<p>Second") == ["First", "Second"]
+    assert texts("<head><title>T</title>\n Plain text <b>and</b> more") == ["Plain text and more"]
+    assert texts('<article><svg class="icon"/><p>One</p><svg><path d="M0"/><title/>no</svg><math/><p>Two</p></article>') == ["One", "Two"]
+
+
 def test_field_finds_held_out_articles():
     field = main_text.train(example_pages())
     pages = [blocks_of(page) for page in example_pages(200, seed=77)]
