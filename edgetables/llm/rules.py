@@ -8,6 +8,7 @@ go first.
 
 from __future__ import annotations
 
+import re
 import time
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -19,6 +20,11 @@ from pyspark.sql import functions as F
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\v\f\r"
 WINDOW = 8
+ASCII = bytes(range(128))
+#: Characters of scripts that put no spaces between words, with their punctuation: Thai, Lao, Tibetan, Burmese, Khmer,
+#: Tai, Balinese, Javanese, Chinese, Japanese and Yi.
+UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u1950-\u19ff\u1a20-\u1aaf\u1b00-\u1b7f\u2e80-\u312f\u3190-\u9fff"
+                      "\ua000-\ua4cf\ua980-\ua9df\uaa60-\uaadf\uf900-\ufaff\ufe30-\ufe4f\uff00-\uff9f\U0001b000-\U0001b16f\U00020000-\U0003ffff]+")
 
 
 def count_of(text: str, characters: str) -> int:
@@ -58,10 +64,14 @@ def many_symbols(text: str) -> bool:
 
 
 def mostly_capitals(text: str) -> bool:
-    """Over half of the letters A-Z and a-z are capitals."""
+    """Over half of the letters, of any script, are capitals."""
     data = text.encode("utf-8")
     capitals = len(data) - len(data.translate(None, b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
     small = len(data) - len(data.translate(None, b"abcdefghijklmnopqrstuvwxyz"))
+    others = data.translate(None, ASCII).decode("utf-8")
+    if others:
+        more = sum(map(str.isupper, others))
+        capitals, small = capitals + more, small + sum(map(str.isalpha, others)) - more
     return capitals > small
 
 
@@ -78,9 +88,17 @@ def stuttering(text: str) -> bool:
 
 
 def odd_word_length(text: str) -> bool:
-    """Words are shorter than 2 or longer than 15 characters on average."""
+    """Words are shorter than 2 or longer than 15 characters on average.
+
+    Scripts that put no spaces between words have no upper limit: only what
+    stands between their characters is held against it.
+    """
     words = text.split()
-    return not 2 * len(words) <= len(text) - count_of(text, WHITE_SPACE) <= 15 * len(words)
+    length = len(text) - count_of(text, WHITE_SPACE)
+    if length > 15 * len(words) and not text.isascii():
+        spaced = UNSPACED.sub(" ", text).split()
+        return sum(map(len, spaced)) > 15 * len(spaced)
+    return not 2 * len(words) <= length <= 15 * len(words)
 
 
 RULES: tuple[Callable[[str], bool], ...] = (many_symbols, mostly_capitals, repeated_lines, stuttering, odd_word_length)

@@ -189,3 +189,13 @@ def test_rules_count_repeats_and_ignore_their_order(documents, texts):
     assert rows == again and set(rows) == set(texts)
     assert rows[0]["base_failed"] and not rows[27]["kept"] and rows[27]["n_repeat_words"] == 5000
     assert rules.judge(documents.limit(0)).count() == 0
+
+
+def test_rules_keep_clean_text_of_any_script():
+    russian = "Совет ЕС и комиссия EU приняли новые правила для всех стран союза"
+    chinese = "欧盟委员会今天在布鲁塞尔公布了关于数据保护的新规定，所有成员国都必须遵守。 EU 的代表说，这些规定将在明年春天开始生效，并适用于所有公司。"
+    thai = "คณะกรรมการได้ประกาศกฎใหม่เกี่ยวกับการคุ้มครองข้อมูล EU ประเทศสมาชิกทั้งหมดต้องปฏิบัติตาม"
+    for text in (russian, chinese, thai, "Η επιτροπή της EU"):
+        assert not rules.mostly_capitals(text) and not rules.odd_word_length(text)
+    assert rules.mostly_capitals(russian.upper()) and rules.mostly_capitals("ÉTÉ À LA mer")
+    assert rules.odd_word_length("x" * 40 + " " + "é" * 40) and rules.odd_word_length(chinese + "x" * 400)
