@@ -183,13 +183,14 @@ def count_contexts(docs: DataFrame, contexts: DataFrame) -> DataFrame:
             .join(contexts, "context"))
 
 
-def bootstrap(docs: DataFrame, mentions: DataFrame, rounds: int = 2, least_values: int = 3, trust: float = 0.5) -> DataFrame:
+def bootstrap(docs: DataFrame, mentions: DataFrame, least_values: int = 3, trust: float = 0.5) -> DataFrame:
     """Values of unknown kind whose contexts reveal their kind: value, kind.
 
     The graph links contexts and values.  In each round a context's confidence
     in a kind is the share of its occurrences that introduce a known value of
     that kind, given ``least_values`` different ones; a value takes the kind of
-    its most confident context, if that reaches ``trust``.
+    its most confident context, if that reaches ``trust``, and keeps it.  Rounds
+    go on until one finds no new value.
     """
     graph = stored(mentions.where("context is not null").groupBy("context", "value", "kind").agg(F.count("*").alias("n")), "pii")
     known = graph.where("kind >= 0").select("value", "kind").distinct()
@@ -203,13 +204,16 @@ def bootstrap(docs: DataFrame, mentions: DataFrame, rounds: int = 2, least_value
         return nothing
     totals = stored(count_contexts(docs, wanted), "pii")
     found = nothing
-    for _ in range(rounds):
-        patterns = (graph.drop("kind").join(known.union(found), "value").groupBy("context", "kind")
+    while True:
+        patterns = (graph.drop("kind").join(known.union(found).distinct(), "value").groupBy("context", "kind")
                     .agg(F.countDistinct("value").alias("values"), F.sum("n").alias("n")).where(F.col("values") >= least_values)
                     .join(totals, "context").withColumn("confidence", F.col("n") / F.col("total")).where(F.col("confidence") >= trust))
-        found = stored(graph.where("kind = -1").drop("kind").join(patterns.select("context", "kind", "confidence"), "context")
-                       .groupBy("value").agg(F.max_by("kind", F.struct("confidence", -F.col("kind"))).alias("kind")), "pii")
-    return found
+        new = stored(graph.where("kind = -1").drop("kind").join(found, "value", "left_anti")
+                     .join(patterns.select("context", "kind", "confidence"), "context")
+                     .groupBy("value").agg(F.max_by("kind", F.struct("confidence", -F.col("kind"))).alias("kind")), "pii")
+        if not new.head(1):
+            return found
+        found = stored(found.union(new), "pii")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

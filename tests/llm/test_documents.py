@@ -180,6 +180,16 @@ def test_context_reveals_brackets_and_spelled_out_addresses(spark):
     assert clean[30] == rows[-1][1]
 
 
+def test_contexts_are_followed_to_the_last_new_value(spark):
+    # Made-up numbers: each way of asking for a call shares three of them with the next.
+    number = lambda step, i: f"0{step}0 55512{step}{i}"
+    texts = [f"please phone me +1 202 555 01{i:02d} today" for i in range(4)]
+    for step, (before, after) in enumerate([("phone me", "dial up"), ("dial up", "ring at"), ("ring at", "try on"), ("try on", "no more")]):
+        texts += [f"please {way} {number(step, i)} today" for way in (before, after) for i in range(3)]
+    clean = [r["text"] for r in pii.redact(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()]
+    assert len(clean) == 28 and all(text.endswith("[PHONE] today") for text in clean)
+
+
 def test_rules_count_repeats_and_ignore_their_order(documents, texts):
     assert rules.repeated_words([b"a"] * 9) == 9 and rules.repeated_words([b"a"] * 8) == 0
     words = [str(i).encode() for i in range(8)]
