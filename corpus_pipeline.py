@@ -21,9 +21,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies keep the document with the least id."""
-    first = simhash.near_duplicates(docs, shingle=3, max_distance=3).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Of each group of near copies keep the document with the least id.
+
+    Texts that share an id are documents of their own, and so are those without
+    an id, which come last in that order.  Of equal ids the text's hash decides.
+    """
+    # The null id is a value like any other inside a struct.
+    keyed = docs.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text")))
+    first = (simhash.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle=3, max_distance=3)
+             .where("doc_id = component_id").select(F.col("doc_id").alias("_key")))
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
