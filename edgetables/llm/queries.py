@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgetables.llm import main_text, mixing, packing, pii, quality, rules, simhash, sketches, token_store, url_rules
+from edgetables.llm import (fill_in_middle, importance, licenses, main_text, mixing, packing, pii, quality, rules, simhash, sketches,
+                            token_store, url_rules)
 from edgetables.plans.rounds import new_work_folder
 
 
@@ -86,3 +87,29 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return main_text.extract_main_text(table(spark, folder, "pages").select("page_id", "url", "html")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def rearranged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut every document at two line ends, rearrange it to train filling in the middle, and restore it."""
+    found = fill_in_middle.fill_in_middle(table(spark, folder, "documents"), seed=7, rate=100, suffix_first=50)
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(fill_in_middle.restored("output", "form"), 256).alias("restored_sha256"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weigh all documents by their likeness to the benchmark's texts and draw a tenth of them."""
+    return importance.importance(table(spark, folder, "documents"), table(spark, folder, "benchmark"), seed=2024,
+                                 longest=1, buckets=10_000, percent=10, least_words=20)
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Find short license phrases and whole notices in every document."""
+    phrases = (("mit", "under the mit license"), ("apache-2", "apache license version 2"), ("cc-by-nc", "cc by nc"))
+    found = licenses.find_notices(table(spark, folder, "documents"), phrases)
+    base = F.filter("found", lambda x: x["phrase"])
+    labels = lambda finds: F.array_join(F.array_sort(F.array_distinct(F.transform(finds, lambda x: x["label"]))), ",")
+    starts = F.transform(base, lambda x: x["start"].cast("long"))
+    return found.select(
+        "doc_id", "n_words", F.size(base).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels(base).alias("base_labels"), labels(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda x: x["share"])), F.lit(0.0)).alias("score"))

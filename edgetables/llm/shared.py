@@ -46,3 +46,21 @@ def running_totals(df: DataFrame, keys: list[str], bucket: Column, order: list[s
     return (rows.join(starts, [*keys, "_bucket"])
             .withColumn(out, F.col("_start") + F.coalesce(F.sum(value).over(in_bucket), F.lit(0)))
             .drop("_bucket", "_start"))
+
+
+def numbered_rows(df: DataFrame, order: list[Column], out: str) -> DataFrame:
+    """Add ``out``: each row's place in ``order``, from 1.
+
+    The rows are dealt out by range, so a task sorts and counts only its own;
+    how many come before it is known from one row per task.  The result is
+    stored, since ranges are drawn anew in every run.
+    """
+    placed = stored(df.repartitionByRange(shuffle_partitions(df), *order).sortWithinPartitions(*order)
+                    .withColumn("_at", F.monotonically_increasing_id()), "numbered")
+    # The upper bits of such an id are the task, the lower 33 the row within it.
+    placed = placed.withColumn("_task", F.shiftright("_at", 33)).withColumn("_at", F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)))
+    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("_task").agg(F.count("*").alias("_rows")).select(
+        "_task", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    return (placed.join(F.broadcast(starts), "_task").withColumn(out, F.col("_start") + F.col("_at") + 1)
+            .drop("_task", "_at", "_start"))
