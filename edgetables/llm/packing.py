@@ -111,5 +111,5 @@ def packed_documents(docs: DataFrame, tokenizer_file: str, size: int = 2048) ->
     Returns per piece doc_id, piece, start, length, ids, sequence_id and
     offset: a sequence is the ids of its pieces in order of their offsets.
     """
-    pieces = stored(token_pieces(docs, tokenizer_file, size), "packing")
+    pieces = stored(token_pieces(docs, tokenizer_file, size), "packing", compression="zstd")
     return pack(pieces, size, ["doc_id", "piece", "ids"])

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from edgetables.plans.rounds import new_work_folder
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a fresh folder in the shared work area and read it back.
 
     The result is computed once, survives lost executors, and later joins see
     its true size.
     """
     path = new_work_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import functools
 import os
 import re
-import struct
 from collections.abc import Callable
 from pathlib import Path
 
@@ -14,33 +13,40 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Half of the encoded words that one worker process keeps, and the longest it keeps.
-KEPT_WORDS, KEPT_LENGTH = 600_000, 60
+#: Half of the encoded words that one worker process keeps (about 35 MB), and the longest it keeps.
+KEPT_WORDS, KEPT_LENGTH = 150_000, 60
 #: A word of Latin letters, and a full stop or comma after it: pieces that the pre-tokenizer keeps whole.
-PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,]?)")
+PLAIN_WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ɏ]+[.,]?")
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(tokenizer_json: str) -> Callable[[str | None], bytes]:
+def encoder(tokenizer_json: str, special_tokens: bool = True) -> Callable[[str | None], bytes]:
     """Return a function from a text to its ids as little-endian unsigned 32-bit integers.
 
     ``tokenizer_json`` is the content of a `tokenizers` file whose byte-level
     pre-tokenizer never joins a space to the word before it.  A text may thus
     be cut before each space that follows a visible character, without
-    changing its ids, and the ids of words already seen are reused.  Strings
-    of special tokens count as ordinary text.  New words of plain letters go
-    straight to the vocabulary's model, which spares them the pre-tokenizer.
+    changing its ids, and the ids of words already seen are reused.  The new
+    words of a text are encoded in one call and told apart by the space that
+    begins each; those of plain letters go straight to the vocabulary's model,
+    which spares them the pre-tokenizer.
+
+    The strings of special tokens in a text become those tokens, as the library
+    does by default.  Without ``special_tokens`` they count as ordinary text,
+    which is safer where texts come from strangers.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
-    packed = lambda encoding: struct.pack(f"<{len(encoding)}I", *encoding.ids)
+    tokenizer.encode_special_tokens = not special_tokens
+    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()] if special_tokens else []
+    model = Tokenizer(tokenizer.model)
+    begins_word = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
+    begins_word[[i for token, i in tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
     space_run, cut = re.compile(r"\s "), re.compile(r"(?<=\S) ")
     recent: dict[str, bytes] = {}  # the ids of words with a space before them
     older: dict[str, bytes] = {}
-    model, marks = tokenizer.model, {mark: packed(tokenizer.encode(mark, add_special_tokens=False)) for mark in ("", ".", ",")}
 
     class Spelling(dict):
         """How the vocabulary spells the bytes of a character, by code point."""
@@ -51,35 +57,41 @@ def encoder(tokenizer_json: str) -> Callable[[str | None], bytes]:
 
     spelling = Spelling()
 
-    def plain_ids(letters: str) -> bytes:
-        ids = recent.get(letters) or older.get(letters)
-        if ids is None:
-            tokens = model.tokenize((" " + letters).translate(spelling))
-            ids = recent[letters] = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
-        return ids
+    def ids_of(by: Tokenizer, text: str) -> np.ndarray:
+        return np.array(by.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+
+    def learn(words: list[str], ids: np.ndarray) -> bool:
+        """Keep the part of ``ids`` that belongs to each word, unless the parts cannot be told apart."""
+        cuts = np.flatnonzero(begins_word[ids])
+        if len(cuts) != len(words):
+            return False
+        data, cuts = ids.tobytes(), [*(cuts * 4).tolist(), len(ids) * 4]
+        recent.update(zip(words, map(data.__getitem__, map(slice, cuts, cuts[1:]))))
+        return True
 
     def encode(text: str | None) -> bytes:
         nonlocal recent, older
         if not text:
             return b""
+        if any(token in text for token in special):
+            return ids_of(tokenizer, text).tobytes()
         first, *words = cut.split(text) if space_run.search(text) else text.split(" ")
         if len(recent) > KEPT_WORDS:
             recent, older = {}, recent
-        missing = set(words).difference(recent)
-        new = [word for word in missing if word not in older]
-        recent.update((word, older[word]) for word in missing if word in older)
-        others = []
-        for word in new:
-            plain = PLAIN_WORD.fullmatch(word) if len(word) <= KEPT_LENGTH else None
-            if plain:
-                recent[word] = plain_ids(plain[1]) + marks[plain[2]]
+        plain, others = [], []
+        for word in set(words).difference(recent):
+            ids = older.get(word)
+            if ids is not None:
+                recent[word] = ids
             else:
-                others.append(word)
-        if others:
-            encoded = tokenizer.encode_batch_fast([" " + word for word in others], add_special_tokens=False)
-            recent.update(zip(others, map(packed, encoded)))
-        ids = packed(tokenizer.encode(first, add_special_tokens=False)) + b"".join(map(recent.__getitem__, words))
-        for word in others:
+                (plain if PLAIN_WORD.fullmatch(word) else others).append(word)
+        if plain:
+            learn(plain, ids_of(model, (" " + " ".join(plain)).translate(spelling)))
+        if others and not learn(others, ids_of(tokenizer, " " + " ".join(others))):
+            for word in others:
+                recent[word] = ids_of(tokenizer, " " + word).tobytes()
+        ids = ids_of(tokenizer, first).tobytes() + b"".join(map(recent.__getitem__, words))
+        for word in [*plain, *others]:
             if len(word) > KEPT_LENGTH:
                 del recent[word]
         return ids

@@ -12,7 +12,6 @@ from edgetables.llm.tokens import encoder
 @pytest.fixture(scope="module")
 def plain(tokenizer_file):
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
     return lambda text: np.array(tokenizer.encode(text or "", add_special_tokens=False).ids, dtype="<u4").tobytes()
 
 
@@ -25,6 +24,22 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer_file, plain
         assert encode(text) == plain(text), repr(text)
 
 
+def test_special_tokens_can_count_as_ordinary_text(tokenizer_file, plain):
+    text, json = "one <|endoftext|> two", open(tokenizer_file, encoding="utf-8").read()
+    special = np.frombuffer(encoder(json)(text), "<u4")
+    ordinary = np.frombuffer(encoder(json, special_tokens=False)(text), "<u4")
+    assert 50256 in special and 50256 not in ordinary and len(ordinary) > len(special)
+
+
+def test_long_texts_of_new_and_known_words(tokenizer_file, plain):
+    encode, pick = encoder(open(tokenizer_file, encoding="utf-8").read()), random.Random(3)
+    parts = ["Stone", "bridge.", "é", "Über,", "(x)", "12", "\n", "\n\n", "don't", "a.b", "漢字", "\u00a0", "", "x" * 80, "\t", "!?.", "I'll's"]
+    for _ in range(300):
+        words = ["".join(pick.choices(parts, k=pick.randint(1, 3))) for _ in range(pick.randint(0, 200))]
+        text = " ".join(words)
+        assert encode(text) == plain(text), repr(text)
+
+
 def test_store_returns_the_ids_of_all_documents_in_order(spark, documents, texts, tokenizer_file, plain, scratch):
     token_store.write_tokens(documents, f"{scratch}/store", tokenizer_file, block_ids=64, chunk_ids=500)
     read = {row["doc_id"]: row for row in token_store.read_tokens(spark, f"{scratch}/store").collect()}
