@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgetables.llm.shared import running_totals, stored
+from edgetables.llm.shared import running_totals, shuffle_partitions, stored
 
 #: The golden ratio's fraction times 2^31, rounded to an odd number: its multiples modulo 2^31 are evenly spread.
 GOLDEN_STEP, POINTS = 1_327_217_885, 1 << 31
@@ -86,14 +86,15 @@ def schedule(sources: DataFrame) -> DataFrame:
 def mix(sizes: DataFrame, weights: DataFrame, most_repeats: int = 3, block_words: int = 4096) -> tuple[DataFrame, DataFrame]:
     """Plan a mix of all documents that is as large as the documents themselves.
 
-    ``sizes`` has source_key, doc_id and size (words); ``weights`` has
-    source_key and weight (over 0), one row per source.  Returns two tables:
+    ``sizes`` has row (a unique number), source_key, doc_id and size (words);
+    ``weights`` has source_key and weight (over 0), one row per source.
+    Returns two tables:
 
     * sources: source_key, source_size, weight, target, and its blocks;
-    * spans: position (place in the schedule), doc_id, size, start and taken: which
-      words of the document come there.  A document of a repeated source has
-      several spans.
-
+    * spans: position (place in the schedule), row, pass and taken: how many
+      words of the document come there.  A source that gives more than it has
+      starts its next pass; within a pass every document's words come in order,
+      and only the last pass may end inside a document.
     """
     by_source = sizes.groupBy("source_key").agg(F.sum("size").alias("source_size"))
     sources = stored(
@@ -108,22 +109,21 @@ def mix(sizes: DataFrame, weights: DataFrame, most_repeats: int = 3, block_words
              .join(sources.where("slots > 0").select("source_key", "source_size", "block", "wanted"), "source_key")
              .withColumn("in_pass", F.expr("ceil(source_size / block)"))
              .withColumn("nth", F.col("slot") % F.col("in_pass"))
+             .withColumn("pass", F.expr("slot div in_pass"))
              .withColumn("slot_start", F.col("nth") * F.col("block"))
              .withColumn("slot_end", F.least(F.col("slot_start") + F.col("block"), F.col("source_size"),
-                                             F.expr("wanted - slot div in_pass * source_size")))
-             .select("source_key", "nth", "position", "slot_start", "slot_end"))
+                                             F.expr("wanted - pass * source_size")))
+             .select("source_key", "nth", "pass", "position", "slot_start", "slot_end"))
 
     n_docs = sizes.count()
     order = F.pmod(F.xxhash64("doc_id", "size"), F.lit(max(1, n_docs // 256)))
-    shuffled = running_totals(sizes, ["source_key"], order, ["doc_id", "size"], "size", "doc_start")
+    shuffled = running_totals(sizes, ["source_key"], order, ["doc_id", "size", "row"], "size", "doc_start")
     pieces = (shuffled.where("size > 0").join(sources.select("source_key", "block"), "source_key")
               .withColumn("nth", F.explode(F.expr("sequence(doc_start div block, (doc_start + size - 1) div block)")))
-              .select("source_key", "nth", "doc_id", "size", "doc_start"))
-    start = F.greatest("slot_start", "doc_start")
+              .select("source_key", "nth", "row", "size", "doc_start"))
     spans = (pieces.join(slots, ["source_key", "nth"])
-             .withColumn("start", start - F.col("doc_start"))
-             .withColumn("taken", F.least(F.col("slot_end"), F.col("doc_start") + F.col("size")) - start)
-             .where("taken > 0").select("position", "doc_id", "size", "start", "taken"))
+             .withColumn("taken", F.least(F.col("slot_end"), F.col("doc_start") + F.col("size")) - F.greatest("slot_start", "doc_start"))
+             .where("taken > 0").select("position", "row", "pass", "taken"))
     return sources, spans
 
 
@@ -134,43 +134,45 @@ def repeating_weights(keys: DataFrame, weights: tuple[int, ...]) -> DataFrame:
         "source_key", F.element_at(F.array(*map(F.lit, weights)), (nth + 1).cast("int")).alias("weight"))
 
 
-def document_sizes(docs: DataFrame) -> DataFrame:
-    """doc_id, source_key and size in words, stored.
-
-    Rows that share a doc_id count as one document, that with the most words;
-    rows without a doc_id are no part of the mix.
-    """
-    sizes = docs.where("doc_id is not null").select("doc_id", F.struct(words("text").alias("size"), source_key("source").alias("source_key")).alias("row"))
-    return stored(sizes.groupBy("doc_id").agg(F.max("row").alias("row")).select("doc_id", "row.source_key", "row.size"), "sizes")
+def numbered(docs: DataFrame, *columns: str) -> DataFrame:
+    """Each document's row (a number of its own), ``columns``, source_key and size in words, stored."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), *columns, source_key("source").alias("source_key"),
+                              words("text").alias("size")), "mixing")
 
 
 def taken_words(docs: DataFrame, weights: tuple[int, ...], most_repeats: int = 3) -> DataFrame:
-    """What a mix of all documents takes from each: doc_id, size, source_size, target, taken.
+    """What a mix of all documents takes from each: doc_id, size, source_size, target, taken, position.
 
     Sources in order of code points, null last, weigh as ``weights`` says, over
-    and over.  Reads doc_id, source and text; a null text has no words, and of a
-    document without words nothing is taken.  An empty table gives an empty
-    result.
+    and over.  ``position`` is the first place in the schedule where the
+    document's words come.  Reads doc_id, source and text; a null text has no
+    words, and of a document without words nothing is taken.  Every row is a
+    document of its own, those that share a doc_id or have none too.  An empty
+    table gives an empty result.
     """
-    sizes = document_sizes(docs)
+    sizes = numbered(docs, "doc_id")
     sources, spans = mix(sizes, repeating_weights(sizes, weights), most_repeats)
-    taken = spans.groupBy("doc_id").agg(F.sum("taken").alias("taken"))
-    return (sizes.join(sources.select("source_key", "source_size", "target"), "source_key").join(taken, "doc_id", "left")
-            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
+    taken = spans.groupBy("row").agg(F.sum("taken").alias("taken"), F.min("position").alias("position"))
+    return (sizes.join(sources.select("source_key", "source_size", "target"), "source_key").join(taken, "row", "left")
+            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "position"))
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...], most_repeats: int = 3) -> DataFrame:
-    """The documents of a mix, with the columns of ``docs``.
+    """The documents of a mix in the order of its schedule, with the columns of ``docs``.
 
-    A document comes once for every time that the mix takes all of it, and once
-    more, cut after the last word taken, if the mix ends inside it.
+    A document comes once for every pass that takes it, at the place of its
+    first words, and is cut after the last word taken if the mix ends inside it.
+    Read in this order, any stretch of the mix holds each source's share.
+    Every row is a document of its own, as in ``taken_words``.
     """
-    taken = stored(taken_words(docs, weights, most_repeats), "mixing").where("taken > 0").select(
-        F.col("doc_id").alias("_doc"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-    last = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")
+    clash = {name: f"_given_{name}" for name in docs.columns}
+    rows = numbered(docs.select("*", *[F.col(name).alias(new) for name, new in clash.items()]), *clash.values())
+    sizes = rows.select("row", F.col("_given_doc_id").alias("doc_id"), "source_key", "size")
+    _, spans = mix(sizes, repeating_weights(sizes, weights), most_repeats)
+    taken = stored(spans.groupBy("row", "pass").agg(F.sum("taken").alias("taken"), F.min("position").alias("position")), "mixing")
     # Each part is a word and the white space before it.
-    parts = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    text = F.when(last < F.col("_size"), F.array_join(F.slice(parts, F.lit(1), last.cast("int")), "")).otherwise(F.col("text"))
-    return (docs.join(taken, docs["doc_id"] == taken["_doc"])
-            .withColumn("_copy", F.explode(F.expr("sequence(1, (_taken + _size - 1) div _size)")))
-            .withColumn("text", text).select(*docs.columns))
+    parts = F.split("_given_text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    text = F.when(F.col("taken") < F.col("size"), F.array_join(F.slice(parts, F.lit(1), F.col("taken").cast("int")), "")).otherwise(F.col("_given_text"))
+    order = ["position", "row", "pass"]
+    return (rows.join(taken, "row").repartitionByRange(shuffle_partitions(docs), *order).sortWithinPartitions(*order)
+            .withColumn("_given_text", text).select(*[F.col(new).alias(name) for name, new in clash.items()]))

@@ -127,6 +127,27 @@ def test_mix_takes_what_the_targets_say(documents, texts):
     assert mixing.taken_words(documents.limit(0), (5, 2, 1)).count() == 0
 
 
+def test_every_stretch_of_the_mix_holds_each_share(spark):
+    sizes = spark.range(3000).select(F.col("id").alias("row"), F.concat(F.lit("0"), F.col("id") % 3).alias("source_key"),
+                                     F.col("id").alias("doc_id"), F.lit(40).cast("long").alias("size"))
+    weights = spark.createDataFrame([("00", 5), ("01", 2), ("02", 1)], "source_key string, weight int")
+    sources, spans = mixing.mix(sizes, weights, block_words=80)
+    share = {r["source_key"]: r["target"] / 120_000 for r in sources.collect()}
+    order = [r["source_key"] for r in spans.join(sizes, "row").groupBy("position", "source_key").count().orderBy("position").collect()]
+    for start in range(0, len(order) - 200, 50):
+        stretch = order[start:start + 200]
+        assert all(abs(stretch.count(key) - 200 * part) <= 4 for key, part in share.items())
+
+
+def test_rows_that_share_an_id_or_have_none_are_mixed_one_by_one(spark):
+    texts = ["one two three", "four five", "one two three", "six", "seven eight", None]
+    docs = spark.createDataFrame([(i, text, "a", 7) for i, text in zip((1, 1, 1, None, None, None), texts)], "doc_id long, text string, source string, row int")
+    mixed = mixing.mixed_documents(docs, (5, 2, 1))
+    assert mixed.columns == docs.columns
+    assert sorted(r["text"] for r in mixed.collect()) == sorted(filter(None, texts))
+    assert sorted((r["size"], r["taken"]) for r in mixing.taken_words(docs, (5, 2, 1)).collect()) == [(n, n) for n in (0, 1, 2, 2, 3, 3)]
+
+
 def test_classifier_separates_held_out_documents(spark, documents):
     pick = random.Random(9)
     # Made-up documents: sentences, and lines of shouting or symbols.
