@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgetables.plans.rounds import new_work_folder
-from edgetables.sources.keyed_table import KeyedTable
+from edgetables.sources.versioned_table import VersionedTable
+
 
 def _decider() -> F.Column:
     return F.struct("changed_at", "change_id", "action")
@@ -29,60 +30,38 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return changes.groupBy("src", "dst").agg(F.max(_decider()).alias("decided"))
 
 
-def _resolve_links(both: DataFrame) -> DataFrame:
-    """One row per pair: the greater decider of the stored row and the new changes."""
-    incoming = both.where(~F.col("_old")).select("src", "dst", _decider().alias("_d"))
-    stored = both.where(F.col("_old")).select("src", "dst", "present", F.col("decided").alias("_d"))
-    rows = stored.unionByName(incoming, allowMissingColumns=True)
-    per_pair = rows.groupBy("src", "dst").agg(
-        F.max("_d").alias("decided"),
-        F.max(F.when(F.col("_d").isNull(), F.col("present"))).alias("_base"))
-    present = F.when(F.col("decided").isNull(), F.coalesce("_base", F.lit(False))).otherwise(
-        F.col("decided.action") == "add")
-    return per_pair.select("src", "dst", present.alias("present"), "decided")
-
-
 class LinkTable:
-    """The current link set, kept as a :class:`KeyedTable` keyed by ``(src, dst)``.
+    """The current link set, kept as a :class:`VersionedTable` keyed by ``(src, dst)``.
 
-    Each row holds a pair, whether it is ``present``, and the change that
-    ``decided`` it (NULL for pairs untouched since the snapshot).  Removed
-    pairs keep their row so that a late, older change cannot revive them.
+    Each row holds a pair and the change that ``decided`` it, NULL for pairs
+    untouched since the snapshot.  Applying changes appends one row per pair that
+    they name and writes no other.  Removed pairs keep their row so that a
+    late, older change cannot revive them.
     """
 
-    def __init__(self, spark, path: str, buckets: int | None = None):
-        self.spark = spark
-        self.path = path
-        self.table = KeyedTable(spark, path, ["src", "dst"], buckets or 16)
-        self._sized = buckets is not None
+    def __init__(self, spark, path: str):
+        self.table = VersionedTable(spark, path, ["src", "dst"], self._last_change)
+
+    @staticmethod
+    def _last_change(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("src", "dst").agg(F.max("decided").alias("decided"))
+
+    def create(self, snapshot: DataFrame) -> None:
+        """Start from the distinct pairs of a link snapshot, all present; does nothing if the table exists."""
+        if not self.table.exists:
+            decided = F.lit(None).cast("struct<changed_at:timestamp,change_id:bigint,action:string>")
+            self.table.append(snapshot.select("src", "dst").distinct().withColumn("decided", decided))
 
-    def create(self, snapshot: DataFrame, rows_per_bucket: int = 1_000_000) -> None:
-        """Start from the distinct pairs of a link snapshot, all present.
+    def apply(self, changes: DataFrame, batch: tuple[str, int] | None = None) -> int:
+        """Append the deciding change of every pair in ``changes``; returns how many pairs that are.
 
-        Unless a bucket count was given, it follows the snapshot's size (about
-        ``rows_per_bucket`` pairs per bucket, at least 16), so a merge rewrites
-        buckets of bounded size however large the link set grows.
+        ``batch`` names a stream and its batch, which is then applied once only.
         """
-        decided_t = "struct<changed_at:timestamp,change_id:bigint,action:string>"
-        rows = snapshot.select("src", "dst").distinct().select(
-            "src", "dst", F.lit(True).alias("present"), F.lit(None).cast(decided_t).alias("decided"))
-        if not self._sized:
-            pairs = rows.count()
-            self.table = KeyedTable(self.spark, self.path, ["src", "dst"],
-                                    max(16, -(-pairs // rows_per_bucket)))
-        self.table.create(rows)
-
-    def apply(self, changes: DataFrame, staging: str) -> None:
-        """Merge a batch of change rows; only pairs (buckets) it touches are rewritten."""
-        batch = changes.select("src", "dst", "changed_at", "change_id", "action")
-        self.table.merge(batch, _resolve_links, staging)
-
-    def rows(self) -> DataFrame:
-        return self.table.read()
+        return self.table.append(latest_changes(changes), batch)
 
     def current(self) -> DataFrame:
         """``src, dst, last_change_id`` of every present pair."""
-        return (self.rows().where("present")
+        return (self.table.read().where("decided is null or decided.action = 'add'")
                 .select("src", "dst", F.col("decided.change_id").alias("last_change_id")))
 
 

@@ -11,8 +11,9 @@ Two pieces:
 * :func:`relax` is a frontier ("semi-naive") loop: in each round only the
   vertices whose value improved in the previous round send messages along
   their out-edges; messages are reduced per target, and a target changes
-  when the reduced message beats its value.  The loop ends when a round
-  changes nothing, and fails loudly if the round limit is reached first.
+  when the reduced message beats its value.  Values are kept as a log: a round
+  appends the values it changed and rewrites no others.  The loop ends when a
+  round changes nothing, and fails loudly if the round limit is reached first.
 """
 
 from __future__ import annotations
@@ -21,13 +22,17 @@ from typing import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
 
-from edgetables.plans.rounds import RoundStore, new_work_folder, shuffle_width
+from edgetables.plans.rounds import new_work_folder, shuffle_width
+from edgetables.sources.versioned_table import VersionedTable
 
 # Edges per partition of the cached edge layout.
 ROWS_PER_PARTITION = 100_000
 
+# While at most this many vertices change, a job takes several steps along the edges.
+FEW_ROWS = 100_000
+STEPS_AT_ONCE = 4
+
 
 class RoundLimitReached(RuntimeError):
     """Raised when an iterative algorithm has not settled within its round limit."""
@@ -55,7 +60,7 @@ class EdgeIndex:
         # partitioned copy below both read from it.
         base = edges.persist()
         degree = base.groupBy("src").agg(F.count(F.lit(1)).alias("_deg")).persist()
-        total = degree.agg(F.sum("_deg")).first()[0] or 0
+        total, highest = degree.agg(F.coalesce(F.sum("_deg"), F.lit(0)), F.coalesce(F.max("_deg"), F.lit(0))).first()
         self.n_edges = total
         # As many partitions as the edges fill, up to the configured shuffle
         # width: a small graph is not spread over hundreds of near-empty tasks
@@ -70,7 +75,7 @@ class EdgeIndex:
                     .select(F.col("src").alias("_hid"),
                             F.ceil(F.col("_deg") / F.lit(self.split_rows)).cast("int").alias("_nsplit"))
                     .persist())
-        self.n_hot = self.hot.count()
+        self.n_hot = self.hot.count() if highest > self.split_rows else 0
         degree.unpersist()
         if self.n_hot:
             salted = (base.join(F.broadcast(self.hot), base["src"] == F.col("_hid"), "left")
@@ -78,9 +83,12 @@ class EdgeIndex:
                                   .otherwise(F.pmod(F.xxhash64("dst"), F.col("_nsplit")).cast("int")))
                       .drop("_hid", "_nsplit"))
             self.edges = salted.repartition(self.partitions, "src", "_part").persist()
+        elif self.partitions == 1:
+            # Few edges: joins with other single partitions need no shuffle.
+            self.edges = base.coalesce(1).persist().hint("shuffle_hash")
         else:
-            # No hot source: plain hash partitioning on the source id.
-            self.edges = base.repartition(self.partitions, "src").persist()
+            # No hot source: plain hash partitioning on the source id, sorted for merging.
+            self.edges = base.repartition(self.partitions, "src").sortWithinPartitions("src").persist()
         self.edges.count()
         base.unpersist()
 
@@ -90,12 +98,17 @@ class EdgeIndex:
         parts = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_nsplit"), F.lit(1)) - 1))
         return joined.select(*[vertex_side[c] for c in vertex_side.columns], parts.alias("_part"))
 
-    def out_edges(self, vertex_side: DataFrame, id_col: str = "id") -> DataFrame:
-        """Join vertex rows to all their out-edges: vertex columns plus edge columns."""
+    def out_edges(self, vertex_side: DataFrame, id_col: str = "id", only: Column | None = None) -> DataFrame:
+        """Join vertex rows to all their out-edges: vertex columns plus edge columns.
+
+        With ``only``, vertices for which it does not hold, or without edges,
+        give a row with NULL edge columns.
+        """
+        how, only = ("inner", F.lit(True)) if only is None else ("left", only)
         if not self.n_hot:
-            return vertex_side.join(self.edges, vertex_side[id_col] == self.edges["src"])
+            return vertex_side.join(self.edges, (vertex_side[id_col] == self.edges["src"]) & only, how)
         v = self.expand(vertex_side, id_col).withColumnRenamed("_part", "_vpart")
-        joined = v.join(self.edges, (v[id_col] == self.edges["src"]) & (F.col("_vpart") == self.edges["_part"]))
+        joined = v.join(self.edges, (v[id_col] == self.edges["src"]) & (F.col("_vpart") == self.edges["_part"]) & only, how)
         return joined.drop("_vpart", "_part")
 
     def release(self) -> None:
@@ -108,9 +121,10 @@ def relax(seeds: DataFrame,
           candidate: Callable[[], Column],
           better: str,
           value_type,
-          store: RoundStore | None = None,
+          folder: str | None = None,
           max_rounds: int | None = None,
-          round_budget: int | None = None) -> DataFrame | None:
+          round_budget: int | None = None,
+          rank_by: list[str] | None = None) -> DataFrame | None:
     """Improve vertex values along edges until no value improves.
 
     ``seeds`` is ``id, best``: the starting value of each vertex that has one
@@ -121,75 +135,65 @@ def relax(seeds: DataFrame,
     ``"max"``: offers to one vertex are reduced with it, and a vertex changes
     when the reduced offer is strictly better than its value.
 
+    With ``rank_by``, the vertices that change in a round are put in that order,
+    and ``candidate`` may use their place in it, the column ``rank``: a number
+    that only compares vertices which changed in the same round.
+
     Returns the final ``id, best`` for every vertex that ever held a value.
-    With a ``store``, each round is saved and a rerun resumes after the last
-    saved round.  A value that settles crosses each edge at most once, so by
-    default the loop fails only after more rounds than there are edges, which
-    takes a cycle that improves values for ever; ``max_rounds`` sets a lower
-    limit.  ``round_budget`` caps the rounds run in this call; when it
-    runs out first, None is returned and a later call continues.
+    With a ``folder``, a rerun resumes after the last round saved there.  A
+    value that settles crosses each edge at most once, so by default the loop
+    fails only after more rounds than there are edges, which takes a cycle
+    that improves values for ever; ``max_rounds`` sets a lower limit.
+    ``round_budget`` caps the rounds run in this call; when it runs out first,
+    None is returned and a later call continues.
     """
     spark = seeds.sparkSession
     max_rounds = index.n_edges + 1 if max_rounds is None else max_rounds
-    resumable = store is not None
-    if store is None:
-        store = RoundStore(spark, new_work_folder(spark, "relax"))
-    schema = StructType([StructField("id", seeds.schema["id"].dataType),
-                         StructField("best", value_type),
-                         StructField("changed", BooleanType())])
-    reduce = F.min if better == "min" else F.max
-    count_changed = {"n_changed": F.count_if(F.col("changed"))}
-
-    last = store.last_round() if resumable else None
-    if last is None:
-        state, seen = store.save_state(0, seeds.select(
-            "id", F.col("best").cast(value_type).alias("best"), F.lit(True).alias("changed")),
-            partition_by="changed", observe=count_changed)
-        n_changed = seen["n_changed"]
-        if resumable:
-            store.mark_done(0, spark.createDataFrame([(n_changed,)], "n_changed long"))
-        last = 0
-    else:
-        n_changed = _changed_in(store, last)
-        state = store.load_state(last, schema)
-
+    reduce, sign = (F.min, 1) if better == "min" else (F.max, -1)
+    empty_rank = F.lit(None).cast("long").alias("rank")
+
+    def best_of(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("id").agg(reduce("best").alias("best"), empty_rank, F.lit(False).alias("sends"))
+
+    def ranked(rows: DataFrame) -> DataFrame:
+        # Such a number grows with the sorted order, within and across partitions.
+        return rows.orderBy(*rank_by).withColumn("rank", F.monotonically_increasing_id()) if rank_by else rows.withColumn("rank", empty_rank)
+
+    def after(senders: DataFrame, steps: int) -> DataFrame:
+        """The best value of every vertex met on the way, and in which step it came first."""
+        met = senders.select("id", "best", "rank", F.lit(0).alias("step"))
+        for step in range(1, steps + 1):
+            itself = F.struct("id", F.struct("best", "step").alias("value"))
+            offer = F.struct(F.col("dst").alias("id"), F.struct(candidate().alias("best"), F.lit(sign * step).alias("step")).alias("value"))
+            rows = (index.out_edges(met, only=F.col("step") == sign * (step - 1)).select(F.explode(F.array(itself, offer)).alias("row"))
+                    .where("row.id is not null and row.value.best is not null"))
+            met = ranked(rows.groupBy("row.id").agg(reduce("row.value").alias("value")).select("id", "value.best", "value.step"))
+        return met.where("step != 0")
+
+    state = VersionedTable(spark, folder or new_work_folder(spark, "relax"), ["id"], best_of, most_parts=16)
     with shuffle_width(spark, index.partitions):
-        return _relax_rounds(spark, store, state, n_changed, last, index, candidate, better, reduce,
-                             count_changed, resumable, max_rounds, round_budget)
-
-
-def _relax_rounds(spark, store, state, n_changed, last, index, candidate, better, reduce, count_changed,
-                  resumable, max_rounds, round_budget):
-    ran = 0
-    k = last
-    while n_changed > 0:
-        if k >= max_rounds:
-            raise RoundLimitReached(f"values still changing after {max_rounds} rounds")
-        if round_budget is not None and ran >= round_budget:
-            return None
-        k += 1
-        frontier = state.where("changed").select("id", "best")
-        offers = (index.out_edges(frontier)
-                  .select(F.col("dst").alias("id"), candidate().alias("_offer"))
-                  .where(F.col("_offer").isNotNull())
-                  .groupBy("id").agg(reduce("_offer").alias("_offer")))
-        current = state.select("id", "best")
-        merged = current.join(offers, "id", "full")
-        improves = F.col("_offer").isNotNull() & (
-            F.col("best").isNull() | (F.col("_offer") < F.col("best") if better == "min"
-                                      else F.col("_offer") > F.col("best")))
-        nxt = merged.select("id", F.when(improves, F.col("_offer")).otherwise(F.col("best")).alias("best"),
-                            improves.alias("changed"))
-        state, seen = store.save_state(k, nxt, partition_by="changed", observe=count_changed)
-        n_changed = seen["n_changed"]
-        if resumable:
-            store.mark_done(k, spark.createDataFrame([(n_changed,)], "n_changed long"))
-        ran += 1
-    return state.select("id", "best")
-
-
-def _changed_in(store: RoundStore, k: int) -> int:
-    done = store.progress()
-    row = done.where(F.col("round") == k).agg(F.max("n_changed")).first()
-    return int(row[0])
-
+        if not state.exists:
+            first = seeds.select("id", F.col("best").cast(value_type).alias("best"))
+            state.append(ranked(first).withColumn("sends", F.lit(True)), round=0)
+        done = k = state.notes["round"]
+        changed = state.newest_part[1]
+        while changed:
+            senders = state.newest().where("sends")
+            if k >= max_rounds:
+                if not senders.head(1):
+                    break
+                raise RoundLimitReached(f"values still changing after {max_rounds} rounds")
+            if round_budget is not None and k - done >= round_budget:
+                return None
+            steps = min(STEPS_AT_ONCE if changed <= FEW_ROWS else 1, max_rounds - k,
+                        max_rounds if round_budget is None else round_budget - k + done)
+            k += steps
+            # A small graph's steps run in one task, without a shuffle between them.
+            small = index.partitions == 1 and state.n_rows <= ROWS_PER_PARTITION
+            met = after(senders.coalesce(1) if small else senders, steps)
+            log = state.log().coalesce(1).hint("shuffle_hash") if small else state.rows_of(met.where("best is not null"))
+            held = log.groupBy("id").agg(reduce("best").alias("held"))
+            improved = F.col("held").isNull() | (F.col("best") < F.col("held") if better == "min" else F.col("best") > F.col("held"))
+            changed = state.append(met.join(held, "id", "left").where(improved).select(
+                "id", "best", "rank", (F.col("step") == sign * steps).alias("sends")), round=k)
+    return state.read().select("id", "best")

@@ -65,51 +65,47 @@ def shortest_costs(g: PropertyGraph, source, weight: str = "weight", all_vertice
 
 
 def shortest_routes(g: PropertyGraph, source, weight: str = "weight", all_vertices: bool = False,
-                    store: RoundStore | None = None, max_rounds: int | None = None,
+                    folder: str | None = None, max_rounds: int | None = None,
                     round_budget: int | None = None, with_paths: bool = True) -> DataFrame | None:
-    """``id, cost, hops, parent, path`` of the chosen route from ``source`` to every vertex.
-
-    Messages carry the whole ``(cost, hops, path)`` and are reduced with
-    ``min`` on that struct, which is exactly the route order above.  Without
-    ``with_paths`` only ``(cost, hops)`` travel and ``parent``/``path`` are
-    NULL, which keeps messages small when only costs and hop counts are
-    needed.  Each round's state is saved; with a ``store`` a rerun resumes
-    after the last saved round, and ``round_budget`` caps the rounds of one
-    call (None is returned when it runs out first).
+    """``id, cost, hops, parent`` of the chosen route from ``source`` to every vertex, and its ``path``.
+
+    No path travels.  All vertices that change in one round have routes of the
+    same number of edges, and are ranked by their parent's rank, then by id:
+    that is the order of their id sequences.  So of several routes with equal
+    cost and hops the one over the parent of least rank is chosen, and a
+    vertex holds four numbers however long its route.  ``with_paths`` expands
+    the parents into whole paths at the end.
+
+    Each round's changes are saved; with a ``folder`` a rerun resumes after the
+    last round saved there, and ``round_budget`` caps the rounds of one call
+    (None is returned when it runs out first).
     """
     _check_source(g, source)
     id_type = g.vertices.schema["id"].dataType
-    fields = [StructField("cost", LongType()), StructField("hops", IntegerType())]
-    if with_paths:
-        fields.append(StructField("path", ArrayType(id_type)))
-    route_type = StructType(fields)
+    route_type = StructType([StructField("cost", LongType()), StructField("hops", IntegerType()),
+                             StructField("parent_rank", LongType()), StructField("parent", id_type)])
     index = EdgeIndex(lightest_edges(g.edges, weight))
     try:
-        src = F.lit(source).cast(id_type)
-        start = [F.lit(0).cast("bigint").alias("cost"), F.lit(0).alias("hops")]
-        if with_paths:
-            start.append(F.array(src).alias("path"))
-        seeds = g.vertices.sparkSession.range(1).select(src.alias("id"), F.struct(*start).alias("best"))
+        start = F.struct(F.lit(0).alias("cost"), F.lit(0).alias("hops"), F.lit(None).alias("parent_rank"), F.lit(None).alias("parent"))
+        seeds = g.vertices.sparkSession.range(1).select(F.lit(source).cast(id_type).alias("id"), start.alias("best"))
 
         def offer() -> Column:
-            step = [(F.col("best.cost") + F.col("w")).alias("cost"), (F.col("best.hops") + 1).alias("hops")]
-            if with_paths:
-                step.append(F.array_append(F.col("best.path"), F.col("dst")).alias("path"))
-            return F.struct(*step)
+            return F.struct((F.col("best.cost") + F.col("w")).alias("cost"), (F.col("best.hops") + 1).alias("hops"),
+                            F.col("rank").alias("parent_rank"), F.col("src").alias("parent"))
 
-        reached = relax(seeds, index, offer, "min", route_type, store=store, max_rounds=max_rounds,
-                        round_budget=round_budget)
+        reached = relax(seeds, index, offer, "min", route_type, folder=folder, max_rounds=max_rounds,
+                        round_budget=round_budget, rank_by=["best.parent_rank", "id"])
     finally:
         index.release()
     if reached is None:
         return None
+    routes = reached.select("id", "best.cost", "best.hops", "best.parent")
+    if with_paths:
+        routes = routes.join(paths_from_parents(routes).select("id", "path"), "id")
     ids = g.vertices.select("id").distinct()
     if all_vertices:
         ids = ids.unionByName(reached.select("id")).distinct()
-    path = F.col("best.path") if with_paths else F.lit(None).cast(ArrayType(id_type))
-    return ids.join(reached, "id", "left").select(
-        "id", F.col("best.cost").alias("cost"), F.col("best.hops").alias("hops"),
-        F.try_element_at(path, F.lit(-2)).alias("parent"), path.alias("path"))
+    return ids.join(routes, "id", "left")
 
 
 def paths_from_parents(parents: DataFrame, max_rounds: int | None = None) -> DataFrame:

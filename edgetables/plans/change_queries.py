@@ -33,13 +33,13 @@ def _line_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def merge_link_changes(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The current link set: the dump's distinct links with the change log merged in.
 
-    Writes the link table under ``out`` from the snapshot, then merges the
-    whole change log into it, rewriting only the buckets it touches.
+    Writes the link table under ``out`` from the snapshot, then the pairs that
+    the change log names; pairs without changes are not written again.
     """
     out = out or new_work_folder(spark, "links")
     table = LinkTable(spark, f"{out}/links")
     table.create(tables.links(spark, folder))
-    table.apply(_changes(spark, folder), f"{out}/staging")
+    table.apply(_changes(spark, folder))
     return table.current()
 
 
@@ -47,8 +47,7 @@ def stream_link_changes_upsert(spark: SparkSession, folder: str, out: str | None
     """The link table kept current by merging the change stream batch by batch."""
     out = out or new_work_folder(spark, "links-stream")
     table = LinkTable(spark, f"{out}/links")
-    if not table.table.exists():
-        table.create(tables.links(spark, folder))
+    table.create(tables.links(spark, folder))
     streams.upsert_link_changes(spark, _change_stream(spark, folder), table, out)
     return table.current()
 
@@ -113,7 +112,7 @@ def stream_dump_load(spark: SparkSession, folder: str, out: str | None = None) -
     out = out or new_work_folder(spark, "dump-stream")
     streams.load_dump_stream(_line_stream(spark, folder, "article_lines"),
                              _line_stream(spark, folder, "link_lines"), f"{out}/tables", out)
-    return streams.committed_batches(spark, f"{out}/tables/links").select("src", "dst")
+    return streams.loaded_table(spark, f"{out}/tables", "links")
 
 
 def pagerank_after_changes(spark: SparkSession, folder: str) -> DataFrame:

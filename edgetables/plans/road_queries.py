@@ -91,7 +91,7 @@ def max_value_spread_job(spark: SparkSession, folder: str, out: str | None = Non
     """
     out = out or new_work_folder(spark, "max-value")
     g = tables.road_graph(spark, folder)
-    spreadv = spread(g, "value", "max", store=RoundStore(spark, f"{out}/rounds"))
+    spreadv = spread(g, "value", "max", folder=f"{out}/rounds")
     result = g.vertices.select("id", "value").join(spreadv, "id", "left").select(
         "id", "value", F.col("spread").alias("max_value"))
     result.write.mode("errorifexists").parquet(f"{out}/values")
@@ -239,7 +239,7 @@ def shortest_cost_report_job(spark: SparkSession, folder: str, out: str | None =
 
 def _route_report(spark: SparkSession, folder: str, out: str, source: int, round_budget: int | None):
     g = tables.road_graph(spark, folder)
-    routes = shortest_routes(g, source, store=RoundStore(spark, f"{out}/rounds"), round_budget=round_budget)
+    routes = shortest_routes(g, source, folder=f"{out}/rounds", round_budget=round_budget)
     if routes is None:
         return None
     routes.write.mode("errorifexists").parquet(f"{out}/routes")

@@ -4,15 +4,14 @@ Every job reads files as they land in a folder (``pattern`` picks which
 files), processes them in micro-batches and writes into tables whose final
 state does not depend on how the input was cut into batches.  Progress is
 kept in a checkpoint folder: a restarted job continues with the first batch
-it had not committed, and every sink is written so that re-running a
-committed batch changes nothing (keyed merges, or one folder per batch id
-overwritten as a whole).  ``trigger(availableNow=True)`` drains what is
+it had not committed.  Results go to versioned tables, whose commit records
+also name the stream's last batch: a batch that was written but not yet
+noted in the checkpoint folder is not written again.  ``trigger(availableNow=True)`` drains what is
 there and stops, which suits scheduled runs; drop it for a continuous job.
 """
 
 from __future__ import annotations
 
-import uuid
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from edgetables.operators.changes import LinkTable
 from edgetables.sources import dumps
-from edgetables.sources.keyed_table import KeyedTable
+from edgetables.sources.versioned_table import VersionedTable
 
 CHANGE_SCHEMA = StructType([
     StructField("change_id", LongType(), False),
@@ -64,26 +63,14 @@ def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
         raise query.exception()
 
 
-def _prefer_new(keys: list[str]):
-    """Merge rule: for each key the incoming row replaces the stored one."""
-    def resolve(both: DataFrame) -> DataFrame:
-        others = [c for c in both.columns if c not in keys and c not in ("_old", "bucket")]
-        picked = both.groupBy(*keys).agg(
-            F.max_by(F.struct(*others), F.when(F.col("_old"), F.lit(0)).otherwise(F.lit(1))).alias("_row"))
-        return picked.select(*keys, "_row.*")
-    return resolve
-
-
 def upsert_link_changes(spark: SparkSession, changes: DataFrame, table: LinkTable, work: str) -> None:
     """Merge every micro-batch of the change stream into the link table.
 
-    Each batch is resolved to one deciding change per pair and merged into
-    the buckets it touches.  Because the rule is a maximum, redelivered rows,
-    late rows and replayed batches leave the same table.
+    Each batch is resolved to one deciding change per pair.  Because the rule
+    is a maximum, redelivered and late rows leave the same table.
     """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.apply(batch, f"{work}/staging/batch={batch_id}")
-    run_to_end(changes, handle, f"{work}/checkpoint", query_name=None)
+    checkpoint = f"{work}/checkpoint"
+    run_to_end(changes, lambda batch, number: table.apply(batch, (checkpoint, number)), checkpoint)
 
 
 def hourly_change_counts(changes: DataFrame, watermark: str | None = None) -> DataFrame:
@@ -106,34 +93,24 @@ def hourly_change_counts(changes: DataFrame, watermark: str | None = None) -> Da
             .select(F.col("w.start").alias("window_start"), "adds", "removes"))
 
 
-def run_keyed_aggregate(stream: DataFrame, keys: list[str], out: str, work: str, buckets: int = 16) -> DataFrame:
-    """Run a streaming aggregation in update mode into a keyed table; return the table.
+def run_keyed_aggregate(stream: DataFrame, keys: list[str], out: str, work: str) -> DataFrame:
+    """Run a streaming aggregation in update mode into a versioned table; return its rows.
 
     Every batch emits the keys whose totals changed, with their new totals;
-    those rows replace the stored ones.
+    of several rows with one key, that of the latest batch counts.
     """
-    spark = stream.sparkSession
-    table = KeyedTable(spark, out, keys, buckets)
-    if not table.exists():
-        table.create(spark.createDataFrame([], stream.schema))
+    totals = [c for c in stream.columns if c not in keys]
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, _prefer_new(keys), f"{work}/staging/batch={batch_id}")
-    run_to_end(stream, handle, f"{work}/checkpoint", output_mode="update")
-    return table.read().drop("bucket")
+    def latest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.max_by(F.struct(*totals), "batch").alias("last"), F.max("batch").alias("batch")).select(
+            *keys, "last.*", "batch")
 
+    table, checkpoint = VersionedTable(stream.sparkSession, out, keys, latest), f"{work}/checkpoint"
 
-def committed_batches(spark: SparkSession, path: str) -> DataFrame:
-    """Rows written per batch under ``path``, reading one attempt of each batch.
-
-    Every attempt of a batch holds the same rows, so the first (least)
-    attempt id is taken, per table when the folder holds several.  The table of attempts has a row per batch and
-    attempt only, a small broadcast.
-    """
-    rows = spark.read.parquet(path)
-    keys = [c for c in ("table", "batch") if c in rows.columns]
-    chosen = rows.select(*keys, "attempt").distinct().groupBy(*keys).agg(F.min("attempt").alias("attempt"))
-    return rows.join(F.broadcast(chosen), [*keys, "attempt"]).drop("batch", "attempt")
+    def handle(batch: DataFrame, number: int) -> None:
+        table.append(batch.withColumn("batch", F.lit(number).cast("long")), (checkpoint, number))
+    run_to_end(stream, handle, checkpoint, output_mode="update")
+    return table.read().drop("batch")
 
 
 def running_in_degree(lines: DataFrame) -> DataFrame:
@@ -145,27 +122,28 @@ def running_in_degree(lines: DataFrame) -> DataFrame:
 def load_dump_stream(articles: DataFrame, links: DataFrame, out: str, work: str) -> None:
     """Load both dump streams into typed tables plus a quarantine of bad lines.
 
-    Each micro-batch is classified once; typed rows and quarantined lines go
-    to ``<table>/batch=<id>/attempt=<a>`` folders.  A batch replayed after a
-    restart writes a second attempt next to the first (nothing is removed),
-    and :func:`committed_batches` reads exactly one attempt per batch, so the
-    tables never count a batch twice.
+    Writes the versioned tables ``articles``, ``links`` and ``quarantine``
+    under ``out``; :func:`loaded_table` reads them.  Each table takes every
+    micro-batch once, wherever a run is stopped.
     """
-    def writer(name: str, classify, cols: list[str]):
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            attempt = "a" + uuid.uuid4().hex[:12]
+    def load(lines: DataFrame, name: str, classify, columns: list[str]) -> None:
+        spark, checkpoint = lines.sparkSession, f"{work}/checkpoint-{name}"
+        typed, quarantine = VersionedTable(spark, f"{out}/{name}"), VersionedTable(spark, f"{out}/quarantine")
+
+        def handle(batch: DataFrame, number: int) -> None:
             classified = classify(batch).persist()
             try:
-                (classified.where(F.col("reason").isNull()).select(*cols)
-                 .write.mode("errorifexists").parquet(f"{out}/{name}/batch={batch_id}/attempt={attempt}"))
-                (classified.where(F.col("reason").isNotNull())
-                 .select(F.lit(f"{name}_lines").alias("table"), "line", "reason")
-                 .write.mode("errorifexists")
-                 .parquet(f"{out}/quarantine/table={name}_lines/batch={batch_id}/attempt={attempt}"))
+                typed.append(classified.where("reason is null").select(*columns), (checkpoint, number))
+                quarantine.append(classified.where("reason is not null").select(
+                    F.lit(f"{name}_lines").alias("table"), "line", "reason"), (checkpoint, number))
             finally:
                 classified.unpersist()
-        return handle
+        run_to_end(lines, handle, checkpoint)
+
+    load(articles, "articles", dumps.classify_article_lines, ["id", "title"])
+    load(links, "links", dumps.classify_link_lines, ["src", "dst"])
+
 
-    run_to_end(articles, writer("articles", dumps.classify_article_lines, ["id", "title"]),
-               f"{work}/checkpoint-articles")
-    run_to_end(links, writer("links", dumps.classify_link_lines, ["src", "dst"]), f"{work}/checkpoint-links")
+def loaded_table(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """The rows that complete batches have added to one table of :func:`load_dump_stream`."""
+    return VersionedTable(spark, f"{out}/{name}").read()

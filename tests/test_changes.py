@@ -28,9 +28,9 @@ def test_latest_change_decides_whatever_the_arrival_order(spark, scratch):
     ])
     want = {(3, 4, 14), (5, 6, None), (7, 8, 12)}
     assert {tuple(r) for r in current_links(snapshot, log).collect()} == want
-    table = LinkTable(spark, f"{scratch}/links", buckets=4)
+    table = LinkTable(spark, f"{scratch}/links")
     table.create(snapshot)
-    table.apply(log, f"{scratch}/staging")
+    table.apply(log)
     assert {tuple(r) for r in table.current().collect()} == want
 
 
@@ -38,11 +38,11 @@ def test_batches_and_replays_give_the_same_table(spark, scratch):
     snapshot = spark.createDataFrame([(1, 2)], "src bigint, dst bigint")
     first = changes(spark, [(2, t(6), 1, 2, "remove"), (3, t(1), 4, 5, "add")])
     second = changes(spark, [(4, t(2), 1, 2, "add"), (5, t(7), 4, 5, "remove"), (6, t(8), 6, 7, "add")])
-    table = LinkTable(spark, f"{scratch}/links", buckets=4)
+    table = LinkTable(spark, f"{scratch}/links")
     table.create(snapshot)
-    table.apply(first, f"{scratch}/s1")
-    table.apply(second, f"{scratch}/s2")
-    table.apply(second, f"{scratch}/s3")  # a replayed batch changes nothing
+    table.apply(first)
+    table.apply(second)
+    table.apply(second)  # a replayed batch changes nothing
     assert {tuple(r) for r in table.current().collect()} == {(6, 7, 6)}
 
 

@@ -1,4 +1,5 @@
 import heapq
+import pathlib
 import random
 
 import pytest
@@ -9,6 +10,7 @@ from edgetables.operators.iterate import RoundLimitReached
 from edgetables.operators.propagate import propagate, spread, spread_ids
 from edgetables.operators.routes import (cost_lines, label_paths, path_lines, paths_from_parents,
                                          shortest_costs, shortest_routes)
+from edgetables.sources.versioned_table import VersionedTable
 
 
 def graph(spark, vertices, edges, vschema="id bigint, value int"):
@@ -150,15 +152,20 @@ def test_paths_from_parents_rejects_cycles(spark):
 
 
 def test_resume_gives_the_same_routes(spark, scratch):
-    from edgetables.plans.rounds import RoundStore
-    g = route_graph(spark)
-    store = RoundStore(spark, f"{scratch}/routes")
-    assert shortest_routes(g, 1, store=store, round_budget=2) is None
-    resumed = {r["id"]: r["path"] for r in shortest_routes(g, 1, store=RoundStore(spark, f"{scratch}/routes"))
-               .collect()}
+    g, folder = route_graph(spark), f"{scratch}/routes"
+    assert shortest_routes(g, 1, folder=folder, round_budget=2) is None
+    assert VersionedTable(spark, folder).notes["round"] == 2
+    resumed = {r["id"]: r["path"] for r in shortest_routes(g, 1, folder=folder).collect()}
     assert resumed[6] == [1, 3, 5, 4, 6]
-    assert RoundStore(spark, f"{scratch}/routes").progress().groupBy("round").count() \
-        .where(F.col("count") > 1).count() == 0
+
+
+def test_a_round_writes_only_the_vertices_it_changes(spark, scratch):
+    # A long line of vertices: whatever its length, each step changes one of them.
+    n = 60
+    g = graph(spark, [(i, 0 if i else 9) for i in range(n)], [(i, i + 1, 1) for i in range(n - 1)])
+    assert {r["spread"] for r in spread(g, "value", folder=scratch, max_rounds=n).collect()} == {9}
+    written = [spark.read.parquet(str(part)).count() for part in pathlib.Path(scratch).glob("part-*")]
+    assert len(written) >= 15 and sorted(written)[-1] == n and sum(x <= 4 for x in written) >= 15
 
 
 def test_generic_propagate_least_hops_over_light_edges(spark):

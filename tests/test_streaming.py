@@ -35,7 +35,7 @@ def test_stream_upsert_equals_the_batch_merge(spark, scratch):
     for k, rows in enumerate([LOG[:4], LOG[4:7], LOG[7:]]):
         land(spark, f"{landing}/f{k}", rows, per_file=len(rows))
     snapshot = spark.createDataFrame([(1, 2), (9, 9)], "src bigint, dst bigint")
-    table = LinkTable(spark, f"{scratch}/links", buckets=4)
+    table = LinkTable(spark, f"{scratch}/links")
     table.create(snapshot)
     # Change files land in sub-folders; read them with a recursive glob.
     stream = (spark.readStream.schema(streams.CHANGE_SCHEMA).option("recursiveFileLookup", "true")
@@ -106,9 +106,9 @@ def test_dump_stream_restart_counts_every_line_once(spark, scratch):
     spark.createDataFrame([("2\tTwo",)], "line string").coalesce(1).write.parquet(f"{landing_a}/p1")
     spark.createDataFrame([("2\t1",), ("2\t1",)], "line string").coalesce(1).write.parquet(f"{landing_l}/p1")
     run()
-    links = sorted(tuple(r) for r in streams.committed_batches(spark, f"{out}/links").collect())
+    links = sorted(tuple(r) for r in streams.loaded_table(spark, out, "links").collect())
     assert links == [(1, 2), (2, 1), (2, 1)]
-    articles = sorted(tuple(r) for r in streams.committed_batches(spark, f"{out}/articles").collect())
+    articles = sorted(tuple(r) for r in streams.loaded_table(spark, out, "articles").collect())
     assert articles == [(1, "One"), (2, "Two")]
-    bad = streams.committed_batches(spark, f"{out}/quarantine").select("reason").collect()
+    bad = streams.loaded_table(spark, out, "quarantine").select("reason").collect()
     assert sorted(r["reason"] for r in bad) == ["bad_id", "blank"]
