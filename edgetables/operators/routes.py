@@ -142,6 +142,31 @@ def paths_from_parents(parents: DataFrame, max_rounds: int | None = None) -> Dat
     return state.select("id", (F.size("seg") - 1).alias("depth"), F.col("seg").alias("path"))
 
 
+def subtree_totals(parents: DataFrame, value: str = "value", max_rounds: int | None = None) -> DataFrame:
+    """``id, total``: the sum of ``value`` over each vertex of an ``id, parent`` forest and all below it.
+
+    After k rounds every total covers the 2^k - 1 levels below its vertex, so
+    the number of rounds grows with the logarithm of the depth, and no path is
+    ever formed.  A parent without a row of its own is taken as missing.
+    """
+    spark = parents.sparkSession
+    store = RoundStore(spark, new_work_folder(spark, "subtree-totals"))
+    pending = {"n": F.count_if(F.col("above").isNotNull()), "rows": F.count(F.lit(1))}
+    state, seen = store.save_state(0, parents.select("id", F.col("parent").alias("above"), F.col(value).cast("long").alias("total")),
+                                   observe=pending)
+    limit = max_rounds or (math.ceil(math.log2(max(seen["rows"], 2))) + 2)
+    k = 0
+    while seen["n"] > 0:
+        k += 1
+        if k > limit:
+            raise RoundLimitReached("parent pointers do not form a forest (a cycle was found)")
+        below = (state.where("above is not null").groupBy(F.col("above").alias("id")).agg(F.sum("total").alias("below")))
+        higher = state.select(F.col("id").alias("above"), F.col("above").alias("higher"))
+        state, seen = store.save_state(k, state.join(below, "id", "left").join(higher, "above", "left").select(
+            "id", F.col("higher").alias("above"), (F.col("total") + F.coalesce("below", F.lit(0))).alias("total")), observe=pending)
+    return state.select("id", "total")
+
+
 def label_paths(routes: DataFrame, labels: DataFrame, path: str = "path", out: str = "labels",
                 label: str = "label") -> DataFrame:
     """Replace each id of an ordered id array by its label (the id as text when there is none).

@@ -15,6 +15,7 @@ from edgetables.operators.changes import LinkTable, current_links, late_changes,
 from edgetables.operators.pagerank import pagerank_rounds
 from edgetables.plans import tables
 from edgetables.plans.rounds import new_work_folder
+from edgetables.sources.versioned_table import write_once
 from edgetables.streaming import streams
 
 
@@ -67,13 +68,10 @@ def link_refresh_job(spark: SparkSession, folder: str, out: str | None = None) -
     newest = snapshots.agg(F.max("taken_at").alias("at")).first()["at"]
     refreshed = old if newest is None else current_links(
         snapshots.where(F.col("taken_at") == F.lit(newest)), changes.where(F.col("changed_at") > F.lit(newest)))
-    refreshed.write.mode("errorifexists").parquet(f"{out}/links")
-    new = spark.read.parquet(f"{out}/links").select("src", "dst", F.lit(True).alias("_new"))
+    new = write_once(spark, out, "links", lambda: refreshed).select("src", "dst", F.lit(True).alias("_new"))
     both = old.select("src", "dst", F.lit(True).alias("_old")).join(new, ["src", "dst"], "full")
-    (both.where("_old is null or _new is null")
-     .select("src", "dst", F.when(F.col("_old").isNull(), "add").otherwise("remove").alias("correction"))
-     .write.mode("errorifexists").parquet(f"{out}/corrections"))
-    return spark.read.parquet(f"{out}/corrections")
+    return write_once(spark, out, "corrections", lambda: both.where("_old is null or _new is null").select(
+        "src", "dst", F.when(F.col("_old").isNull(), "add").otherwise("remove").alias("correction")))
 
 
 def late_link_changes(spark: SparkSession, folder: str) -> DataFrame:

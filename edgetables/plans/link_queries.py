@@ -8,6 +8,8 @@ session's checkpoint root unless an ``out`` folder is given.
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
@@ -20,9 +22,11 @@ from edgetables.operators.pagerank import (SWEEP_DAMPINGS, SWEEP_ITERATIONS, Ran
                                            pagerank_rounds, top_ranked)
 from edgetables.operators.pagerank import top_rank_mass as rank_mass
 from edgetables.operators.profiles import one_row
+from edgetables.operators.shared_neighbours import most_similar_targets
 from edgetables.plans import tables
-from edgetables.plans.rounds import RoundStore, new_work_folder, read_or_none
+from edgetables.plans.rounds import RoundStore, new_work_folder
 from edgetables.sources import dumps
+from edgetables.sources.versioned_table import run_once, write_once
 
 # The hub article that the hop counts lead to.
 START_PAGE = 1
@@ -318,23 +322,19 @@ def link_rank_sweep(lines_articles: DataFrame, lines_links: DataFrame, out: str,
     Parses both dumps into typed tables with a quarantine, runs the sweep
     with its round state saved under ``out/rounds``, then writes the full
     grid (``out/grid``) and the per-damping stop rows (``out/stops``).
-    Rerunning with the same ``out`` resumes after the last completed round;
+    Rerunning with the same ``out`` resumes after the last completed step;
     ``round_budget`` limits the rounds of one call (None is returned when the
     budget runs out before the sweep is done).
     """
     spark = lines_articles.sparkSession
-    loaded = dumps.DumpLoad(f"{out}/tables/articles", f"{out}/tables/links", f"{out}/tables/quarantine")
-    if read_or_none(spark, loaded.links) is None:
-        loaded = dumps.load_dumps(lines_articles, lines_links, f"{out}/tables")
-    g = PropertyGraph(spark.read.parquet(loaded.articles), spark.read.parquet(loaded.links))
+    loaded, _ = run_once(spark, out, "tables", lambda path: asdict(dumps.load_dumps(lines_articles, lines_links, path)))
+    g = PropertyGraph(spark.read.parquet(f"{loaded}/articles"), spark.read.parquet(f"{loaded}/links"))
     run = run_sweep(g, RoundStore(spark, f"{out}/rounds"), round_budget=round_budget)
     if run is None:
         return None
-    grid = sweep_grid(run)
-    grid.write.mode("errorifexists").parquet(f"{out}/grid")
-    stops = conv.convergence(conv.sweep_percent_change(spark.read.parquet(f"{out}/grid")))
-    stops.write.mode("errorifexists").parquet(f"{out}/stops")
-    return spark.read.parquet(f"{out}/stops").select("damping", "iteration", "mass", "converged")
+    grid = write_once(spark, out, "grid", lambda: sweep_grid(run))
+    return write_once(spark, out, "stops", lambda: conv.convergence(conv.sweep_percent_change(grid)).select(
+        "damping", "iteration", "mass", "converged"))
 
 
 def link_rank_sweep_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -354,6 +354,21 @@ def link_rank_sweep_restart(spark: SparkSession, folder: str, out: str | None =
     return link_rank_sweep(a, lk, out)
 
 
+def related_articles_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Whole "see also" job: for every article the ten that are linked from the most similar places.
+
+    Writes ``out/related_articles`` and returns it: the related articles in
+    order, each with a title and its similarity, the share of common linkers.
+    """
+    def related() -> DataFrame:
+        titles = _one_title(tables.articles(spark, folder))
+        links = tables.links(spark, folder).join(titles.select(F.col("id").alias("dst")), "dst", "left_semi")
+        found = most_similar_targets(links, 10)
+        return (found.join(titles.select(F.col("id").alias("related_id"), "title"), "related_id")
+                .select("id", F.col("rank_no").cast("int"), "related_id", "title", "similarity"))
+    return write_once(spark, out or new_work_folder(spark, "related-articles"), "related_articles", related)
+
+
 # --- the same results stated in SQL (DuckDB), over the tables registered as views by name ---
 
 # Article lines split at tabs with the parsed id, the title and the reason a line is unreadable.
@@ -456,3 +471,16 @@ SELECT a.id, hops.hops FROM (SELECT DISTINCT id FROM arts) a LEFT JOIN hops ON h
 """
 
 LINK_DUMP_LOAD_SQL = PARSED_LINKS_SQL
+
+RELATED_ARTICLES_SQL = f"""
+WITH titles AS (SELECT id, min(title) AS title FROM ({PARSED_ARTICLES_SQL}) GROUP BY id),
+l AS (SELECT DISTINCT src, dst FROM ({PARSED_LINKS_SQL}) WHERE dst IN (SELECT id FROM titles)),
+n AS (SELECT dst, count(*) AS n FROM l GROUP BY dst),
+pairs AS (SELECT a.dst AS id, b.dst AS related_id, count(*) AS shared FROM l a JOIN l b ON a.src = b.src AND a.dst <> b.dst
+         GROUP BY 1, 2),
+r AS (SELECT id, related_id, shared / (x.n + y.n - shared) AS similarity
+      FROM pairs JOIN n x ON x.dst = id JOIN n y ON y.dst = related_id),
+k AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY similarity DESC, related_id) AS rank_no FROM r)
+SELECT k.id, CAST(rank_no AS INTEGER) AS rank_no, related_id, title, similarity
+FROM k JOIN titles t ON t.id = related_id WHERE rank_no <= 10
+"""

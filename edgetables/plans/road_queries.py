@@ -15,9 +15,10 @@ from edgetables.operators.graph import PropertyGraph, aggregate_messages, comple
 from edgetables.operators.profiles import one_row
 from edgetables.operators.propagate import propagate, spread, spread_ids
 from edgetables.operators.routes import (cost_lines, label_paths, path_lines, shortest_costs as costs_from,
-                                         shortest_routes, vertex_label)
+                                         shortest_routes, subtree_totals, vertex_label)
 from edgetables.plans import tables
-from edgetables.plans.rounds import RoundStore, new_work_folder, stored
+from edgetables.plans.rounds import new_work_folder, stored
+from edgetables.sources.versioned_table import write_once
 
 # The usual route source.
 SOURCE = 1
@@ -91,12 +92,9 @@ def max_value_spread_job(spark: SparkSession, folder: str, out: str | None = Non
     """
     out = out or new_work_folder(spark, "max-value")
     g = tables.road_graph(spark, folder)
-    spreadv = spread(g, "value", "max", folder=f"{out}/rounds")
-    result = g.vertices.select("id", "value").join(spreadv, "id", "left").select(
-        "id", "value", F.col("spread").alias("max_value"))
-    result.write.mode("errorifexists").parquet(f"{out}/values")
-    values = spark.read.parquet(f"{out}/values")
-    values.agg(F.max("max_value").alias("max_value")).write.mode("errorifexists").parquet(f"{out}/graph_max")
+    values = write_once(spark, out, "values", lambda: g.vertices.select("id", "value").join(
+        spread(g, "value", "max", folder=f"{out}/rounds"), "id", "left").select("id", "value", F.col("spread").alias("max_value")))
+    write_once(spark, out, "graph_max", lambda: values.agg(F.max("max_value").alias("max_value")))
     return values
 
 
@@ -187,12 +185,14 @@ def route_tree_depths(spark: SparkSession, folder: str, source: int = SOURCE) ->
 def route_traffic(spark: SparkSession, folder: str, source: int = SOURCE) -> DataFrame:
     """How many junctions' chosen routes pass through each junction, its own included.
 
-    Counts are summed per task before the shuffle, so the source, which is on
-    every route, costs no more than any other junction.
+    The chosen routes form a tree, so these are the declared junctions in each
+    one's subtree; no route is written out.
     """
-    routes = stored(_routes(spark, folder, source), "routes")
-    passed = routes.select(F.explode("path").alias("id")).groupBy("id").agg(F.count("*").alias("routes"))
-    return routes.select("id").join(passed, "id", "left").select("id", F.coalesce("routes", F.lit(0)).alias("routes"))
+    g = tables.road_graph(spark, folder)
+    declared = g.vertices.select("id", F.lit(1).alias("value")).distinct()
+    routes = shortest_routes(g, source, all_vertices=True, with_paths=False).where("cost is not null")
+    passed = subtree_totals(routes.join(declared, "id", "left").select("id", "parent", F.coalesce("value", F.lit(0)).alias("value")))
+    return declared.join(passed, "id", "left").select("id", F.coalesce("total", F.lit(0)).alias("routes"))
 
 
 def heaviest_roads(spark: SparkSession, folder: str, source: int = SOURCE) -> DataFrame:
@@ -229,21 +229,16 @@ def shortest_cost_report_job(spark: SparkSession, folder: str, out: str | None =
     """Whole cost job: least costs from the source, written as one report line per junction."""
     out = out or new_work_folder(spark, "cost-report")
     labels = tables.table(spark, folder, "junctions").select("id", "label")
-    costs = shortest_costs(spark, folder, source)
-    costs.write.mode("errorifexists").parquet(f"{out}/costs")
-    costs = spark.read.parquet(f"{out}/costs")
+    costs = write_once(spark, out, "costs", lambda: shortest_costs(spark, folder, source))
     report = costs.join(cost_lines(costs, labels, vertex_label(labels, source)), "id")
-    report.select("line").write.mode("errorifexists").text(f"{out}/report")
+    write_once(spark, out, "report", lambda: report.select("line"), text=True)
     return report.select("id", "cost", "line")
 
 
-def _route_report(spark: SparkSession, folder: str, out: str, source: int, round_budget: int | None):
+def _saved_routes(spark: SparkSession, folder: str, out: str, source: int) -> DataFrame:
+    """All chosen routes, written to ``out/routes``; continues a search that was stopped."""
     g = tables.road_graph(spark, folder)
-    routes = shortest_routes(g, source, folder=f"{out}/rounds", round_budget=round_budget)
-    if routes is None:
-        return None
-    routes.write.mode("errorifexists").parquet(f"{out}/routes")
-    return spark.read.parquet(f"{out}/routes")
+    return write_once(spark, out, "routes", lambda: shortest_routes(g, source, folder=f"{out}/rounds"))
 
 
 def shortest_route_report_job(spark: SparkSession, folder: str, out: str | None = None,
@@ -251,10 +246,10 @@ def shortest_route_report_job(spark: SparkSession, folder: str, out: str | None
     """Whole route job: chosen routes from the source, one labelled report line per junction."""
     out = out or new_work_folder(spark, "route-report")
     labels = tables.table(spark, folder, "junctions").select("id", "label")
-    routes = _route_report(spark, folder, out, source, None)
+    routes = _saved_routes(spark, folder, out, source)
     labelled = label_paths(routes.select("id", "cost", "path"), labels)
     report = labelled.join(path_lines(labelled, labels, vertex_label(labels, source)), "id")
-    report.select("line").write.mode("errorifexists").text(f"{out}/report")
+    write_once(spark, out, "report", lambda: report.select("line"), text=True)
     return report.select("id", "cost", "path", "line")
 
 
@@ -262,10 +257,8 @@ def shortest_route_restart(spark: SparkSession, folder: str, out: str | None = N
                            first_budget: int = 3) -> DataFrame:
     """The route job stopped after ``first_budget`` rounds and resumed from its saved rounds."""
     out = out or new_work_folder(spark, "route-report")
-    routes = _route_report(spark, folder, out, source, first_budget)
-    if routes is None:
-        routes = _route_report(spark, folder, out, source, None)
-    return routes.select("id", "cost", "path")
+    shortest_routes(tables.road_graph(spark, folder), source, folder=f"{out}/rounds", round_budget=first_budget)
+    return _saved_routes(spark, folder, out, source).select("id", "cost", "path")
 
 
 # --- the same results stated in SQL (DuckDB), over the tables registered as views by name ---

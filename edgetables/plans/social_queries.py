@@ -16,8 +16,10 @@ from edgetables.operators.components import connected_components, triangle_count
 from edgetables.operators.graph import PropertyGraph, triplets
 from edgetables.operators.pagerank import SWEEP_DAMPINGS, SWEEP_ITERATIONS, pagerank_rounds, top_ranked
 from edgetables.operators.propagate import spread
+from edgetables.operators.shared_neighbours import contacts_of_contacts
 from edgetables.plans import tables
 from edgetables.plans.rounds import new_work_folder, stored
+from edgetables.sources.versioned_table import write_once
 
 
 def _persons(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,14 +45,29 @@ def social_graph_build(spark: SparkSession, folder: str, out: str | None = None)
     """
     out = out or new_work_folder(spark, "social-graph")
     g = PropertyGraph(_persons(spark, folder), _relations(spark, folder))
-    g.vertices.write.mode("errorifexists").parquet(f"{out}/vertices")
-    g.edges.write.mode("errorifexists").parquet(f"{out}/edges")
-    vertices = spark.read.parquet(f"{out}/vertices")
-    PropertyGraph(vertices, g.edges).repeated_ids().agg(F.count(F.lit(1)).alias("repeated_ids")) \
-        .write.mode("errorifexists").parquet(f"{out}/repeated_ids")
+    vertices = write_once(spark, out, "vertices", lambda: g.vertices)
+    write_once(spark, out, "edges", lambda: g.edges)
+    write_once(spark, out, "repeated_ids", lambda: PropertyGraph(vertices, g.edges).repeated_ids().agg(
+        F.count(F.lit(1)).alias("repeated_ids")))
     return vertices
 
 
+def friend_suggestions_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Whole suggestion job: for every person the ten strangers whom most of their contacts follow or befriend.
+
+    Contacts are those whom a person follows or befriends; whoever a person
+    has any relation to is no stranger.  Writes ``out/suggestions`` and returns it.
+    """
+    def suggestions() -> DataFrame:
+        persons = _persons(spark, folder).groupBy("id").agg(F.min("name").alias("name"))
+        relations = _edges(_relations(spark, folder))
+        contacts = relations.where(normalize_relationship("relationship").isin("friend", "follow"))
+        found = contacts_of_contacts(contacts, relations, persons, 10)
+        return (found.join(persons.withColumnRenamed("id", "suggested_id"), "suggested_id")
+                .select("id", F.col("rank_no").cast("int"), "suggested_id", "name", F.col("shared").cast("long")))
+    return write_once(spark, out or new_work_folder(spark, "friend-suggestions"), "suggestions", suggestions)
+
+
 def relation_triplets(spark: SparkSession, folder: str) -> DataFrame:
     """Every relation joined with both persons' name and age."""
     g = PropertyGraph(_persons(spark, folder), _relations(spark, folder))
@@ -253,3 +270,16 @@ triangles AS (SELECT x.a AS id, count(*) AS n FROM n x JOIN n y ON y.a = x.a AND
 SELECT p.id, (SELECT count(*) FROM n WHERE n.a = p.id) AS neighbours, coalesce(t.n, 0) AS triangles
 FROM (SELECT DISTINCT id FROM persons) p LEFT JOIN triangles t ON t.id = p.id
 """
+
+FRIEND_SUGGESTIONS_SQL = r"""
+WITH known AS (SELECT DISTINCT src, dst FROM relations WHERE src IS NOT NULL AND dst IS NOT NULL),
+c AS (SELECT DISTINCT src, dst FROM relations WHERE src IS NOT NULL AND dst IS NOT NULL
+      AND lower(regexp_replace(relationship, '^\s+|\s+$', '', 'g')) IN ('friend', 'follow')),
+p AS (SELECT id, min(name) AS name FROM persons GROUP BY id),
+s AS (SELECT a.src AS id, b.dst AS suggested_id, count(*) AS shared FROM c a JOIN c b ON a.dst = b.src
+      WHERE a.src <> b.dst GROUP BY 1, 2),
+k AS (SELECT s.*, p.name, row_number() OVER (PARTITION BY s.id ORDER BY shared DESC, suggested_id) AS rank_no
+      FROM s JOIN p ON p.id = suggested_id
+      WHERE s.id IN (SELECT id FROM persons) AND (s.id, suggested_id) NOT IN (SELECT (src, dst) FROM known))
+SELECT id, CAST(rank_no AS INTEGER) AS rank_no, suggested_id, name, shared FROM k WHERE rank_no <= 10
+"""

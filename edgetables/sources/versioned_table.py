@@ -183,21 +183,31 @@ class VersionedTable:
         return untouched.union(self.merge(touched).select(*columns))
 
 
-def write_once(spark: SparkSession, folder: str, name: str, make: Callable[[], DataFrame], text: bool = False) -> DataFrame:
-    """A job's output ``folder/name``: written at the first call, only read at later ones.
+def run_once(spark: SparkSession, folder: str, name: str, write: Callable[[str], dict | None]) -> tuple[str, dict]:
+    """The path of a job's finished step ``folder/name``, which ``write(path)`` fills at the first call only.
 
-    A write that stopped half-way doesn't count; the next call writes to a
+    A write that stopped half-way doesn't count: the next call writes to a
     folder of its own, ``name-<id>``, and the commit record names the right one.
+    Also returns what ``write`` returned.
     """
     commits = CommitLog(spark, f"{folder}/_commits/{name}")
     done = commits.latest()
     if done is None:
-        rows = make()
         target = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
         free = not target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
-        done = {"folder": name if free else f"{name}-{uuid.uuid4().hex[:12]}", "schema": rows.schema.jsonValue()}
-        writer = rows.write.mode("errorifexists")
-        (writer.text if text else writer.parquet)(f"{folder}/{done['folder']}")
+        done = {"folder": name if free else f"{name}-{uuid.uuid4().hex[:12]}"}
+        done["result"] = write(f"{folder}/{done['folder']}") or {}
         commits.add(done)
-    reader = spark.read.schema(StructType.fromJson(done["schema"]))
-    return (reader.text if text else reader.parquet)(f"{folder}/{done['folder']}")
+    return f"{folder}/{done['folder']}", done["result"]
+
+
+def write_once(spark: SparkSession, folder: str, name: str, make: Callable[[], DataFrame], text: bool = False) -> DataFrame:
+    """A job's output table ``folder/name``: made and written at the first call, only read at later ones."""
+    def write(path: str) -> dict:
+        rows = make()
+        writer = rows.write.mode("errorifexists")
+        (writer.text if text else writer.parquet)(path)
+        return rows.schema.jsonValue()
+    path, schema = run_once(spark, folder, name, write)
+    reader = spark.read.schema(StructType.fromJson(schema))
+    return (reader.text if text else reader.parquet)(path)

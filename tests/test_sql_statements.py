@@ -42,6 +42,8 @@ SINGLE_PASS = [
     (S.relationship_counts, S.RELATIONSHIP_COUNTS_SQL),
     (S.follower_counts, S.FOLLOWER_COUNTS_SQL),
     (S.social_triangles, S.SOCIAL_TRIANGLES_SQL),
+    (L.related_articles_job, L.RELATED_ARTICLES_SQL),
+    (S.friend_suggestions_job, S.FRIEND_SUGGESTIONS_SQL),
 ]
 
 ITERATIVE = [
