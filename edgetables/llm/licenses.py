@@ -1,6 +1,6 @@
 """License notices in documents, by an exact set-similarity join.
 
-Words of the notices are ordered by how often the documents use them, rarest
+Words of the notices are ordered by how many documents use them, rarest
 first.  A block of text that holds a given share of a notice's words must hold
 one of its first few words in that order, so only the places of those words are
 looked at (prefix filter), if the block has enough words (length filter) and
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from edgetables.llm.shared import stored
 
-#: Words of ASCII letters, digits and all characters beyond ASCII.
-WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]++"
+#: Words consist of ASCII letters, digits and all characters beyond ASCII.
+SEPARATORS = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
 
 #: License labels and the sentences by which texts are placed under them.
 NOTICES = (
@@ -37,33 +37,28 @@ NOTICES = (
 )
 
 
-def small_letters(word: Column) -> Column:
-    """A-Z in lower case; all other characters stay."""
-    # lower() is faster, and does the same to words that are plain ASCII.
-    return F.when(F.octet_length(word) == F.length(word), F.lower(word)).otherwise(
-        F.translate(word, string.ascii_uppercase, string.ascii_lowercase))
-
-
 def words(text: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+    """The words of a column, A-Z in lower case; other capitals stay."""
+    spaced = F.translate(text, string.ascii_uppercase + SEPARATORS, string.ascii_lowercase + " " * len(SEPARATORS))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def notice_table(docs: DataFrame, phrases: Iterable[tuple[str, str]], notices: Iterable[tuple[str, str]], share: float) -> DataFrame:
     """One row per notice: notice (number), label, phrase, words, tokens (its different words) and least (how many must be there)."""
     rows = [(label, text, True) for label, text in phrases] + [(label, text, False) for label, text in notices]
     given = docs.sparkSession.createDataFrame([(i, *row) for i, row in enumerate(rows)], "notice int, label string, text string, phrase boolean")
-    return (given.withColumn("words", F.transform(words("text"), small_letters)).withColumn("tokens", F.array_distinct("words"))
+    return (given.withColumn("words", words("text")).withColumn("tokens", F.array_distinct("words"))
             .where("size(tokens) > 0")
             .withColumn("least", F.when(F.col("phrase"), F.size("tokens")).otherwise(F.ceil(F.size("tokens") * F.lit(share)).cast("int")))
             .drop("text"))
 
 
 def prefix_index(docs: DataFrame, notices: DataFrame) -> DataFrame:
-    """The first words of every notice by their frequency in all documents: token, and what to compare behind it."""
-    vocabulary = notices.select(F.explode("tokens").alias("token")).distinct()
-    used = docs.select(F.posexplode_outer(words("text")).alias("at", "word")).select(small_letters(F.col("word")).alias("token"))
+    """The first words of every notice by how many documents use them: token, and what to compare behind it."""
     # The notices come from the caller's memory, so their words fit every task.
-    counts = stored(used.join(F.broadcast(vocabulary), "token").groupBy("token").agg(F.count("*").alias("n")), "licenses")
+    vocabulary = word_list(notices.select(F.explode("tokens").alias("token")))
+    counts = stored(docs.select(F.explode(F.array_intersect(words("text"), F.array(*map(F.lit, vocabulary)))).alias("token"))
+                    .groupBy("token").agg(F.count("*").alias("n")), "licenses")
     ordered = (notices.select("notice", F.explode("tokens").alias("token")).join(counts, "token", "left")
                .groupBy("notice").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "token"))).alias("_order")))
     return stored(notices.join(ordered, "notice").withColumn("tokens", F.col("_order.token"))
@@ -74,6 +69,10 @@ def prefix_index(docs: DataFrame, notices: DataFrame) -> DataFrame:
                           (F.array_position("words", F.col("token")) - 1).cast("int").alias("word_at")), "licenses")
 
 
+def word_list(tokens: DataFrame) -> list[str]:
+    return [row["token"] for row in tokens.distinct().orderBy("token").collect()]
+
+
 def find_notices(docs: DataFrame, phrases: Iterable[tuple[str, str]], notices: Iterable[tuple[str, str]] = NOTICES,
                  share: float = 0.8) -> DataFrame:
     """Find (label, text) notices in all documents: doc_id, n_words and ``found``.
@@ -90,18 +89,22 @@ def find_notices(docs: DataFrame, phrases: Iterable[tuple[str, str]], notices: I
     """
     docs = docs.select("doc_id", "text")
     index = prefix_index(docs, notice_table(docs, phrases, notices, share))
-    # The last, null element stands for the document itself, which stays if nothing is found.
+    first_words = word_list(index.select("token"))
     read = docs.select("doc_id", F.xxhash64("text").alias("_text"), F.spark_partition_id().alias("_part"),
                        F.coalesce(words("text"), F.array().cast("array<string>")).alias("_words"))
-    each = read.select("*", F.posexplode_outer(F.array_append("_words", F.lit(None).cast("string"))).alias("_at", "_word"))
-    hits = each.join(F.broadcast(index), small_letters(F.col("_word")) == F.col("token"), "left").where("_word is null or token is not null")
+    places = F.filter(F.transform("_words", lambda word, at: F.struct(at.alias("at"), word.alias("word"))),
+                      lambda place: place["word"].isin(first_words))
+    # The last, null element stands for the document itself, which stays if nothing is found.
+    each = read.select("*", F.explode(F.array_append(places, F.lit(None))).alias("_place")).select(
+        "*", F.col("_place.at").alias("_at"), F.col("_place.word").alias("_word"))
+    hits = each.join(F.broadcast(index), F.col("_word") == F.col("token"), "left")
     n = F.size("words")
     block = F.floor(F.col("_at") / n).cast("int")
     starts = (F.when(F.col("token").isNull(), F.array().cast("array<int>"))
               .when(F.col("phrase"), F.array(F.col("_at") - F.col("word_at")))
               .otherwise(F.array(block * n, (block - 1) * n)))
     length = F.when(F.col("phrase"), n).otherwise(2 * n)
-    there = lambda start: F.transform(F.slice("_words", start + 1, length), small_letters)
+    there = lambda start: F.slice("_words", start + 1, length)
     common = lambda start: F.when(F.col("phrase"), F.when(there(start) == F.col("words"), F.col("n_tokens")).otherwise(0)).otherwise(
         F.size(F.array_intersect(there(start), "rest")))
     long_enough = F.filter(starts, lambda start: (start >= 0) & (F.size("_words") - start >= F.col("least")))
@@ -113,7 +116,8 @@ def find_notices(docs: DataFrame, phrases: Iterable[tuple[str, str]], notices: I
                    .groupBy("doc_id", "_text", "_part", "n_words")
                    .agg(F.count_if("_itself").alias("_copies"), F.collect_set("_find").alias("found")))
     # A block can be found by several of its words; the one that comes first in order sees all it has in common.
-    best = F.filter("found", lambda x: ~F.exists("found", lambda y: (y["label"] == x["label"]) & (y["phrase"] == x["phrase"])
-                                                 & (y["start"] == x["start"]) & (y["share"] > x["share"])))
-    return (by_document.withColumn("found", F.array_sort(best)).withColumn("_copy", F.explode(F.expr("sequence(1, _copies)")))
+    ordered = by_document.withColumn("_found", F.array_sort("found"))
+    place = lambda find: F.struct(find["label"], find["phrase"], find["start"])
+    best = F.filter("_found", lambda find, at: F.coalesce(place(find) != place(F.get("_found", at + 1)), F.lit(True)))
+    return (ordered.withColumn("found", best).withColumn("_copy", F.explode(F.expr("sequence(1, _copies)")))
             .select("doc_id", "n_words", "found"))
