@@ -15,11 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from edgetables.llm.shared import stored
+from edgetables.llm.shared import give_back_memory, row_function, stored
 from edgetables.llm.shingles import shingle_hashes
 
 KINDS = ("email", "ip", "card", "phone")
@@ -151,6 +152,8 @@ def find_mentions(docs: DataFrame) -> DataFrame:
             frame = pd.DataFrame(out, columns=["doc_id", "text_key", "start", "end", "kind", "value", "context"])
             # Beside a null, the frame holds whole numbers as floating ones, which cuts them.
             yield frame.assign(context=pd.array([row[-1] for row in out], dtype="Int64"))
+            del out, frame
+            give_back_memory()
 
     return docs.select("doc_id", "text").mapInPandas(rows, MENTIONS)
 
@@ -178,6 +181,8 @@ def count_contexts(docs: DataFrame, contexts: DataFrame) -> DataFrame:
                 hits.append(hashes[wanted[hashes % CONTEXT_BITS]])
             values, times = np.unique(np.concatenate(hits or [np.empty(0, "<u8")]), return_counts=True)
             yield pd.DataFrame({"context": values.view(np.int64), "total": times})
+            del hits, values, times
+            give_back_memory()
 
     return (docs.select("text").mapInPandas(count, "context long, total long").groupBy("context").agg(F.sum("total").alias("total"))
             .join(contexts, "context"))
@@ -242,14 +247,6 @@ def redact(docs: DataFrame) -> DataFrame:
 
     Spans that overlap are replaced together, under the kind of the first.
     """
-    @F.pandas_udf("long")
-    def key(text: pd.Series) -> pd.Series:
-        return pd.Series([text_key(t) for t in text.fillna("")], dtype="int64")
-
-    @F.pandas_udf("string")
-    def clean(text: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([without(t, s) for t, s in zip(text, spans)], dtype=object)
-
     def without(text: str | None, spans) -> str | None:
         if text is None or spans is None:
             return text
@@ -260,7 +257,10 @@ def redact(docs: DataFrame) -> DataFrame:
             at = max(at, end)
         return "".join([*out, text[at:]])
 
-    found = stored(find_personal_data(docs), "pii").select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), "spans")
-    keyed = docs.withColumn("_text_key", key("text"))
-    return (keyed.join(found, keyed["doc_id"].eqNullSafe(found["_doc"]) & (keyed["_text_key"] == found["_key"]), "left")
-            .withColumn("text", clean("text", "spans")).select(*docs.columns))
+    key = row_function(lambda: lambda text: text_key(text or ""), "long", pa.int64())
+    clean = row_function(lambda: lambda row: without(row["text"], row["spans"]), "string", pa.string())
+    found = stored(find_personal_data(docs), "pii").select(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key"), "spans")
+    # Inside a struct, the table's own columns can't clash with these.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), key("text").alias("key"))
+    return (rows.join(found, F.col("row.doc_id").eqNullSafe(F.col("found_id")) & (F.col("key") == F.col("found_key")), "left")
+            .select(F.col("row").withField("text", clean(F.struct("row.text", "spans"))).alias("row")).select("row.*"))

@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable
+from typing import Any, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgetables.plans.rounds import new_work_folder
 
+#: Rows that a Python function turns into Python objects at once.
+ROWS_AT_ONCE = 250
+
 
 def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a fresh folder in the shared work area and read it back.
@@ -19,6 +27,37 @@ def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def give_back_memory() -> None:
+    """Return to the system what this Python process has freed.
+
+    Spark keeps its Python workers from task to task, and Arrow and the C
+    library keep freed memory for later.  Without this call, every worker would
+    stay as large as its largest batch made it.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
+def row_function(prepare: Callable[[], Callable[[Any], Any]], returns: str, arrow_type: pa.DataType) -> Callable[..., Column]:
+    """A column function that applies Python code to each value, in bounded memory.
+
+    ``prepare`` runs once per task and returns the function of one value; a
+    struct arrives as a dictionary.  Spark sends thousands of rows at a time,
+    but only ``ROWS_AT_ONCE`` of them and their results are held as objects.
+    """
+    @F.arrow_udf(returns)
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        of_value = prepare()
+        for batch in batches:
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                yield pa.array([of_value(value) for value in batch.slice(at, ROWS_AT_ONCE).to_pylist()], arrow_type)
+            give_back_memory()
+
+    return apply
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -13,13 +13,13 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgetables.llm.components import connected_components
-from edgetables.llm.shared import stored
+from edgetables.llm.shared import row_function, stored
 from edgetables.llm.shingles import shingle_hashes
+from edgetables.operators.components import connected_components
 
 SEED = 42
 SEGMENT_BITS = 2
@@ -43,10 +43,7 @@ def fingerprint(text: str | None, shingle: int) -> int:
 
 def with_fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
     """Return ``doc_id`` and ``fingerprint`` (bigint) of every document."""
-    @F.pandas_udf("long")
-    def of(text: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t, shingle) for t in text], dtype="int64")
-
+    of = row_function(lambda: lambda text: fingerprint(text, shingle), "long", pa.int64())
     return docs.select("doc_id", of("text").alias("fingerprint"))
 
 

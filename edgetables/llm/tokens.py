@@ -9,9 +9,10 @@ from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from edgetables.llm.shared import row_function
 
 #: Half of the encoded words that one worker process keeps (about 35 MB), and the longest it keeps.
 KEPT_WORDS, KEPT_LENGTH = 150_000, 60
@@ -104,9 +105,8 @@ def token_ids(text: str, tokenizer_file: str, end_id: int) -> Column:
     tokenizer_json = Path(tokenizer_file).read_text(encoding="utf-8")
     end = np.array([end_id], dtype="<u4").tobytes()
 
-    @F.pandas_udf("binary")
-    def ids(texts: pd.Series) -> pd.Series:
+    def prepare() -> Callable[[str | None], bytes]:
         encode = encoder(tokenizer_json)
-        return pd.Series([encode(text) + end for text in texts], dtype=object)
+        return lambda text: encode(text) + end
 
-    return ids(text)
+    return row_function(prepare, "binary", pa.binary())(text)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from edgetables.llm import mixing, pii, quality, rules, simhash, sketches
-from edgetables.llm.components import connected_components
+from edgetables.operators.components import connected_components
 
 
 def least_reachable(nodes, links):
@@ -189,6 +189,14 @@ def test_context_reveals_numbers_in_unknown_formats(spark):
     assert pii.redact(docs.limit(0)).count() == 0
 
 
+def test_redaction_keeps_columns_of_any_name(spark):
+    rows = [(1, "write to a@example.com", "x", 2, None), (None, None, "y", 3, "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, spans string, key int, row string")
+    clean = pii.redact(docs)
+    assert clean.columns == docs.columns
+    assert {tuple(r) for r in clean.collect()} == {(1, "write to [EMAIL]", "x", 2, None), (None, None, "y", 3, "z")}
+
+
 def test_context_reveals_brackets_and_spelled_out_addresses(spark):
     # Made-up numbers and addresses.
     rows = [(i, f"{'abc'[i % 3]} then please phone me +1 202 555 01{i:02d} or write to user{i}@example.com today") for i in range(8)]
