@@ -2,7 +2,9 @@
 
 Two classifiers see different sides of a document: its text, and what is known
 about its page (source, language, length).  In each round either one labels
-documents of which it is sure, and these train the other.  At the end both are
+all unlabelled documents of which it is sure, and these train the other.  Spark
+keeps the features of these documents and sums what a training step needs, so
+none is left out and the sums stay small.  At the end both classifiers are
 calibrated on labelled documents that neither has seen, and a third, small
 model weighs them against each other.
 """
@@ -10,13 +12,18 @@ model weighs them against each other.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SOURCE_SLOTS = 32
+from edgetables.llm.shared import row_function, stored
+
+#: Features of the content view, and slots for sources in the metadata view.
+CONTENT_FEATURES, SOURCE_SLOTS = 12, 32
+SCORES = "struct<content_score: double, metadata_score: double, quality: double>"
 
 
 def content_features(text: str | None) -> list[float]:
@@ -49,20 +56,26 @@ class Logistic:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> Logistic:
-        mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-9
-        a = np.column_stack([np.ones(len(x)), (x - mean) / scale])
-        ridge = penalty * np.eye(a.shape[1])
-        ridge[0, 0] = 1e-3
-        weights = np.zeros(a.shape[1])
-        for _ in range(25):  # Newton's method
-            p = 1 / (1 + np.exp(-np.clip(a @ weights, -30, 30)))
-            slope = a.T @ (y - p) - ridge @ weights
-            step = np.linalg.solve((a * (p * (1 - p))[:, None]).T @ a + ridge, slope)
-            weights = weights + step
-            if np.abs(step).max() < 1e-6:
+    def fit(cls, x: np.ndarray, y: np.ndarray) -> Logistic:
+        model = cls(x.mean(axis=0), x.std(axis=0) + 1e-9, np.zeros(x.shape[1] + 1))
+        for _ in range(25):
+            model, moved = model.improved(*model.sums(x, y))
+            if moved < 1e-6:
                 break
-        return cls(mean, scale, weights)
+        return model
+
+    def sums(self, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Slope and curvature of the likelihood; those of several sets of rows add up."""
+        a = np.column_stack([np.ones(len(x)), (x - self.mean) / self.scale])
+        p = 1 / (1 + np.exp(-np.clip(a @ self.weights, -30, 30)))
+        return a.T @ (y - p), (a * (p * (1 - p))[:, None]).T @ a
+
+    def improved(self, slope: np.ndarray, curvature: np.ndarray, penalty: float = 1.0) -> tuple[Logistic, float]:
+        """The model after one step of Newton's method, and how far its weights moved at most."""
+        ridge = penalty * np.eye(len(self.weights))
+        ridge[0, 0] = 1e-3
+        step = np.linalg.solve(curvature + ridge, slope - ridge @ self.weights)
+        return Logistic(self.mean, self.scale, self.weights + step), float(np.abs(step).max())
 
     def logit(self, x: np.ndarray) -> np.ndarray:
         return np.clip(self.weights[0] + ((x - self.mean) / self.scale) @ self.weights[1:], -30, 30)
@@ -85,74 +98,102 @@ class CoTrained:
         return np.column_stack([c.logit(v.logit(x)[:, None]) for c, v, x in zip(self.calibration, self.views, sides)])
 
 
-def co_train(sides: list[np.ndarray], labels: np.ndarray, rounds: int = 3, sure: float = 0.98, per_round: int = 2000) -> CoTrained:
-    """Train on rows of two feature matrices; ``labels`` holds 1, 0, or NaN for unlabelled rows.
+def sides_of(features: list[bytes]) -> list[np.ndarray]:
+    """The feature matrices of both views from packed rows."""
+    rows = np.frombuffer(b"".join(features), "<f4").astype(float).reshape(len(features), -1)
+    return [rows[:, :CONTENT_FEATURES], rows[:, CONTENT_FEATURES:]]
+
+
+def packed_features(row: dict) -> bytes:
+    """The features of both views of a document with text, source and lang."""
+    length = None if row["text"] is None else len(row["text"])
+    return np.array(content_features(row["text"]) + metadata_features(row["source"], row["lang"], length), "<f4").tobytes()
+
+
+def pseudo_labelled_sums(unlabelled: DataFrame, teachers: list[Logistic], views: list[Logistic], sure: float) -> list[tuple]:
+    """Per view: how many documents the other view is sure of, and their slope and curvature."""
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = [[0, np.zeros(n), np.zeros((n, n))] for n in (len(view.weights) for view in views)]
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            sides = sides_of(batch.column("features").to_pylist())
+            for side, total in enumerate(totals):
+                p = 1 / (1 + np.exp(-teachers[1 - side].logit(sides[1 - side])))
+                certain = np.maximum(p, 1 - p) >= sure
+                slope, curvature = views[side].sums(sides[side][certain], np.round(p[certain]))
+                total[0], total[1], total[2] = total[0] + int(certain.sum()), total[1] + slope, total[2] + curvature
+        for side, (n, slope, curvature) in enumerate(totals):
+            values = [float(n), *slope, *curvature.reshape(-1)]
+            yield pa.RecordBatch.from_pydict({"side": [side] * len(values), "at": list(range(len(values))), "value": values})
+
+    cells = unlabelled.mapInArrow(summed, "side long, at long, value double").groupBy("side", "at").agg(F.sum("value").alias("value"))
+    sizes = [len(view.weights) for view in views]
+    found = [np.zeros(1 + n + n * n) for n in sizes]
+    for row in cells.collect():  # some 2,100 numbers, whatever the number of documents
+        found[row["side"]][row["at"]] = row["value"]
+    return [(x[0], x[1:n + 1], x[n + 1:].reshape(n, n)) for x, n in zip(found, sizes)]
+
+
+def co_train(sides: list[np.ndarray], labels: np.ndarray, unlabelled: DataFrame, rounds: int = 3, steps: int = 5,
+             sure: float = 0.98) -> CoTrained:
+    """Train on labelled rows of two feature matrices and on a table of unlabelled ``features``.
 
     Every third labelled row is kept for calibration.  In each round a view
-    hands the other at most ``per_round`` rows, its surest first.
+    labels all documents of which it is ``sure`` for the other, which takes
+    ``steps`` training steps with them.  Together they weigh at most as much as
+    the labelled rows, so labels keep their say in a corpus of any size.
     """
-    labelled = np.flatnonzero(~np.isnan(labels))
-    held, first = labelled[::3], np.setdiff1d(labelled, labelled[::3])
+    rows = np.arange(len(labels))
+    held, first = rows[::3], np.setdiff1d(rows, rows[::3])
     if len(np.unique(labels[first])) < 2:
-        first = held = labelled
-    known = [dict(zip(first.tolist(), labels[first])) for _ in sides]
-    open_rows = np.flatnonzero(np.isnan(labels))
-    fit = lambda side: Logistic.fit(sides[side][list(known[side])], np.array(list(known[side].values())))
-    views = [fit(0), fit(1)]
-    for _ in range(rounds):
-        for side, other in ((0, 1), (1, 0)):
-            rows = np.array([row for row in open_rows.tolist() if row not in known[other]], dtype=int)
-            p = 1 / (1 + np.exp(-views[side].logit(sides[side][rows])))
-            certain = np.maximum(p, 1 - p)
-            best = np.argsort(-certain, kind="stable")[:per_round]
-            best = best[certain[best] >= sure]
-            known[other].update(zip(rows[best].tolist(), np.round(p[best])))
-        views = [fit(0), fit(1)]
+        first = held = rows
+    views = [Logistic.fit(x[first], labels[first]) for x in sides]
+    for _ in range(rounds if unlabelled.head(1) else 0):
+        teachers = views
+        # A step from weights that fit other labels well can overshoot; one from zero can't.
+        views = [Logistic(view.mean, view.scale, np.zeros(len(view.weights))) for view in views]
+        for _ in range(steps):
+            improved = []
+            for view, x, (n, slope, curvature) in zip(views, sides, pseudo_labelled_sums(unlabelled, teachers, views, sure)):
+                weight = min(1.0, len(first) / max(1.0, n))
+                own_slope, own_curvature = view.sums(x[first], labels[first])
+                improved.append(view.improved(own_slope + weight * slope, own_curvature + weight * curvature)[0])
+            views = improved
     calibration = [Logistic.fit(v.logit(x[held])[:, None], labels[held]) for v, x in zip(views, sides)]
     model = CoTrained(views, calibration, views[0])
     model.combined = Logistic.fit(model.calibrated([x[held] for x in sides]), labels[held])
     return model
 
 
-def features() -> tuple[Column, Column]:
-    """Columns with the features of both views, from text, source and lang."""
-    @F.pandas_udf("array<double>")
-    def content(text: pd.Series) -> pd.Series:
-        return pd.Series([content_features(t) for t in text])
-
-    @F.pandas_udf("array<double>")
-    def metadata(source: pd.Series, lang: pd.Series, length: pd.Series) -> pd.Series:
-        return pd.Series([metadata_features(*row) for row in zip(source, lang, length)])
-
-    return content("text"), metadata("source", "lang", F.length("text").cast("double"))
-
-
 def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> CoTrained | None:
-    """Fit the classifier on at most ``sample_rows`` labelled and as many unlabelled documents.
+    """Fit the classifier on at most ``sample_rows`` labelled documents and all unlabelled ones.
 
-    Samples are the documents with the least hash of doc_id, so reruns agree.
-    Returns None if the labels do not hold both good and bad documents.
+    The labelled sample are the documents with the least hash of doc_id, so
+    reruns agree; of documents that share an id, the one with the least features
+    counts, with the least of its labels.  Returns None if the labels do not
+    hold both good and bad documents.
     """
-    chosen = lambda ids: ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    usable = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("double").alias("label"))
-    given = chosen(docs.select("doc_id").join(usable, "doc_id").groupBy("doc_id").agg(F.min("label").alias("label")))
-    others = chosen(docs.select("doc_id").join(usable, "doc_id", "left_anti").distinct()).withColumn("label", F.lit(None).cast("double"))
-    content, metadata = features()
-    # At most twice sample_rows ids.
-    rows = docs.join(F.broadcast(given.union(others)), "doc_id").select(
-        "doc_id", "label", content.alias("content"), metadata.alias("metadata")).toPandas()
-    if rows["label"].nunique() < 2:
+    usable = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("double").alias("label"))
+    features = row_function(lambda: packed_features, "binary", pa.binary())
+    known = stored(docs.select("doc_id", features(F.struct("text", "source", "lang")).alias("features"))
+                   .join(usable, "doc_id", "left"), "quality", compression="zstd")
+    sample = (known.where("label is not null").groupBy("doc_id").agg(F.min("features").alias("features"), F.min("label").alias("label"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).toPandas())
+    if sample["label"].nunique() < 2:
         return None
-    rows = rows.drop_duplicates("doc_id").sort_values("doc_id")
-    return co_train([np.stack(rows["content"].to_list()), np.stack(rows["metadata"].to_list())], rows["label"].to_numpy(float))
+    return co_train(sides_of(sample["features"].map(bytes).to_list()), sample["label"].to_numpy(float),
+                    known.where("label is null").select("features"))
 
 
 def score(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """Score all documents: adds content_score, metadata_score, quality (0 to 1) and kept to ``docs``.
 
     Reads doc_id, text, source and lang; a null text counts as empty, a null
-    source or language as a value of its own.  Without labels of both kinds
-    there is nothing to learn: scores are null and every document is kept.
+    source or language as a value of its own.  Columns of ``docs`` with the
+    names of the new ones are replaced.  Repeated rows are all scored, alike; an
+    empty table gives an empty result.  Without labels of both kinds there is
+    nothing to learn: scores are null and every document is kept.
     """
     names = ["content_score", "metadata_score", "quality"]
     docs = docs.drop(*names, "kept")
@@ -160,9 +201,9 @@ def score(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     if model is None:
         return docs.withColumns({n: F.lit(None).cast("double") for n in names}).withColumn("kept", F.lit(True))
 
-    @F.pandas_udf("content_score double, metadata_score double, quality double")
-    def scores(content: pd.Series, metadata: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(model.scores([np.stack(content.to_list()), np.stack(metadata.to_list())]), columns=names)
+    def scores(row: dict) -> dict:
+        return dict(zip(names, model.scores(sides_of([packed_features(row)]))[0].tolist()))
 
-    return (docs.withColumn("_scores", scores(*features())).select(*docs.columns, "_scores.*")
+    scored = row_function(lambda: scores, SCORES, pa.struct([(name, pa.float64()) for name in names]))
+    return (docs.withColumn("_scores", scored(F.struct("text", "source", "lang"))).select(*docs.columns, "_scores.*")
             .withColumn("kept", F.col("quality") >= least))

@@ -158,10 +158,26 @@ def test_classifier_separates_held_out_documents(spark, documents):
     labels = docs.where("doc_id < 450").select("doc_id", F.col("truth").alias("quality"))
     scored = quality.score(docs, labels)
     assert scored.where("doc_id >= 450 and kept = (truth = 1)").count() >= 440
+    few = quality.score(docs.where("doc_id < 300"), labels.where("doc_id < 120"))
+    assert few.where("kept = (truth = 1)").count() >= 290
     kept = quality.score(documents, labels.limit(0))
     assert kept.where("kept").count() == documents.count() and kept.where("quality is not null").count() == 0
 
 
+def test_every_sure_unlabelled_document_trains_the_other_view(spark):
+    pick = np.random.default_rng(3)
+    rows = pick.normal(size=(500, quality.CONTENT_FEATURES + 5)).astype("<f4")
+    labels = (rows[:, 0] + rows[:, -1] > 0).astype(float)
+    sides = quality.sides_of([row.tobytes() for row in rows])
+    views = [quality.Logistic.fit(x[:100], labels[:100]) for x in sides]
+    table = spark.createDataFrame([(bytearray(row.tobytes()),) for row in rows], "features binary").repartition(7)
+    for side, (n, slope, curvature) in enumerate(quality.pseudo_labelled_sums(table, views, views, sure=0.7)):
+        p = 1 / (1 + np.exp(-views[1 - side].logit(sides[1 - side])))
+        certain = (p >= 0.7) | (p <= 0.3)
+        want = views[side].sums(sides[side][certain], (p[certain] > 0.5).astype(float))
+        assert n == certain.sum() > 50 and np.allclose(slope, want[0]) and np.allclose(curvature, want[1])
+
+
 def test_formats_match_plain_patterns():
     def by_pattern(text):
         found = [(m.start(), 0, m.end()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
