@@ -17,7 +17,9 @@ from edgetables.llm.shared import stored
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the co-trained quality classifier rejects."""
-    return quality.score(docs, table(spark, folder, "labels")).where("kept").select(*docs.columns)
+    # Inside a struct, a column named like a score keeps its own value.
+    kept = quality.score(docs.select("doc_id", "text", "source", "lang", F.struct(*docs.columns).alias("row")), table(spark, folder, "labels"))
+    return kept.where("kept").select("row.*")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
