@@ -10,10 +10,12 @@ result does not depend on batching, ordering or redelivery.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgetables.plans.rounds import new_work_folder
+from edgetables.plans.rounds import new_work_folder, stored
 from edgetables.sources.versioned_table import VersionedTable
 
 
@@ -75,6 +77,48 @@ def current_links(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     return joined.where(present).select("src", "dst", F.col("decided.change_id").alias("last_change_id"))
 
 
+def with_previous(rows: DataFrame, keys: list[str], place: F.Column, value: str, out: str) -> DataFrame:
+    """Add ``out``: ``value`` of the row before, by ``place``, among those with the same ``keys``.
+
+    ``place`` is a bigint.  The rows are dealt out by range of keys and place,
+    and each range learns the last row before it, so one key may hold any share
+    of the rows.  ``keys`` must not be null.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = rows.withColumn("_order", F.struct(*keys, place.alias("place")))
+    ranged = stored(ordered.repartitionByRange(parts, "_order").withColumn("_range", F.spark_partition_id()), "previous")
+    row = F.struct(*keys, value)
+    ends = ranged.groupBy("_range").agg(F.max_by(row, "_order").alias("_end"))  # one row for each range
+    ends = ends.select("_range", F.lag("_end").over(Window.orderBy("_range")).alias("_end"))
+    before = F.coalesce(F.lag(row).over(Window.partitionBy("_range").orderBy("_order")), F.col("_end"))
+    same = F.struct(*[F.col(f"_before.{key}") for key in keys]) == F.struct(*keys)
+    return (ranged.join(F.broadcast(ends), "_range").withColumn("_before", before)
+            .select(*rows.columns, F.when(same, F.col(f"_before.{value}")).alias(out)))
+
+
+def link_history(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """``src, dst, valid_from, valid_to``: every unbroken period in which a link existed.
+
+    ``valid_from`` is null for links that exist since the snapshot, ``valid_to``
+    for those that still exist after all changes.
+    """
+    since_snapshot = snapshot.select("src", "dst", F.lit(None).cast("timestamp").alias("at"), F.lit(True).alias("present")).distinct()
+    # Of several changes at one moment only the last one counts.
+    changed = changes.groupBy("src", "dst", F.col("changed_at").alias("at")).agg(
+        (F.max_by("action", "change_id") == "add").alias("present"))
+    time = F.coalesce(F.unix_micros("at"), F.lit(-(1 << 62)))
+    states = with_previous(since_snapshot.union(changed), ["src", "dst"], time, "present", "was_present")
+    turns = states.where(F.col("present") != F.coalesce("was_present", F.lit(False))).drop("was_present")
+    return with_previous(turns, ["src", "dst"], -time, "at", "until").where("present").select(
+        "src", "dst", F.col("at").alias("valid_from"), F.col("until").alias("valid_to"))
+
+
+def links_at(history: DataFrame, moment: datetime) -> DataFrame:
+    """``src, dst`` of the links that existed at a moment, changes of that moment included."""
+    begun = F.col("valid_from").isNull() | (F.col("valid_from") <= F.lit(moment))
+    return history.where(begun & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(moment)))).select("src", "dst")
+
+
 def late_changes(changes: DataFrame, slack_us: int = 3_600_000_000) -> DataFrame:
     """``change_id, changed_at, lag_us`` of changes older than what was already delivered.
 

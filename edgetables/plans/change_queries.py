@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgetables.operators.changes import LinkTable, current_links, late_changes, most_changed
+from edgetables.operators.changes import LinkTable, current_links, late_changes, link_history, most_changed
 from edgetables.operators.pagerank import pagerank_rounds
 from edgetables.plans import tables
 from edgetables.plans.rounds import new_work_folder
@@ -74,6 +74,15 @@ def link_refresh_job(spark: SparkSession, folder: str, out: str | None = None) -
         "src", "dst", F.when(F.col("_old").isNull(), "add").otherwise("remove").alias("correction")))
 
 
+def link_history_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write every period in which each link existed to ``out/history``.
+
+    ``operators.changes.links_at`` restores the links of any moment from it.
+    """
+    out = out or new_work_folder(spark, "link-history")
+    return write_once(spark, out, "history", lambda: link_history(tables.links(spark, folder), _changes(spark, folder)))
+
+
 def late_link_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Changes whose event time is over an hour before the latest one already delivered."""
     return late_changes(_changes(spark, folder))
@@ -140,6 +149,19 @@ FROM snap s FULL JOIN last l ON s.src = l.src AND s.dst = l.dst
 WHERE (l.action IS NULL AND s.src IS NOT NULL) OR l.action = 'add'
 """
 
+LINK_HISTORY_SQL = f"""
+WITH states AS (
+  SELECT DISTINCT src, dst, NULL::TIMESTAMP AS moment, true AS present FROM ({_links_sql()})
+  UNION ALL
+  SELECT src, dst, changed_at::TIMESTAMP, arg_max(action, change_id) = 'add' FROM link_changes GROUP BY src, dst, changed_at),
+turns AS (
+  SELECT * FROM states
+  QUALIFY present <> coalesce(lag(present) OVER (PARTITION BY src, dst ORDER BY moment NULLS FIRST), false)),
+periods AS (
+  SELECT *, lead(moment) OVER (PARTITION BY src, dst ORDER BY moment NULLS FIRST) AS next_moment FROM turns)
+SELECT src, dst, moment AS valid_from, next_moment AS valid_to FROM periods WHERE present
+"""
+
 LATE_CHANGES_SQL = """
 WITH u AS (SELECT DISTINCT change_id, changed_at FROM link_changes),
 p AS (SELECT change_id, changed_at,

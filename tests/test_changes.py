@@ -1,8 +1,9 @@
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
-from edgetables.operators.changes import LinkTable, current_links, late_changes, most_changed
+from edgetables.operators.changes import LinkTable, current_links, late_changes, link_history, links_at, most_changed
 
 SCHEMA = "change_id bigint, changed_at timestamp, src bigint, dst bigint, action string"
 
@@ -77,3 +78,19 @@ def test_changes_keep_exact_timestamps(spark):
     rows = [(1, t(2), 1, 2, "add"), (2, t(0, 30), 1, 2, "add")]
     got = late_changes(changes(spark, rows)).select(F.col("lag_us")).first()
     assert got["lag_us"] == 90 * 60 * 1_000_000
+
+
+def test_history_restores_the_links_of_every_moment(spark):
+    pick = random.Random(5)
+    snapshot = spark.createDataFrame([(1, 1), (1, 2), (1, 2), (2, 1)], "src bigint, dst bigint")
+    # One pair has most of the changes; some share a moment, and some are delivered twice.
+    pair = lambda: (1, 1) if pick.random() < 0.6 else (pick.randint(1, 3), pick.randint(1, 2))
+    log = [(i, t(pick.randint(0, 23), pick.choice([0, 30])), *pair(), pick.choice(["add", "remove"])) for i in range(150)]
+    log = changes(spark, log + log[:20])
+    history = link_history(snapshot, log).cache()
+    for moment in (t(0), t(7, 30), t(12, 10), t(23, 59)):
+        want = current_links(snapshot, log.where(F.col("changed_at") <= F.lit(moment))).select("src", "dst")
+        assert sorted(links_at(history, moment).collect()) == sorted(want.collect())
+    periods = sorted(history.collect(), key=lambda r: (r["src"], r["dst"], r["valid_from"] or t(0).replace(year=1)))
+    assert all(a["valid_to"] < b["valid_from"] for a, b in zip(periods, periods[1:]) if a[:2] == b[:2])
+    assert link_history(snapshot.limit(0), log.limit(0)).count() == 0

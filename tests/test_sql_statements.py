@@ -26,6 +26,7 @@ SINGLE_PASS = [
     (L.link_dump_load, L.LINK_DUMP_LOAD_SQL),
     (C.merge_link_changes, C.CURRENT_LINKS_SQL),
     (C.link_refresh_job, C.LINK_CORRECTIONS_SQL),
+    (C.link_history_job, C.LINK_HISTORY_SQL),
     (C.late_link_changes, C.LATE_CHANGES_SQL),
     (C.most_changed_links, C.MOST_CHANGED_LINKS_SQL),
     (C.stream_link_change_counts, C.HOURLY_CHANGE_COUNTS_SQL),
