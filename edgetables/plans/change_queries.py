@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgetables.operators.changes import LinkTable, current_links, late_changes, link_history, most_changed
-from edgetables.operators.pagerank import pagerank_rounds
+from edgetables.operators.pagerank import pagerank
 from edgetables.plans import tables
 from edgetables.plans.rounds import new_work_folder
 from edgetables.sources.versioned_table import write_once
@@ -126,8 +126,7 @@ def pagerank_after_changes(spark: SparkSession, folder: str) -> DataFrame:
     """PageRank (0.85, 10 iterations) of the link graph after the change log is merged."""
     current = merge_link_changes(spark, folder).select("src", "dst")
     articles = tables.articles(spark, folder).select("id")
-    run = pagerank_rounds(articles, current, [0.85], 10)
-    return run.scaled(0).where("declared").select("id", "pagerank")
+    return pagerank(articles, current)
 
 
 

@@ -14,7 +14,7 @@ from edgetables.functions.ids import normalize_relationship
 from edgetables.operators import convergence as conv
 from edgetables.operators.components import connected_components, triangle_counts
 from edgetables.operators.graph import PropertyGraph, triplets
-from edgetables.operators.pagerank import SWEEP_DAMPINGS, SWEEP_ITERATIONS, pagerank_rounds, top_ranked
+from edgetables.operators.pagerank import SWEEP_DAMPINGS, SWEEP_ITERATIONS, pagerank, pagerank_rounds, top_ranked
 from edgetables.operators.propagate import spread
 from edgetables.operators.shared_neighbours import contacts_of_contacts
 from edgetables.plans import tables
@@ -152,8 +152,7 @@ def social_triangles(spark: SparkSession, folder: str) -> DataFrame:
 
 def _social_ranks(spark: SparkSession, folder: str, damping: float = 0.85, iterations: int = 10) -> DataFrame:
     persons = _persons(spark, folder).select("id").distinct()
-    run = pagerank_rounds(persons, _edges(_relations(spark, folder)), [damping], iterations)
-    return run.scaled(0).where("declared").select("id", "pagerank")
+    return pagerank(persons, _edges(_relations(spark, folder)), damping, iterations)
 
 
 def social_pagerank(spark: SparkSession, folder: str) -> DataFrame:

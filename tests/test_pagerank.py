@@ -101,3 +101,29 @@ def test_sweep_resumes_without_duplicates(spark, scratch):
     grid = run.grid(k=2)
     assert grid.count() == 4 * 8
     assert grid.groupBy("damping", "iteration").count().where(F.col("count") > 1).count() == 0
+
+
+def test_a_round_saves_one_number_per_vertex_for_all_dampings(spark):
+    v, e = convention_graph(spark)
+    run = pagerank_rounds(v, e, SWEEP_DAMPINGS, 19)
+    states = run.store.all_states()
+    assert sorted(states.columns) == ["id", "round", "walkers"]
+    # Vertex 5 has no in-edges, so nothing is saved or sent for it.
+    assert states.where("id = 5").count() == 0
+    for (d, k), ranks in CONVENTION_RANKS.items():
+        got = {r["id"]: r["c0"] for r in run.ranks([(d, k)]).collect()}
+        assert all(abs(got[i] - want) < 1e-5 for i, want in enumerate(ranks, start=1))
+
+
+def test_top_ranks_are_found_among_few_vertices(spark):
+    """Popular vertices rank above nearly all others, which the search for the top need not rank."""
+    v = spark.range(1, 401)
+    links = [(i, i % t + 1) for i in range(1, 401) for t in (3, 7, 20)] + [(i, 500) for i in range(1, 401)]
+    run = pagerank_rounds(v, spark.createDataFrame(links, "src bigint, dst bigint"), SWEEP_DAMPINGS, 12)
+    cells = [(d, k) for d in SWEEP_DAMPINGS for k in (5, 12)]
+    assert run._candidates(5, cells).count() < 30
+    want = top_ranked(run.ranks_at(cells), 5, by=["damping", "iteration"])
+    key = lambda r: (r["damping"], r["iteration"], r["rank_no"])
+    got = {key(r): r for r in run.top(5, cells).collect()}
+    assert len(got) == 40 and all(abs(got[key(r)]["pagerank"] - r["pagerank"]) < 1e-9 for r in want.collect())
+    assert 500 not in {r["id"] for r in got.values()}  # not declared
