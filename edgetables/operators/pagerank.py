@@ -32,9 +32,9 @@ Vertices that no walker reaches have no row.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
-from typing import Sequence
+from typing import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -172,14 +172,15 @@ def _weights(damping: float, k: int) -> list[float]:
 
 def pagerank_rounds(vertices: DataFrame, edges: DataFrame, dampings: Sequence[float], rounds: int,
                     store: RoundStore | None = None, round_budget: int | None = None,
-                    split_rows: int | None = None) -> RankRun | None:
+                    split_rows: int | None = None, enough: Callable[[RankRun], bool] | None = None) -> RankRun | None:
     """Run ``rounds`` PageRank rounds for every damping at once.
 
     ``vertices`` needs ``id`` (declared vertices; repeats allowed), ``edges``
     needs ``src, dst``.  Every round's state is saved.  With a ``store`` the
     run is resumable: each completed round is recorded, and a rerun with the
     same store continues after the last one; ``round_budget`` caps the
-    rounds of one call (None is returned when it runs out first).
+    rounds of one call (None is returned when it runs out first).  ``enough``
+    is asked after every round, and may end the loop before its last one.
     """
     spark = vertices.sparkSession
     resumable = store is not None
@@ -190,32 +191,34 @@ def pagerank_rounds(vertices: DataFrame, edges: DataFrame, dampings: Sequence[fl
     pairs = stored(edge_pairs(edges), "pairs")
     everyone = stored(computation_vertices(vertices.select("id"), pairs.select("src", "dst")), "vertices")
     undeclared = stored(everyone.where("not declared").select("id"), "undeclared")
+    run = RankRun(tuple(float(d) for d in dampings), rounds, everyone.count(), everyone, undeclared, store)
     last = (store.last_round() if resumable else None) or 0
     if last < rounds:
         index = EdgeIndex(weighted_edges(edges, pairs), split_rows=split_rows)
         try:
             with shuffle_width(spark, index.partitions):
-                finished = _walk(spark, store, everyone, index, last, rounds, resumable, round_budget)
+                return _walk(spark, run, index, last, resumable, round_budget, enough)
         finally:
             index.release()
-        if not finished:
-            return None
-    return RankRun(tuple(float(d) for d in dampings), rounds, everyone.count(), everyone, undeclared, store)
+    return run
 
 
-def _walk(spark, store, everyone, index, last, rounds, resumable, round_budget) -> bool:
-    """Rounds ``last + 1 .. rounds``; False when the budget runs out first."""
-    state = everyone.select("id", F.lit(1.0).alias("walkers"))
+def _walk(spark, run, index, last, resumable, round_budget, enough) -> RankRun | None:
+    """The rounds of ``run`` after the ``last`` one done; None when the budget runs out first."""
+    store = run.store
+    state = run.vertices.select("id", F.lit(1.0).alias("walkers"))
     if last:
         state = store.load_state(last, state.schema)
-    for k in range(last + 1, rounds + 1):
+    for k in range(last + 1, run.rounds + 1):
         if round_budget is not None and k - last > round_budget:
-            return False
+            return None
         state = store.save_state(k, index.out_edges(state).groupBy(F.col("dst").alias("id"))
                                  .agg(F.sum(F.col("walkers") * F.col("w")).alias("walkers")))
         if resumable:
             store.mark_done(k, spark.createDataFrame([(k,)], "done int"))
-    return True
+        if enough is not None and enough(so_far := replace(run, rounds=k)):
+            return so_far
+    return run
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, iterations: int = 10,

@@ -2,8 +2,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from edgetables.operators import convergence as conv
+from edgetables.operators.graph import PropertyGraph
 from edgetables.operators.pagerank import (SWEEP_DAMPINGS, pagerank, pagerank_converged, pagerank_rounds,
                                            top_rank_mass, top_ranked)
+from edgetables.plans.link_queries import settled_sweep, sweep_grid
 from edgetables.plans.rounds import RoundStore
 
 CONVENTION_EDGES = [(1, 2), (1, 2), (1, 3), (2, 3), (3, 1), (3, 3), (3, 4), (5, 1)]
@@ -71,6 +73,18 @@ def test_convergence_rules(spark):
     assert carried == {0.70: 6, 0.75: 5, 0.85: 5, 0.90: 5}
 
 
+def test_the_search_for_stop_rows_ends_once_all_dampings_have_settled(spark):
+    v, e = social_graph(spark)
+    whole = conv.convergence(conv.sweep_percent_change(sweep_grid(pagerank_rounds(v, e, SWEEP_DAMPINGS, 19))))
+    run, stops = settled_sweep(PropertyGraph(v, e))
+    assert run.rounds == 7 and run.store.all_states().agg(F.max("round")).first()[0] == 7
+    key = lambda r: (r["damping"], r["iteration"], r["converged"], round(r["mass"], 9), round(r["pct_change"], 9))
+    assert sorted(map(key, stops.collect())) == sorted(map(key, whole.collect()))
+    # The last iteration count ends the search in any case.
+    run, stops = settled_sweep(PropertyGraph(v, e), iterations=(1, 2))
+    assert run.rounds == 2 and stops.count() == 4
+
+
 def test_percent_change_and_no_stop(spark):
     df = spark.createDataFrame([(0.5, 5, 5555.0), (0.5, 6, 5555.0)], "damping double, iteration int, mass double")
     pct = {r["iteration"]: r["pct_change"] for r in conv.sweep_percent_change(df, first_previous=1.0).collect()}
