@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgetables.llm.shared import shuffle_partitions
-from edgetables.llm.tokens import encoder
+from edgetables.llm.tokens import batch_encoder
 
 CHUNKS = ("part int, chunk int, start_in_part long, n_ids long, documents array<struct<doc_id: long, n_tokens: long>>, "
           "blocks array<array<binary>>")
@@ -60,7 +60,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part = encoder(tokenizer_json), TaskContext.get().partitionId()
+        encode, part = batch_encoder(tokenizer_json), TaskContext.get().partitionId()
         chunk, start, held, texts, members = 0, 0, 0, [], []
 
         def closed() -> pa.RecordBatch:
@@ -69,8 +69,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
                 "blocks": to_planes(b"".join(texts), block_ids)}], schema=schema)
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                texts.append(encode(text) + end)
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"].to_pylist())):
+                texts.append(ids + end)
                 members.append({"doc_id": doc_id, "n_tokens": len(texts[-1]) // 4})
                 held += members[-1]["n_tokens"]
                 if held >= chunk_ids:

@@ -5,32 +5,40 @@ from __future__ import annotations
 import functools
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from edgetables.llm.shared import row_function
+from edgetables.llm.shared import ROWS_AT_ONCE, give_back_memory
 
 #: Half of the encoded words that one worker process keeps (about 35 MB), and the longest it keeps.
 KEPT_WORDS, KEPT_LENGTH = 150_000, 60
-#: A word of Latin letters, and a full stop or comma after it: pieces that the pre-tokenizer keeps whole.
-PLAIN_WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ɏ]+[.,]?")
+#: Texts are encoded together until they have this many characters, their new words so many at a time: the
+#: vocabulary's model takes longer for each word of a very long string.
+CHARACTERS_AT_ONCE, WORDS_AT_ONCE = 500_000, 200
+#: Latin letters, marks other than apostrophes, and further lines of both.  The pre-tokenizer cuts where they
+#: meet, and no token of such a vocabulary reaches across.
+LETTERS, MARKS = "[A-Za-zÀ-ÖØ-öø-ɏ]+", r"[!-&(-/:-@\[-`{-~]*"
+PLAIN_WORD = re.compile(rf"({LETTERS})({MARKS})((?:\n{LETTERS}{MARKS})*)")
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(tokenizer_json: str, special_tokens: bool = True) -> Callable[[str | None], bytes]:
-    """Return a function from a text to its ids as little-endian unsigned 32-bit integers.
+def batch_encoder(tokenizer_json: str, special_tokens: bool = True) -> Callable[[Iterable[str | None]], Iterator[bytes]]:
+    """Return a function from texts to the ids of each as little-endian unsigned 32-bit integers.
 
     ``tokenizer_json`` is the content of a `tokenizers` file whose byte-level
     pre-tokenizer never joins a space to the word before it.  A text may thus
     be cut before each space that follows a visible character, without
     changing its ids, and the ids of words already seen are reused.  The new
-    words of a text are encoded in one call and told apart by the space that
+    words of some texts are encoded in one call and told apart by the space that
     begins each; those of plain letters go straight to the vocabulary's model,
-    which spares them the pre-tokenizer.
+    which spares them the pre-tokenizer.  A word with a few marks after it is put
+    together from both, so only the word itself is kept.
 
     The strings of special tokens in a text become those tokens, as the library
     does by default.  Without ``special_tokens`` they count as ordinary text,
@@ -56,7 +64,14 @@ def encoder(tokenizer_json: str, special_tokens: bool = True) -> Callable[[str |
             self[code] = tokenizer.pre_tokenizer.pre_tokenize_str(chr(code))[0][0]
             return self[code]
 
-    spelling = Spelling()
+    class Marks(dict):
+        """The ids of up to three marks that follow a letter."""
+
+        def __missing__(self, marks: str) -> bytes:
+            self[marks] = ids_of(tokenizer, marks).tobytes()
+            return self[marks]
+
+    spelling, ids_of_marks = Spelling(), Marks()
 
     def ids_of(by: Tokenizer, text: str) -> np.ndarray:
         return np.array(by.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
@@ -70,34 +85,93 @@ def encoder(tokenizer_json: str, special_tokens: bool = True) -> Callable[[str |
         recent.update(zip(words, map(data.__getitem__, map(slice, cuts, cuts[1:]))))
         return True
 
-    def encode(text: str | None) -> bytes:
+    def in_groups(words: Iterable[str]) -> Iterator[list[str]]:
+        words = list(words)
+        return (words[at:at + WORDS_AT_ONCE] for at in range(0, len(words), WORDS_AT_ONCE))
+
+    def look_up(words: list[str]) -> list[bytes]:
+        """The ids of different words that follow a space."""
         nonlocal recent, older
-        if not text:
-            return b""
-        if any(token in text for token in special):
-            return ids_of(tokenizer, text).tobytes()
-        first, *words = cut.split(text) if space_run.search(text) else text.split(" ")
         if len(recent) > KEPT_WORDS:
             recent, older = {}, recent
-        plain, others = [], []
+        plain, others, marked = set(), [], {}
         for word in set(words).difference(recent):
+            parts = PLAIN_WORD.fullmatch(word)
+            letters, marks, more = parts.groups() if parts else (word, "", "")
+            if 0 < len(marks) <= 3 and not more:
+                marked[word] = letters, marks
+                if letters in recent:
+                    continue
+                word = letters
             ids = older.get(word)
             if ids is not None:
                 recent[word] = ids
+            elif parts:
+                plain.add(word)
             else:
-                (plain if PLAIN_WORD.fullmatch(word) else others).append(word)
-        if plain:
-            learn(plain, ids_of(model, (" " + " ".join(plain)).translate(spelling)))
-        if others and not learn(others, ids_of(tokenizer, " " + " ".join(others))):
-            for word in others:
-                recent[word] = ids_of(tokenizer, " " + word).tobytes()
-        ids = ids_of(tokenizer, first).tobytes() + b"".join(map(recent.__getitem__, words))
+                others.append(word)
+        for some in in_groups(plain):
+            learn(some, ids_of(model, (" " + " ".join(some)).translate(spelling)))
+        for some in in_groups(others):
+            if not learn(some, ids_of(tokenizer, " " + " ".join(some))):
+                for word in some:
+                    recent[word] = ids_of(tokenizer, " " + word).tobytes()
+        marked = {word: recent[letters] + ids_of_marks[marks] for word, (letters, marks) in marked.items()}
+        found = [recent.get(word) or marked[word] for word in words]
         for word in [*plain, *others]:
-            if len(word) > KEPT_LENGTH:
+            if len(word) > KEPT_LENGTH or "\n" in word:
                 del recent[word]
-        return ids
+        return found
+
+    def encode(texts: list[str]) -> list[bytes]:
+        starts, rests = [], []
+        for text in texts:
+            if any(token in text for token in special):
+                start, rest = text, None
+            elif space_run.search(text):
+                start, *words = cut.split(text)
+                rest = words or None
+            else:
+                start, space, rest = text.partition(" ")
+                rest = rest if space else None
+            starts.append(start)
+            rests.append(rest)
+        heads = [np.array(found.ids, dtype="<u4").tobytes()
+                 for found in tokenizer.encode_batch_fast(starts, add_special_tokens=False)]
+        # Texts without runs of white space are split by Arrow, the few others above.
+        simple = pc.split_pattern(pa.array([rest if isinstance(rest, str) else None for rest in rests], pa.large_string()), " ")
+        if any(isinstance(rest, list) for rest in rests):
+            split = pa.array([rest if isinstance(rest, list) else None for rest in rests], simple.type)
+            simple = pc.coalesce(simple, split)
+        coded = simple.flatten().dictionary_encode()
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(simple), 0).to_numpy(zero_copy_only=False)).tolist()
+        if not len(coded):
+            return heads
+        # Each word is looked up once, however often these texts hold it.
+        ids = pa.array(look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(coded.indices)
+        _, offsets, data = ids.buffers()
+        cuts = np.frombuffer(offsets, dtype=np.int64)[[0, *ends]].tolist()
+        data = memoryview(data)
+        return [head + data[start:end] for head, start, end in zip(heads, cuts, cuts[1:])]
+
+    def encode_all(texts: Iterable[str | None]) -> Iterator[bytes]:
+        group, size = [], 0
+        for text in texts:
+            group.append(text or "")
+            size += len(group[-1])
+            if size >= CHARACTERS_AT_ONCE:
+                yield from encode(group)
+                group, size = [], 0
+        if group:
+            yield from encode(group)
+
+    return encode_all
+
 
-    return encode
+def encoder(tokenizer_json: str, special_tokens: bool = True) -> Callable[[str | None], bytes]:
+    """The same as ``batch_encoder`` for one text at a time."""
+    encode = batch_encoder(tokenizer_json, special_tokens)
+    return lambda text: next(encode([text]))
 
 
 def token_ids(text: str, tokenizer_file: str, end_id: int) -> Column:
@@ -105,8 +179,12 @@ def token_ids(text: str, tokenizer_file: str, end_id: int) -> Column:
     tokenizer_json = Path(tokenizer_file).read_text(encoding="utf-8")
     end = np.array([end_id], dtype="<u4").tobytes()
 
-    def prepare() -> Callable[[str | None], bytes]:
-        encode = encoder(tokenizer_json)
-        return lambda text: encode(text) + end
+    @F.arrow_udf("binary")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode = batch_encoder(tokenizer_json)
+        for batch in batches:
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                yield pa.array([ids + end for ids in encode(batch.slice(at, ROWS_AT_ONCE).to_pylist())], pa.binary())
+            give_back_memory()
 
-    return row_function(prepare, "binary", pa.binary())(text)
+    return encoded(text)

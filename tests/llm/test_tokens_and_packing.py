@@ -6,7 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from edgetables.llm import packing, token_store
-from edgetables.llm.tokens import encoder
+from edgetables.llm.tokens import batch_encoder, encoder
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +40,16 @@ def test_long_texts_of_new_and_known_words(tokenizer_file, plain):
         assert encode(text) == plain(text), repr(text)
 
 
+def test_texts_encoded_together_equal_texts_encoded_alone(tokenizer_file, plain):
+    encode, pick = batch_encoder(open(tokenizer_file, encoding="utf-8").read()), random.Random(4)
+    parts = ["stone", "Bridge", "Über", ".", ",", "&&&", "....", "'", "'s", "\n", "12", "_", "-", "x" * 70, "漢", "", "  ", "<|endoftext|>"]
+    texts = [None, "", " ", "stone"]
+    for _ in range(2000):
+        texts.append(" ".join("".join(pick.choices(parts, weights=[9] * 6 + [1] * 12, k=pick.randint(1, 4))) for _ in range(pick.randint(0, 20))))
+    for together in (texts[:4], texts[:1], [], texts):
+        assert list(encode(together)) == [plain(text) for text in together]
+
+
 def test_store_returns_the_ids_of_all_documents_in_order(spark, documents, texts, tokenizer_file, plain, scratch):
     token_store.write_tokens(documents, f"{scratch}/store", tokenizer_file, block_ids=64, chunk_ids=500)
     read = {row["doc_id"]: row for row in token_store.read_tokens(spark, f"{scratch}/store").collect()}
